@@ -187,48 +187,49 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     def below(key, lo) -> Column:
         return _group_match(g, key) & (v < F.lit(lo)) if lo is not None else F.lit(False)
 
-    tkeys = list(targets)
     counts: dict[tuple, tuple[int, int]] = {}
-    for _ in range(max_rounds + 2):
-        if not tkeys:
-            break
+    previous: dict[tuple, list] = {}
+    pending, rounds = list(targets), 0
+    while pending:
         aggs = []
-        for i, t in enumerate(tkeys):
+        for i, t in enumerate(pending):
             lo, hi = targets[t]
             aggs.append(F.count_if(below(t[0], lo)).alias(f"b{i}"))
             aggs.append(F.count_if(in_band(t[0], lo, hi)).alias(f"w{i}"))
         row = clean.agg(*aggs).first()
-        refine = []
-        for i, t in enumerate(tkeys):
+        retry, narrow = [], []
+        for i, t in enumerate(pending):
             b, w = row[f"b{i}"], row[f"w{i}"]
-            r = t[1]
-            lo, hi = targets[t]
-            if b > r:            # bracket missed the rank from above: widen down
-                targets[t][0] = None
-                refine.append(t)
-            elif b + w <= r:     # missed from below: widen up
-                targets[t][1] = None
-                refine.append(t)
-            elif w > band_limit:
-                refine.append(t)
+            if b <= t[1] < b + w:
                 counts[t] = (b, w)
+                if w > band_limit and rounds < max_rounds:
+                    narrow.append(t)
+            elif t in previous:          # a narrowed bracket missed: go back
+                targets[t] = previous.pop(t)
+                retry.append(t)
+            elif b > t[1]:               # the first bracket missed: widen
+                targets[t][0] = None
+                retry.append(t)
             else:
-                counts[t] = (b, w)
-        narrow = [t for t in refine if t in counts]
+                targets[t][1] = None
+                retry.append(t)
         if narrow:
             aggs = []
             for i, t in enumerate(narrow):
                 b, w = counts[t]
-                rel = (t[1] - b) / max(w, 1)
+                rel = (t[1] - b) / w
                 lo, hi = targets[t]
                 aggs.append(F.percentile_approx(
                     F.when(in_band(t[0], lo, hi), v),
                     [clamp(rel - margin), clamp(rel + margin)], accuracy).alias(f"q{i}"))
             qrow = clean.agg(*aggs).first()
             for i, t in enumerate(narrow):
+                previous[t] = list(targets[t])
                 targets[t] = list(qrow[f"q{i}"])
-                counts.pop(t, None)
-        tkeys = refine
+                counts.pop(t)
+                retry.append(t)
+            rounds += 1
+        pending = retry
 
     ids = list(targets)
     tagged = clean.withColumn("_t", F.explode(F.filter(

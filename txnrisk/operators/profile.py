@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, Summarizer
+
 from txnrisk.functions.columns import AMOUNT, LABEL, TYPE, is_number
 from txnrisk.functions.ranks import exact_quantiles
 
@@ -111,17 +115,22 @@ def approx_amount_box_stats(df: DataFrame, label: str = LABEL, amount: str = AMO
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of each pair (later column, earlier column).
+    """Pearson correlation of each pair (later column, earlier column); null
+    when either column is constant.
 
-    All pairs are computed in one aggregation pass; a constant column gives
-    null.
+    MLlib's correlation sums the Gram matrix of the assembled rows in one
+    tree aggregation, so the cost is one pass whatever the number of pairs.
+    Rows must be complete (as prepared rows are).
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[:i]]
-    cast = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    row = cast.agg(*[F.corr(a, b).alias(f"r{i}") for i, (a, b) in enumerate(pairs)])
-    stack = ", ".join(f"'{a}', '{b}', r{i}" for i, (a, b) in enumerate(pairs))
-    out = row.selectExpr(f"stack({len(pairs)}, {stack}) AS (col_a, col_b, r)")
-    return out.withColumn("r", F.when(~F.isnan("r"), F.col("r")))
+    vec = VectorAssembler(inputCols=list(columns), outputCol="_v").transform(
+        df.select(*[F.col(c).cast("double").alias(c) for c in columns]))
+    matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+    rows = []
+    for i, a in enumerate(columns):
+        for j, b in enumerate(columns[:i]):
+            r = float(matrix[i][j])
+            rows.append((a, b, None if math.isnan(r) else max(-1.0, min(1.0, r))))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
 DENSITY_GRID_START = -50_000.0
@@ -170,24 +179,43 @@ def balance_diff_density(df: DataFrame, value: str = "balanceOrig_diff",
     """Exact Gaussian kernel density per label on a fixed grid.
 
     density(x) = sum_i phi((x - d_i) / h_c) / (N * h_c), so each class's curve
-    integrates to its share of all N rows. The grid sums are one wide,
-    map-side-combined aggregation: no row is repeated per grid point.
+    integrates to its share of all N rows. Each row's 200 kernel values form
+    one vector, and the per-class vector sums are one map-side-combined
+    aggregation: no row is repeated per grid point.
     """
     grid = grid or density_grid()
     total, bw = kde_bandwidths(df, value, label)
     if not bw:
         return _density_rows(df.sparkSession, [], grid, total, bw, label)
-    h = None
-    for c, (_, hc) in bw.items():
-        h = F.when(F.col(label) == c, F.lit(hc)) if h is None else h.when(F.col(label) == c, F.lit(hc))
-    d = F.col(value)
-    work = df.where(F.col(label).isin(list(bw))).select(label, d.alias("_d"), h.alias("_h"))
-    sums = work.groupBy(label).agg(*[
-        F.sum(F.exp(-0.5 * F.pow((F.lit(x) - F.col("_d")) / F.col("_h"), 2))).alias(f"d{j}")
-        for j, x in enumerate(grid)]).collect()
+    h = _per_class(bw, label, lambda hc: hc)
+    work = df.where(F.col(label).isin(list(bw))).select(label, F.col(value).alias("_d"),
+                                                       h.alias("_h"))
+    sums = _grid_sums(work, label, grid, F.lit(1.0))
     return _density_rows(df.sparkSession, sums, grid, total, bw, label)
 
 
+def _per_class(bw: dict, label: str, f):
+    expr = None
+    for c, (_, hc) in bw.items():
+        cond = F.col(label) == F.lit(c)
+        expr = F.when(cond, F.lit(f(hc))) if expr is None else expr.when(cond, F.lit(f(hc)))
+    return expr
+
+
+def _grid_sums(work: DataFrame, label: str, grid: list[float], weight) -> list:
+    """Per class, the sum over rows of weight * exp(-((x_j - d) / h)^2 / 2) for
+    every grid point x_j, as one vector-sum aggregate (no per-point columns)."""
+    xs = F.array(*[F.lit(float(x)) for x in grid])
+    kernel = F.transform(xs, lambda x: weight * F.exp(-0.5 * F.pow((x - F.col("_d")) / F.col("_h"), 2)))
+    vec = work.select(label, array_to_vector(kernel).alias("_k"))
+    rows = vec.groupBy(label).agg(Summarizer.sum(F.col("_k")).alias("_s")).collect()
+    out = []
+    for r in rows:
+        arr = r["_s"].toArray()
+        out.append({label: r[label], **{f"d{j}": float(arr[j]) for j in range(len(grid))}})
+    return out
+
+
 def binned_balance_density(df: DataFrame, value: str = "balanceOrig_diff",
                            label: str = LABEL, grid: list[float] | None = None,
                            bins_per_bandwidth: int = 50) -> DataFrame:
@@ -202,22 +230,15 @@ def binned_balance_density(df: DataFrame, value: str = "balanceOrig_diff",
     total, bw = kde_bandwidths(df, value, label)
     if not bw:
         return _density_rows(df.sparkSession, [], grid, total, bw, label)
-    width = None
-    for c, (_, hc) in bw.items():
-        wc = hc / bins_per_bandwidth
-        width = F.when(F.col(label) == c, F.lit(wc)) if width is None else width.when(F.col(label) == c, F.lit(wc))
-    lo_view = min(grid) - 8 * max(hc for _, hc in bw.values())
-    hi_view = max(grid) + 8 * max(hc for _, hc in bw.values())
+    width = _per_class(bw, label, lambda hc: hc / bins_per_bandwidth)
+    reach = 8 * max(hc for _, hc in bw.values())
+    lo_view, hi_view = min(grid) - reach, max(grid) + reach
     d = F.col(value)
     binned = (df.where(F.col(label).isin(list(bw)) & (d >= lo_view) & (d <= hi_view))
               .select(label, width.alias("_w"), d)
               .withColumn("_bin", F.floor(d / F.col("_w")))
               .groupBy(label, "_bin", "_w").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_d", (F.col("_bin") + 0.5) * F.col("_w")))
-    h = None
-    for c, (_, hc) in bw.items():
-        h = F.when(F.col(label) == c, F.lit(hc)) if h is None else h.when(F.col(label) == c, F.lit(hc))
-    sums = binned.withColumn("_h", h).groupBy(label).agg(*[
-        F.sum(F.col("_n") * F.exp(-0.5 * F.pow((F.lit(x) - F.col("_d")) / F.col("_h"), 2)))
-        .alias(f"d{j}") for j, x in enumerate(grid)]).collect()
+              .withColumn("_d", (F.col("_bin") + 0.5) * F.col("_w"))
+              .withColumn("_h", _per_class(bw, label, lambda hc: hc)))
+    sums = _grid_sums(binned, label, grid, F.col("_n"))
     return _density_rows(df.sparkSession, sums, grid, total, bw, label)

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark import StorageLevel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import FEATURE_COLUMNS, LABEL
+from txnrisk.functions.columns import FEATURE_COLUMNS, LABEL, is_number
 from txnrisk.operators import cleaning, features, profile, sampling
 from txnrisk.plans.sql_parts import CLEANED_PAYMENTS_CTE, PREPARED_PAYMENTS_CTE
 from txnrisk.session import run_folder
@@ -33,30 +34,58 @@ PREPARED_COLUMNS = [
 @dataclass
 class Prepared:
     table: DataFrame
+    cleaned: DataFrame
     raw_class_counts: DataFrame
     raw_type_counts: DataFrame
     mean_amount: float | None
     type_labels: list[str]
 
 
-def derive(cleaned: DataFrame) -> tuple[DataFrame, float | None, list[str]]:
+def type_and_amount_stats(cleaned: DataFrame) -> tuple[list[str], float | None]:
+    """Type texts by descending frequency (ties in code-point order) and the
+    mean amount, from one aggregation of a few rows per type."""
+    rows = cleaned.groupBy("type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(is_number("amount"), F.col("amount"))).alias("s"),
+        F.count(F.when(is_number("amount"), F.lit(1))).alias("c")).collect()
+    labels = [r["type"] for r in sorted(
+        (r for r in rows if r["type"] is not None),
+        key=lambda r: (-r["n"], [ord(ch) for ch in r["type"]]))]
+    total = sum(r["c"] for r in rows)
+    mean = sum(r["s"] for r in rows if r["s"] is not None) / total if total else None
+    return labels, mean
+
+
+def derive(cleaned: DataFrame, labels: list[str], mean: float | None) -> DataFrame:
     """Add the derived columns to cleaned rows (names already dropped)."""
-    mean = profile.mean_value(cleaned)
     with_flags = features.add_balance_features(cleaned).withColumn(
         "is_large_amount", features.large_amount_flag(mean))
-    encoder = Pipeline(stages=[features.type_indexer(),
-                               features.type_one_hot_encoder()]).fit(with_flags)
-    encoded = encoder.transform(with_flags).withColumn(
-        "type_encoded", features.vector_column_to_array("type_encoded"))
-    labels = list(encoder.stages[0].labels)
-    return encoded.select(*PREPARED_COLUMNS), mean, labels
+    indexer = StringIndexerModel.from_labels(labels, inputCol="type", outputCol="type_index")
+    indexed = indexer.transform(with_flags)
+    encoder = features.type_one_hot_encoder().fit(indexed)
+    return encoder.transform(indexed).withColumn(
+        "type_encoded", features.vector_column_to_array("type_encoded")).select(*PREPARED_COLUMNS)
+
+
+def raw_profiles(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows per label and rows and fraud per type of the raw log, both from
+    one aggregation by (type, label)."""
+    pairs = raw.groupBy("type", LABEL).agg(F.count(F.lit(1)).alias("n"))
+    by_label = pairs.groupBy(LABEL).agg(F.sum("n").alias("count"))
+    by_type = pairs.groupBy("type").agg(
+        F.sum("n").alias("Total_Transactions"),
+        F.sum(F.col(LABEL).cast("long") * F.col("n")).alias("Total_Fraud"))
+    return by_label, by_type
 
 
 def prepare(raw: DataFrame) -> Prepared:
-    cleaned = cleaning.drop_identifiers(cleaning.clean_payments(raw))
-    table, mean, labels = derive(cleaned)
-    return Prepared(table, profile.class_distribution(raw), profile.fraud_by_type(raw),
-                    mean, labels)
+    """Clean the log (kept in memory and disk for the two passes that follow)
+    and declare the prepared table."""
+    cleaned = cleaning.drop_identifiers(cleaning.clean_payments(raw)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    labels, mean = type_and_amount_stats(cleaned)
+    by_label, by_type = raw_profiles(raw)
+    return Prepared(derive(cleaned, labels, mean), cleaned, by_label, by_type, mean, labels)
 
 
 def write_prepared(spark: SparkSession, prepared: Prepared, folder: str) -> DataFrame:
@@ -65,6 +94,7 @@ def write_prepared(spark: SparkSession, prepared: Prepared, folder: str) -> Data
     prepared.raw_class_counts.write.parquet(f"{folder}/raw_class_counts")
     prepared.raw_type_counts.write.parquet(f"{folder}/raw_type_counts")
     prepared.table.write.parquet(f"{folder}/prepared")
+    prepared.cleaned.unpersist()
     return spark.read.parquet(f"{folder}/prepared")
 
 

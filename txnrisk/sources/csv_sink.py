@@ -22,6 +22,8 @@ _OPTIONS = {
     "emptyValue": '""',
     "nanValue": "NaN",
     "timestampFormat": TIMESTAMP_FORMAT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
