@@ -184,22 +184,36 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
             cond = cond & (v <= F.lit(hi))
         return cond
 
-    def below(key, lo) -> Column:
-        return _group_match(g, key) & (v < F.lit(lo)) if lo is not None else F.lit(False)
-
+    spark = df.sparkSession
+    ids = list(targets)
+    index = {t: i for i, t in enumerate(ids)}
+
+    def bounds_table() -> DataFrame:
+        """One row per target rank: its id, group key and bracket (the
+        unbounded side as an infinity). Bounded by groups x quantiles x 2."""
+        rows = [(i, *t[0], float("-inf") if targets[t][0] is None else float(targets[t][0]),
+                 float("inf") if targets[t][1] is None else float(targets[t][1]))
+                for i, t in enumerate(ids)]
+        fields = ["_t int"] + [f"`{c}` {clean.schema[c].dataType.simpleString()}" for c in g]
+        return spark.createDataFrame(rows, ", ".join(fields + ["_lo double", "_hi double"]))
+
+    def with_bounds() -> DataFrame:
+        b = bounds_table()
+        cond = F.lit(True)
+        for c in g:
+            cond = cond & clean[c].eqNullSafe(b[c])
+        return clean.join(F.broadcast(b), cond).select("_t", "_v", "_lo", "_hi")
+
+    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
     counts: dict[tuple, tuple[int, int]] = {}
     previous: dict[tuple, list] = {}
     pending, rounds = list(targets), 0
     while pending:
-        aggs = []
-        for i, t in enumerate(pending):
-            lo, hi = targets[t]
-            aggs.append(F.count_if(below(t[0], lo)).alias(f"b{i}"))
-            aggs.append(F.count_if(in_band(t[0], lo, hi)).alias(f"w{i}"))
-        row = clean.agg(*aggs).first()
+        got = {r["_t"]: (r["b"], r["w"]) for r in with_bounds().groupBy("_t").agg(
+            F.count_if(v < F.col("_lo")).alias("b"), F.count_if(inside).alias("w")).collect()}
         retry, narrow = [], []
-        for i, t in enumerate(pending):
-            b, w = row[f"b{i}"], row[f"w{i}"]
+        for t in pending:
+            b, w = got.get(index[t], (0, 0))
             if b <= t[1] < b + w:
                 counts[t] = (b, w)
                 if w > band_limit and rounds < max_rounds:
@@ -231,12 +245,9 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
             rounds += 1
         pending = retry
 
-    ids = list(targets)
-    tagged = clean.withColumn("_t", F.explode(F.filter(
-        F.array(*[F.when(in_band(t[0], *targets[t]), F.lit(i)) for i, t in enumerate(ids)]),
-        lambda x: x.isNotNull())))
-    distinct_vals = tagged.groupBy("_t", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    base = {i: counts.get(t, (0, 0))[0] for i, t in enumerate(ids)}
+    distinct_vals = (with_bounds().where(inside)
+                     .groupBy("_t", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    base = {i: counts[t][0] for i, t in enumerate(ids)}
     want = {i: t[1] for i, t in enumerate(ids)}
     w_run = Window.partitionBy("_t").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     start = (_per_group_literal(["_t"], {(i,): base[i] for i in base}, 0)

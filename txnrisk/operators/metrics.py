@@ -103,7 +103,7 @@ def roc_auc(df: DataFrame, model: str = MODEL, label: str = LABEL,
             score: str = SCORE) -> DataFrame:
     """Exact AUC per model: share of (fraud, normal) pairs ordered correctly,
     ties counting half; null without both classes."""
-    scores = score_table(df, model, label, score).persist()
+    scores = score_table(df, model, label, score)
     rows, lo, hi = _score_range(scores, model, score)
     cum = cumulative_below(scores, [model], score, ["neg"], len(rows), lo, hi)
     auc = cum.groupBy(model).agg(
@@ -142,7 +142,7 @@ def precision_recall_curve(df: DataFrame, model: str = MODEL, label: str = LABEL
                            score: str = SCORE) -> DataFrame:
     """Per model and distinct score s: precision and recall counting scores
     >= s as fraud; plus an end row (threshold null, precision 1, recall 0)."""
-    scores = score_table(df, model, label, score).persist()
+    scores = score_table(df, model, label, score)
     rows, lo, hi = _score_range(scores, model, score)
     cum = cumulative_below(scores, [model], score, ["pos", "neg"], len(rows), lo, hi)
     totals = scores.groupBy(model).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))

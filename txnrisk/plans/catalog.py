@@ -90,20 +90,18 @@ def fit_catalog(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = C
 
     prep = Pipeline(stages=features.preprocess_stages()).fit(train)
     counts = sampling.label_counts(train)
-    weighted = sampling.balanced_weights(train, counts)
-    train_v = models.fixed_order(prep.transform(weighted), KEY,
-                                 int(spark.conf.get("spark.sql.shuffle.partitions"))).persist()
+    train_v = prep.transform(sampling.balanced_weights(train, counts))
     test_v = prep.transform(test)
     weight_total = float(sum(counts.values()))
     units, scored = {}, None
     for name in names:
-        fitted = _estimator(name, weight_total).fit(train_v)
+        fitted = models.fit_in_fixed_order(_estimator(name, weight_total), train_v, KEY,
+                                           int(weight_total))
         units[name] = PipelineModel(stages=list(prep.stages) + [fitted])
         s = models.scores(fitted, test_v, name, 0.5)
         scored = s if scored is None else scored.unionByName(s)
     scored.write.parquet(f"{folder}/scores")
     scored = spark.read.parquet(f"{folder}/scores")
-    train_v.unpersist()
     return CatalogRun(folder, units, scored, compare(scored))
 
 
@@ -212,15 +210,13 @@ def fit_logistic_unit(spark: SparkSession, tables_dir: str, folder: str) -> Pipe
     rows.write.parquet(f"{folder}/prepared")
     rows = spark.read.parquet(f"{folder}/prepared")
     normal, fraud = profile.class_counts(rows)
-    weighted = models.fixed_order(
-        sampling.ratio_weights(rows, normal / fraud if fraud else None), KEY,
-        int(spark.conf.get("spark.sql.shuffle.partitions")))
+    weighted = sampling.ratio_weights(rows, normal / fraud if fraud else None)
     pipeline = Pipeline(stages=features.numeric_feature_stages() + [
         features.type_indexer(handle_invalid="keep"),
         features.feature_assembler(),
         models.logistic_weighted(),
     ])
-    return pipeline.fit(weighted)
+    return models.fit_in_fixed_order(pipeline, weighted, KEY, normal + fraud)
 
 
 def complete_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

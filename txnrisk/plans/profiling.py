@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.functions.columns import LABEL
 from txnrisk.operators import cleaning, profile, sampling
+from txnrisk.plans.staging import stage
 from txnrisk.plans.sql_parts import CLEANED_PAYMENTS_CTE, PREPARED_PAYMENTS_CTE
 from txnrisk.sources.tables import payments
 
@@ -89,7 +90,8 @@ FROM cleaned GROUP BY type
 
 def amount_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact box-plot statistics of amount per label over the cleaned log."""
-    clean = cleaned_payments(spark, tables_dir).select(LABEL, "amount").persist()
+    clean = stage(spark, cleaned_payments(spark, tables_dir).select(LABEL, "amount"),
+                  "amount_box_stats", "cleaned")
     return profile.amount_box_stats(clean)
 
 
@@ -111,7 +113,8 @@ GROUP BY q.isFraud, q.n, q.q1, q.median, q.q3
 
 def approx_amount_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-plot statistics from approximate quartiles, for very large logs."""
-    clean = cleaned_payments(spark, tables_dir).select(LABEL, "amount").persist()
+    clean = stage(spark, cleaned_payments(spark, tables_dir).select(LABEL, "amount"),
+                  "approx_amount_box_stats", "cleaned")
     return profile.approx_amount_box_stats(clean)
 
 
@@ -163,7 +166,7 @@ def binned_balance_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per label in the exploration sample."""
-    clean = cleaned_payments(spark, tables_dir).persist()
+    clean = stage(spark, cleaned_payments(spark, tables_dir), "sample_class_counts", "cleaned")
     sample = sampling.undersample_capped(clean, EXPLORATION_FRACTION, EXPLORATION_CAP,
                                          key_cols=["txn_id"])
     return profile.class_distribution(sample)

@@ -15,7 +15,7 @@ loss; model inputs are put in a fixed partitioning and order before fitting.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -48,7 +48,6 @@ class Split:
     test: DataFrame
     mean_amount: float | None
     type_labels: list[str]
-    extra: dict = field(default_factory=dict)
 
 
 def prepared_split(spark: SparkSession, tables_dir: str, job: str) -> Split:
@@ -89,16 +88,16 @@ def fit_weighted(spark: SparkSession, tables_dir: str, names: list[str],
     split = prepared_split(spark, tables_dir, job)
     normal, fraud = profile.class_counts(split.train)
     ratio = normal / fraud if fraud else None
-    train = models.fixed_order(assembled(sampling.ratio_weights(split.train, ratio)), KEY,
-                               partitions(spark)).persist()
+    train = assembled(sampling.ratio_weights(split.train, ratio))
     test = assembled(split.test)
-    fitted = {name: WEIGHTED_PRESETS[name][0]().fit(train) for name in names}
+    fitted = {name: models.fit_in_fixed_order(WEIGHTED_PRESETS[name][0](), train, KEY,
+                                              normal + fraud)
+              for name in names}
     scored = None
     for name in names:
         s = models.scores(fitted[name], test, name, WEIGHTED_PRESETS[name][1])
         scored = s if scored is None else scored.unionByName(s)
     scored = stage(spark, scored, job, "scores")
-    train.unpersist()
     return WeightedRun(split, fitted, scored)
 
 
@@ -178,11 +177,10 @@ def fit_resampled(spark: SparkSession, tables_dir: str,
     over = sampling.oversample(under, normal / fraud if fraud else 0.0, key_cols=[KEY])
     over.write.parquet(f"{split.folder}/oversampled")
     over = spark.read.parquet(f"{split.folder}/oversampled")
-    train = models.fixed_order(assembled(over), KEY, partitions(spark)).persist()
-    model = models.tree_unweighted().fit(train)
+    model = models.fit_in_fixed_order(models.tree_unweighted(), assembled(over), KEY,
+                                      sum(profile.class_counts(over)))
     scored = stage(spark, models.scores(model, assembled(split.test), "Decision Tree", 0.5),
                    job, "scores")
-    train.unpersist()
     return ResampledRun(split, under, over, scored)
 
 
@@ -253,12 +251,11 @@ def fit_boosters(spark: SparkSession, tables_dir: str, names: list[str],
     }
     scored = None
     for name in names:
-        data = models.fixed_order(assembled(weighted[name]), KEY, partitions(spark)).persist()
-        model = BOOSTER_PRESETS[name]().fit(data)
+        model = models.fit_in_fixed_order(BOOSTER_PRESETS[name](), assembled(weighted[name]),
+                                          KEY, normal + fraud)
         s = models.scores(model, test, name, 0.5)
         s.write.parquet(f"{folder}/scores_{name}")
         s = spark.read.parquet(f"{folder}/scores_{name}")
-        data.unpersist()
         scored = s if scored is None else scored.unionByName(s)
     return folder, scored
 
