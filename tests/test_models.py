@@ -64,3 +64,23 @@ def test_catalog_scores_every_request(spark, sf001):
     assert scored.where("fraud_probability IS NULL").count() == 0
     same = scored.groupBy(*requests.columns).agg(F.countDistinct("fraud_probability").alias("k"))
     assert same.where("k > 1").count() == 0
+
+
+def test_stream_scores_equal_batch_scores(spark, sf001):
+    from txnrisk.streaming import scoring
+    streamed = {r.request_id: (r.fraud_prediction, r.fraud_probability)
+                for r in scoring.stream_score_requests(spark, sf001).collect()}
+    batch = {r.request_id: (r.fraud_prediction, r.fraud_probability)
+             for r in catalog.score_records(spark, sf001).collect()}
+    assert streamed.keys() == batch.keys()
+    for k, (pred, prob) in batch.items():
+        assert streamed[k][0] == pred and streamed[k][1] == pytest.approx(prob, abs=1e-12)
+
+
+def test_uploads_scored_only_when_accepted(spark, sf001):
+    from txnrisk.plans import files
+    checks = {r.upload_id: r for r in files.required_columns(spark, sf001).collect()}
+    scored = catalog.score_uploads(spark, sf001)
+    ids = {r.upload_id for r in scored.select("upload_id").distinct().collect()}
+    assert all(checks[i].accepted and checks[i].purpose == "score" for i in ids)
+    assert scored.where("fraud_probability IS NULL").count() == 0

@@ -383,3 +383,23 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str) -> DataFrame:
         "is_best", F.col("rank") == 1)
 
 
+
+
+def score_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every data line of the accepted 'score' uploads with the top
+    catalog model.
+
+    Uploads whose header lacks a required column are refused: none of their
+    lines is scored. Lines are coerced as in coerce_types (bad numbers become
+    missing and are imputed), so every line of an accepted upload gets a
+    score. All uploads are parsed and scored in one distributed pass.
+    """
+    from txnrisk.sources import uploads
+    from txnrisk.sources.tables import csv_uploads
+    raw = csv_uploads(spark, tables_dir).where(F.col("purpose") == "score")
+    accepted = uploads.required_missing(raw).where(F.size("missing") == 0).select("upload_id")
+    lines = uploads.coerce(raw.join(accepted, on="upload_id", how="left_semi"))
+    name, unit = top_model(fit_catalog(spark, tables_dir, job="score_uploads"))
+    return score_with(unit, lines).select(
+        "upload_id", "line_no", F.lit(name).alias("model"), "fraud_prediction",
+        "fraud_probability")
