@@ -42,14 +42,16 @@ def build_session(master: str | None = None, app_name: str = "txnrisk",
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by the session.
 
-    Also registers it as the RDD checkpoint folder, which iterative MLlib
-    learners use when ``checkpointInterval`` is set.
+    When the session names none, the jobs fall back to a folder inside the
+    session's warehouse location (``spark.sql.warehouse.dir``), which is
+    also shared storage on a cluster. The folder is also registered as the
+    RDD checkpoint folder, which iterative MLlib learners use when
+    ``checkpointInterval`` is set.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
-            "(for example on the cluster's distributed file system)")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/txnrisk-work"
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
