@@ -19,10 +19,12 @@ from txnrisk.functions.columns import (DECIMAL_LITERAL, INTEGER_LITERAL, LABEL,
                                        REQUIRED_COLUMNS, parse_decimal)
 
 BYTE_ORDER_MARK = "﻿"
-# One field: a double-quoted run (quotes inside doubled) or any text without a
-# comma, each preceded by the line start or a comma. Possessive quantifiers
-# keep long fields from deep regex backtracking.
-FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# One field: a comma, then a double-quoted run (quotes inside doubled) or any
+# text without a comma. Lines get a leading comma so every field, the first
+# and empty ones included, is matched with its comma: no match is empty, so
+# the regex scan never skips a character. Possessive quantifiers keep long
+# fields from deep regex backtracking.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def _strip_quotes(x: Column) -> Column:
@@ -34,7 +36,8 @@ def _strip_quotes(x: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The fields of one CSV line, quotes removed."""
-    return F.transform(F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1), _strip_quotes)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    return F.transform(fields, _strip_quotes)
 
 
 def file_lines(content: Column) -> Column:
