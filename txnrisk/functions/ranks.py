@@ -4,10 +4,15 @@ A window ordered over a whole class (or a whole model's scores) runs in one
 task, which does not survive a table of billions of rows. These helpers keep
 every step partitioned:
 
-* values are cut into ordered buckets; totals per bucket form a small table
-  whose running sums are cheap to compute and are broadcast back;
-* only the rows of the one bucket that straddles a boundary, or the values
-  inside a narrow band found by approximate quantiles, are ranked row by row.
+* first-k selection narrows, round by round, the interval of a uniform draw
+  that holds the k-th row, counting rows per sub-interval in a small table,
+  until the interval holds at most a million rows; only those are ranked;
+* running sums cut the values into buckets at approximate quantiles (so a
+  pile-up of values does not overfill one bucket); totals per bucket form a
+  small table whose running sums are broadcast back, and only the rows of one
+  bucket are ordered together;
+* exact quantiles bracket each needed rank with approximate quantiles, check
+  the bracket by counting, and rank only the distinct values inside it.
 
 Grouping keys passed here (labels, model names) have few values, and each
 helper checks the size of what it broadcasts.
@@ -18,6 +23,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,59 +59,99 @@ def _maybe_broadcast(small: DataFrame, bound_rows: int) -> DataFrame:
 
 def flag_first_k(df: DataFrame, order_col: str, k: Mapping[tuple, int] | int,
                  group_cols: Sequence[str] = (), tie_cols: Sequence[str] = (),
-                 flag: str = "selected", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 flag: str = "selected", buckets: int = DEFAULT_BUCKETS,
+                 edge_limit: int = 1_000_000, max_rounds: int = 6) -> DataFrame:
     """Flag the k rows with the smallest ``order_col`` in each group.
 
     ``order_col`` must lie in [0, 1) (a keyed uniform number); ``k`` maps each
     group key tuple to its count, or is one count when there are no groups.
     Ties are broken by ``tie_cols``. Rows of groups missing from ``k`` are not
-    selected. The input is read twice, so callers pass a persisted or written
-    table.
+    selected.
+
+    Each round counts the rows of every group's open interval in ``buckets``
+    equal sub-intervals (a table of at most groups x buckets rows) and keeps
+    only the sub-interval holding the k-th row; rounds stop once that interval
+    holds at most ``edge_limit`` rows. Rows below the interval are selected,
+    rows above it are not, and only the rows inside it are ranked, in one
+    window per group. The input is read once per round plus once more, so
+    callers pass a persisted or written table.
     """
     g = list(group_cols)
     if not isinstance(k, Mapping):
         k = {(): int(k)}
-    work = df.withColumn(
-        "_bucket", F.least(F.floor(F.col(order_col) * buckets).cast("int"),
-                           F.lit(buckets - 1)))
-    counts = work.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    counts = (counts
-              .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-              .withColumn("_k", _per_group_literal(g, k, default=0).cast("long"))
-              .withColumn("_status",
-                          F.when(F.col("_before") + F.col("_n") <= F.col("_k"), "in")
-                          .when(F.col("_before") >= F.col("_k"), "out")
-                          .otherwise("edge"))
-              .select(*g, "_bucket", "_before", "_k", "_status"))
-    counts = _maybe_broadcast(counts, max(1, len(k)) * buckets)
-    joined = (work.join(counts, on=g + ["_bucket"], how="left")
-              .withColumn("_status", F.coalesce(F.col("_status"), F.lit("out"))))
-    sure = joined.where(F.col("_status") != "edge").withColumn(
-        flag, F.col("_status") == "in")
-    rank = Window.partitionBy(*g, "_bucket").orderBy(order_col, *tie_cols)
-    edge = joined.where(F.col("_status") == "edge").withColumn(
-        flag, F.col("_before") + F.row_number().over(rank) <= F.col("_k"))
-    return sure.unionByName(edge).drop("_bucket", "_before", "_k", "_status")
+    u = F.col(order_col)
+    lo = {key: 0.0 for key in k}
+    hi = {key: 1.0 for key in k}
+    below = {key: 0 for key in k}
+    for key in k:
+        if k[key] <= 0:                  # nothing to select: the interval is empty
+            hi[key] = 0.0
+    open_keys = [key for key in k if k[key] > 0]
+    for _ in range(max_rounds):
+        if not open_keys:
+            break
+        lo_c = _per_group_literal(g, {key: lo[key] for key in open_keys}, None)
+        hi_c = _per_group_literal(g, {key: hi[key] for key in open_keys}, None)
+        sub = F.least(F.floor((u - lo_c) / (hi_c - lo_c) * buckets).cast("int"),
+                      F.lit(buckets - 1))
+        rows = (df.where((u >= lo_c) & (u < hi_c))
+                .groupBy(*g, sub.alias("_b")).agg(F.count(F.lit(1)).alias("_n")).collect())
+        per_group: dict[tuple, list] = {}
+        for r in rows:
+            per_group.setdefault(tuple(r[c] for c in g), []).append((r["_b"], r["_n"]))
+        still = []
+        for key in open_keys:
+            need = k[key] - below[key]
+            run = 0
+            found = None
+            for b, n in sorted(per_group.get(key, [])):
+                if run + n > need:
+                    found = (b, n)
+                    break
+                run += n
+            width = (hi[key] - lo[key]) / buckets
+            if found is None:            # every row of the interval is selected
+                lo[key] = hi[key]
+                continue
+            b, n = found
+            below[key] += run
+            lo[key], hi[key] = lo[key] + b * width, lo[key] + (b + 1) * width
+            if n > edge_limit and width > 0:
+                still.append(key)
+        open_keys = still
+
+    lo_c = _per_group_literal(g, lo, 0.0)
+    hi_c = _per_group_literal(g, hi, 0.0)
+    sure = df.where((u < lo_c) | (u >= hi_c)).withColumn(flag, u < lo_c)
+    rank = Window.partitionBy(*g).orderBy(order_col, *tie_cols)
+    need = _per_group_literal(g, {key: k[key] - below[key] for key in k}, 0)
+    edge = (df.where((u >= lo_c) & (u < hi_c))
+            .withColumn(flag, F.row_number().over(rank) <= need))
+    return sure.unionByName(edge)
 
 
 def cumulative_below(df: DataFrame, group_cols: Sequence[str], order_col: str,
-                     value_cols: Sequence[str], n_groups: int,
-                     lo: float = 0.0, hi: float = 1.0,
-                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     value_cols: Sequence[str], n_groups: int, n_rows: int,
+                     rows_per_bucket: int = 500_000,
+                     min_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``<value>_below``: the sum of each value over rows of the same group
     with a strictly smaller ``order_col``.
 
     ``df`` holds one row per group and distinct ``order_col`` value (already
-    aggregated), with ``order_col`` in [lo, hi]. ``n_groups`` bounds the
-    number of groups and so the size of the broadcast bucket table.
+    aggregated), ``n_rows`` rows in all. Bucket boundaries are approximate
+    quantiles of ``order_col``, so buckets hold similar numbers of rows however
+    the values pile up; there are enough buckets for about ``rows_per_bucket``
+    rows each. Per-bucket totals and their running sums form a table of at
+    most groups x buckets rows, joined back by broadcast when that bound is
+    small; only the rows of one bucket are ordered together.
     """
     g = list(group_cols)
-    scale = buckets / (hi - lo)
-    work = df.withColumn(
-        "_bucket", F.least(F.greatest(F.floor((F.col(order_col) - F.lit(lo)) * scale)
-                                      .cast("int"), F.lit(0)), F.lit(buckets - 1)))
+    buckets = max(min_buckets, math.ceil(n_rows / rows_per_bucket))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(order_col, probs, 4 * buckets)).first()[0] or []
+    splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
+    work = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket",
+                      handleInvalid="keep").transform(df)
     totals = work.groupBy(*g, "_bucket").agg(
         *[F.sum(v).alias(f"_t_{v}") for v in value_cols])
     before = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(
@@ -114,7 +160,7 @@ def cumulative_below(df: DataFrame, group_cols: Sequence[str], order_col: str,
         *g, "_bucket",
         *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}")
           for v in value_cols])
-    offsets = _maybe_broadcast(offsets, max(1, n_groups) * buckets)
+    offsets = _maybe_broadcast(offsets, max(1, n_groups) * (len(splits) + 1))
     inner = Window.partitionBy(*g, "_bucket").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, -1)
     out = work.join(offsets, on=g + ["_bucket"], how="left")

@@ -88,15 +88,11 @@ def score_table(df: DataFrame, model: str = MODEL, label: str = LABEL,
         F.count_if(F.col(label) == 0).alias("neg"))
 
 
-def _score_range(scores: DataFrame, model: str, score: str):
-    rows = scores.groupBy(model).agg(
+def _score_totals(scores: DataFrame, model: str):
+    """Per model: fraud and normal rows and distinct scores (a small table)."""
+    return scores.groupBy(model).agg(
         F.sum("pos").alias("P"), F.sum("neg").alias("N"),
-        F.min(score).alias("lo"), F.max(score).alias("hi")).collect()
-    lo = min((r["lo"] for r in rows), default=0.0)
-    hi = max((r["hi"] for r in rows), default=1.0)
-    if hi <= lo:
-        hi = lo + 1.0
-    return rows, lo, hi
+        F.count(F.lit(1)).alias("D")).collect()
 
 
 def roc_auc(df: DataFrame, model: str = MODEL, label: str = LABEL,
@@ -104,8 +100,9 @@ def roc_auc(df: DataFrame, model: str = MODEL, label: str = LABEL,
     """Exact AUC per model: share of (fraud, normal) pairs ordered correctly,
     ties counting half; null without both classes."""
     scores = score_table(df, model, label, score)
-    rows, lo, hi = _score_range(scores, model, score)
-    cum = cumulative_below(scores, [model], score, ["neg"], len(rows), lo, hi)
+    totals = _score_totals(scores, model)
+    cum = cumulative_below(scores, [model], score, ["neg"], len(totals),
+                           sum(r["D"] for r in totals))
     auc = cum.groupBy(model).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_s"),
         F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
@@ -143,8 +140,9 @@ def precision_recall_curve(df: DataFrame, model: str = MODEL, label: str = LABEL
     """Per model and distinct score s: precision and recall counting scores
     >= s as fraud; plus an end row (threshold null, precision 1, recall 0)."""
     scores = score_table(df, model, label, score)
-    rows, lo, hi = _score_range(scores, model, score)
-    cum = cumulative_below(scores, [model], score, ["pos", "neg"], len(rows), lo, hi)
+    counts = _score_totals(scores, model)
+    cum = cumulative_below(scores, [model], score, ["pos", "neg"], len(counts),
+                           sum(r["D"] for r in counts))
     totals = scores.groupBy(model).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     joined = cum.join(totals, on=model)
     tp = F.col("P") - F.col("pos_below")
