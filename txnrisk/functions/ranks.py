@@ -133,7 +133,7 @@ def flag_first_k(df: DataFrame, order_col: str, k: Mapping[tuple, int] | int,
 def cumulative_below(df: DataFrame, group_cols: Sequence[str], order_col: str,
                      value_cols: Sequence[str], n_groups: int, n_rows: int,
                      rows_per_bucket: int = 500_000,
-                     min_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     min_buckets: int = 1) -> DataFrame:
     """Add ``<value>_below``: the sum of each value over rows of the same group
     with a strictly smaller ``order_col``.
 
@@ -143,10 +143,16 @@ def cumulative_below(df: DataFrame, group_cols: Sequence[str], order_col: str,
     the values pile up; there are enough buckets for about ``rows_per_bucket``
     rows each. Per-bucket totals and their running sums form a table of at
     most groups x buckets rows, joined back by broadcast when that bound is
-    small; only the rows of one bucket are ordered together.
+    small; only the rows of one bucket are ordered together. A table within
+    one bucket's bound is ordered directly.
     """
     g = list(group_cols)
     buckets = max(min_buckets, math.ceil(n_rows / rows_per_bucket))
+    if buckets <= 1:
+        run = Window.partitionBy(*g).orderBy(order_col).rowsBetween(
+            Window.unboundedPreceding, -1)
+        return df.withColumns({f"{v}_below": F.coalesce(F.sum(v).over(run), F.lit(0))
+                               for v in value_cols})
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.agg(F.percentile_approx(order_col, probs, 4 * buckets)).first()[0] or []
     splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
