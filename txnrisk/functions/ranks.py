@@ -259,7 +259,13 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
     counts: dict[tuple, tuple[int, int]] = {}
     previous: dict[tuple, list] = {}
-    pending, rounds = list(targets), 0
+    # A group within the band limit is ranked whole: no bracket to check.
+    for t in targets:
+        n = plans[t[0]][0]
+        if n <= band_limit:
+            targets[t] = [None, None]
+            counts[t] = (0, n)
+    pending, rounds = [t for t in targets if t not in counts], 0
     while pending:
         got = {r["_t"]: (r["b"], r["w"]) for r in with_bounds().groupBy("_t").agg(
             F.count_if(v < F.col("_lo")).alias("b"), F.count_if(inside).alias("w")).collect()}

@@ -215,21 +215,6 @@ def type_mode(df: DataFrame, type_col: str = TYPE) -> str | None:
     return None if row is None else row[type_col]
 
 
-class ModeImputer(Estimator):
-    """Fills a null text with the most frequent training text."""
-
-    def __init__(self, inputCol: str = TYPE, outputCol: str = "type_filled"):
-        super().__init__()
-        self.inputCol = inputCol
-        self.outputCol = outputCol
-
-    def _fit(self, dataset: DataFrame) -> SQLTransformer:
-        mode = type_mode(dataset, self.inputCol)
-        fill = "NULL" if mode is None else sql_string(mode)
-        return SQLTransformer(statement=(
-            f"SELECT *, coalesce({self.inputCol}, {fill}) AS {self.outputCol} FROM __THIS__"))
-
-
 def type_categories(df: DataFrame, type_col: str = TYPE) -> list[str]:
     """Distinct non-null texts sorted by code point (a small list)."""
     rows = df.where(F.col(type_col).isNotNull()).select(type_col).distinct().collect()
@@ -240,37 +225,12 @@ def one_hot_slot_names(prefix: str, k: int) -> list[str]:
     return [f"{prefix}_{i}" for i in range(k)]
 
 
-def lenient_one_hot_sql(categories: Sequence[str], input_col: str, prefix: str) -> str:
-    exprs = [f"CASE WHEN {input_col} = {sql_string(c)} THEN 1.0 ELSE 0.0 END AS {name}"
-             for c, name in zip(categories, one_hot_slot_names(prefix, len(categories)))]
-    if not exprs:
-        return "SELECT * FROM __THIS__"
-    return f"SELECT *, {', '.join(exprs)} FROM __THIS__"
-
-
 def lenient_one_hot(categories: Sequence[str], input_col: str = TYPE) -> Column:
     """One slot per category; unseen or null text gives all zeros."""
     return F.array(*[F.when(F.col(input_col) == F.lit(c), 1.0).otherwise(0.0)
                      for c in categories]) if categories else F.array().cast("array<double>")
 
 
-class LenientOneHot(Estimator):
-    """Learns the sorted categories and writes one 0/1 column per category."""
-
-    def __init__(self, inputCol: str = TYPE, categoriesFrom: str | None = None,
-                 prefix: str = "type_slot"):
-        super().__init__()
-        self.inputCol = inputCol
-        self.categoriesFrom = categoriesFrom or inputCol
-        self.prefix = prefix
-        self.categories: list[str] = []
-
-    def _fit(self, dataset: DataFrame) -> SQLTransformer:
-        self.categories = type_categories(dataset, self.categoriesFrom)
-        return SQLTransformer(statement=lenient_one_hot_sql(
-            self.categories, self.inputCol, self.prefix))
-
-
 SCALED_COLUMNS = [f"{c}_scaled" for c in FEATURE_COLUMNS]
 FILLED_COLUMNS = [f"{c}_filled" for c in FEATURE_COLUMNS]
 
@@ -295,13 +255,39 @@ def numeric_feature_stages() -> list:
     return [balance_stage(), MeanAmountFlag()]
 
 
+class TypeModeAndSlots(Estimator):
+    """Learns, from one count per type text, the most frequent text (ties by
+    lowest code point) and the sorted categories; fills a null text with the
+    mode and writes one 0/1 column per category (unseen text: all zeros)."""
+
+    def __init__(self, inputCol: str = TYPE, filledCol: str = "type_filled",
+                 prefix: str = "type_slot"):
+        super().__init__()
+        self.inputCol = inputCol
+        self.filledCol = filledCol
+        self.prefix = prefix
+
+    def _fit(self, dataset: DataFrame) -> SQLTransformer:
+        rows = (dataset.where(F.col(self.inputCol).isNotNull()).groupBy(self.inputCol)
+                .agg(F.count(F.lit(1)).alias("n")).collect())
+        def code_points(s: str) -> list[int]:
+            return [ord(ch) for ch in s]
+        cats = sorted((r[0] for r in rows), key=code_points)
+        mode = min(rows, key=lambda r: (-r["n"], code_points(r[0])))[0] if rows else None
+        fill = "NULL" if mode is None else sql_string(mode)
+        slots = [f"CASE WHEN {self.filledCol} = {sql_string(c)} THEN 1.0 ELSE 0.0 END AS {name}"
+                 for c, name in zip(cats, one_hot_slot_names(self.prefix, len(cats)))]
+        inner = f"SELECT *, coalesce({self.inputCol}, {fill}) AS {self.filledCol} FROM __THIS__"
+        extra = "".join(f", {x}" for x in slots)
+        return SQLTransformer(statement=f"SELECT *{extra} FROM ({inner})")
+
+
 def preprocess_stages(approximate_medians: bool = False) -> list:
     """Median fill and population scaling of the nine numbers, mode fill and
     lenient one-hot of the type, assembled into ``features`` (9 + k slots)."""
     return numeric_feature_stages() + [
         MedianImputer(FEATURE_COLUMNS, FILLED_COLUMNS, approximate=approximate_medians),
         PopulationScaler(FILLED_COLUMNS, SCALED_COLUMNS),
-        ModeImputer(TYPE, "type_filled"),
-        LenientOneHot(inputCol="type_filled", categoriesFrom=TYPE),
+        TypeModeAndSlots(TYPE, "type_filled"),
         PreprocessedAssembler(),
     ]
