@@ -106,3 +106,11 @@ def test_resampling_jobs_run_on_odd_rows(spark, odd):
     assert tagged.select("txn_id").distinct().count() == tagged.count()
     prepared = preparation.prepare_payments(spark, odd)
     assert prepared.select("txn_id").distinct().count() == prepared.count()
+
+
+def test_training_refuses_one_class():
+    sampling.require_two_classes({0: 5, 1: 2})
+    with pytest.raises(ValueError):
+        sampling.require_two_classes({0: 5})
+    with pytest.raises(ValueError):
+        sampling.require_two_classes({0: 5, 1: 2, 2: 1})

@@ -88,8 +88,9 @@ def fit_catalog(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = C
     train = tagged.where(F.col("split") == "train").drop("split")
     test = tagged.where(F.col("split") == "test").drop("split")
 
-    prep = Pipeline(stages=features.preprocess_stages()).fit(train)
     counts = sampling.label_counts(train)
+    sampling.require_two_classes(counts)
+    prep = Pipeline(stages=features.preprocess_stages()).fit(train)
     train_v = prep.transform(sampling.balanced_weights(train, counts))
     test_v = prep.transform(test)
     weight_total = float(sum(counts.values()))

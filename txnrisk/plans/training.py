@@ -87,7 +87,8 @@ def fit_weighted(spark: SparkSession, tables_dir: str, names: list[str],
     """Fit the named weighted-job models on the training side; score the test side."""
     split = prepared_split(spark, tables_dir, job)
     normal, fraud = profile.class_counts(split.train)
-    ratio = normal / fraud if fraud else None
+    sampling.require_two_classes({0: normal, 1: fraud})
+    ratio = normal / fraud
     train = assembled(sampling.ratio_weights(split.train, ratio))
     test = assembled(split.test)
     fitted = {name: models.fit_in_fixed_order(WEIGHTED_PRESETS[name][0](), train, KEY,
@@ -244,7 +245,8 @@ def fit_boosters(spark: SparkSession, tables_dir: str, names: list[str],
     train = tagged.where(F.col("split") == "train").drop("split")
     test = assembled(tagged.where(F.col("split") == "test").drop("split"))
     counts = sampling.label_counts(train)
-    normal, fraud = counts.get(0, 0), counts.get(1, 0)
+    sampling.require_two_classes(counts)
+    normal, fraud = counts[0], counts[1]
     weighted = {
         "boosted_balanced": sampling.balanced_weights(train, counts),
         "boosted_subsampled": sampling.ratio_weights(train, normal / fraud if fraud else None),
