@@ -3,8 +3,8 @@
 Every random choice is a keyed uniform number (a hash of a salt, a seed and the
 row's key), so results do not depend on partitioning, task retries or row
 order, and a lost executor recomputes exactly the same rows. Exact-count
-selections (the 30,000-row cap, exact split sizes) use the bucketed first-k
-helper, which never ranks a whole class in one task.
+selections (the 30,000-row cap, exact split sizes) use the interval-narrowing
+first-k helper, which never ranks a whole class in one task.
 """
 
 from __future__ import annotations
