@@ -84,3 +84,14 @@ def test_uploads_scored_only_when_accepted(spark, sf001):
     ids = {r.upload_id for r in scored.select("upload_id").distinct().collect()}
     assert all(checks[i].accepted and checks[i].purpose == "score" for i in ids)
     assert scored.where("fraud_probability IS NULL").count() == 0
+
+
+def test_catalog_is_fitted_once_per_table(spark, sf001):
+    first = catalog.fitted_catalog(spark, sf001)
+    second = catalog.fitted_catalog(spark, sf001)
+    assert second.folder == first.folder
+    requests = payment_requests(spark, sf001).limit(50)
+    for name in catalog.CATALOG:
+        a = catalog.score_with(first.units[name], requests).select("fraud_probability")
+        b = catalog.score_with(second.units[name], requests).select("fraud_probability")
+        assert sorted(r[0] for r in a.collect()) == sorted(r[0] for r in b.collect())

@@ -12,6 +12,8 @@ the same alone as in any batch, and units are saved with MLlib's writer.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,13 +21,14 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from txnrisk.functions.columns import (FEATURE_COLUMNS, LABEL, MONEY_COLUMNS, REQUIRED_COLUMNS,
                                        is_number, keyed_uniform)
 from txnrisk.operators import cleaning, features, metrics, models, profile, sampling
-from txnrisk.session import run_folder
+from txnrisk.session import checkpoint_root, run_folder
 from txnrisk.sources import csv_sink
-from txnrisk.sources.tables import payment_requests, payments
+from txnrisk.sources.tables import payment_requests, payments, table_path
 
 KEY = "txn_id"
 REQUEST_KEY = "request_id"
@@ -106,6 +109,54 @@ def fit_catalog(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = C
     return CatalogRun(folder, units, scored, compare(scored))
 
 
+# Bump when the catalog's presets or preprocessing change, so saved catalogs
+# fitted by older code are not reused.
+CATALOG_VERSION = "catalog-1"
+
+
+def table_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of a table's files (path, size, modification time), listed by
+    Spark's binary-file source without reading their contents."""
+    files = (spark.read.format("binaryFile").load(path)
+             .select("path", "length", "modificationTime").collect())
+    text = "|".join(f"{r.path}:{r.length}:{r.modificationTime}" for r in sorted(files))
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()[:32]
+
+
+def _unit_folder(run_folder: str, name: str) -> str:
+    return f"{run_folder}/units/{name.lower().replace(' ', '_')}"
+
+
+def fitted_catalog(spark: SparkSession, tables_dir: str) -> CatalogRun:
+    """The catalog fitted on this payment table: fitted once, saved, and
+    loaded by later jobs on the same table.
+
+    Saved catalogs live under ``<checkpoint root>/txnrisk/catalogs/<key>``,
+    the key digesting the payment files and the catalog version. Each fit
+    adds its own run folder and a manifest naming it; nothing is replaced or
+    removed, and any complete manifest names an equivalent fit (fits are
+    deterministic).
+    """
+    key = f"{CATALOG_VERSION}-{table_fingerprint(spark, table_path(tables_dir, 'payments'))}"
+    registry = f"{checkpoint_root(spark)}/txnrisk/catalogs/{key}"
+    try:
+        runs = sorted(r.run for r in spark.read.option("recursiveFileLookup", "true")
+                      .parquet(f"{registry}/manifests").collect())
+    except AnalysisException:
+        runs = []
+    if runs:
+        folder = runs[0]
+        units = {name: PipelineModel.load(_unit_folder(folder, name)) for name in CATALOG}
+        scored = spark.read.parquet(f"{folder}/scores")
+        return CatalogRun(folder, units, scored, compare(scored))
+    run = fit_catalog(spark, tables_dir)
+    for name, unit in run.units.items():
+        unit.write().save(_unit_folder(run.folder, name))
+    spark.createDataFrame([(run.folder,)], "run string").write.parquet(
+        f"{registry}/manifests/{uuid.uuid4().hex}")
+    return run
+
+
 def compare(scored: DataFrame) -> DataFrame:
     """Model, Accuracy, Precision, Recall, F1 Score (fraud class), AUC and
     rank (AUC then F1, both descending)."""
@@ -125,8 +176,9 @@ def top_model(run: CatalogRun, choose: str | None = None) -> tuple[str, Pipeline
 
 
 def train_and_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the catalog on one split and rank the models by held-out metrics."""
-    return fit_catalog(spark, tables_dir).comparison
+    """Fit the catalog on one split (or load it when this table's catalog was
+    fitted before) and rank the models by held-out metrics."""
+    return fitted_catalog(spark, tables_dir).comparison
 
 
 def _catalog_scores(spark: SparkSession, tables_dir: str, name: str, job: str) -> DataFrame:
@@ -163,7 +215,7 @@ def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every scoring request, unchanged, with the top catalog model's scores."""
     requests = payment_requests(spark, tables_dir)
     require_columns(requests, needs_label=False)
-    _, unit = top_model(fit_catalog(spark, tables_dir, job="score_batch"))
+    _, unit = top_model(fitted_catalog(spark, tables_dir))
     return score_with(unit, requests)
 
 
@@ -179,7 +231,7 @@ def score_requests(unit: PipelineModel, requests: DataFrame) -> DataFrame:
 
 def score_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each distinct request's record with the top catalog model."""
-    _, unit = top_model(fit_catalog(spark, tables_dir, job="score_records"))
+    _, unit = top_model(fitted_catalog(spark, tables_dir))
     return score_requests(unit, payment_requests(spark, tables_dir))
 
 
@@ -189,11 +241,12 @@ def train_rank_score(spark: SparkSession, tables_dir: str,
     and write the scored requests as CSV; returns one row per request."""
     requests = payment_requests(spark, tables_dir)
     require_columns(requests, needs_label=False)
-    run = fit_catalog(spark, tables_dir, job="train_rank_score")
+    run = fitted_catalog(spark, tables_dir)
     name, unit = top_model(run, choose)
-    unit.write().overwrite().save(f"{run.folder}/chosen_model")
+    folder = run_folder(spark, "train_rank_score")
+    unit.write().save(f"{folder}/chosen_model")
     scored = score_with(unit, requests)
-    csv_sink.write_csv(scored, f"{run.folder}/scored_requests")
+    csv_sink.write_csv(scored, f"{folder}/scored_requests")
     return (score_requests(unit, requests)
             .select(REQUEST_KEY, F.lit(name).alias("model"), "fraud_prediction",
                     "fraud_probability"))
@@ -400,7 +453,7 @@ def score_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = csv_uploads(spark, tables_dir).where(F.col("purpose") == "score")
     accepted = uploads.required_missing(raw).where(F.size("missing") == 0).select("upload_id")
     lines = uploads.coerce(raw.join(accepted, on="upload_id", how="left_semi"))
-    name, unit = top_model(fit_catalog(spark, tables_dir, job="score_uploads"))
+    name, unit = top_model(fitted_catalog(spark, tables_dir))
     return score_with(unit, lines).select(
         "upload_id", "line_no", F.lit(name).alias("model"), "fraud_prediction",
         "fraud_probability")

@@ -60,8 +60,7 @@ def stream_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and rank the catalog on payments, then score the request log as
     a stream with the top model; returns the committed scores."""
     from txnrisk.plans import catalog
-    _, unit = catalog.top_model(catalog.fit_catalog(spark, tables_dir,
-                                                    job="stream_score_requests"))
+    _, unit = catalog.top_model(catalog.fitted_catalog(spark, tables_dir))
     folder = run_folder(spark, "stream_score_requests")
     start_scoring(spark, unit, tables_dir, "payment_requests.parquet", f"{folder}/scores",
                   f"{folder}/checkpoint").awaitTermination()
