@@ -12,8 +12,6 @@ the same alone as in any batch, and units are saved with MLlib's writer.
 
 from __future__ import annotations
 
-import hashlib
-import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,12 +19,12 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from txnrisk.functions.columns import (FEATURE_COLUMNS, LABEL, MONEY_COLUMNS, REQUIRED_COLUMNS,
                                        is_number, keyed_uniform)
 from txnrisk.operators import cleaning, features, metrics, models, profile, sampling
-from txnrisk.session import checkpoint_root, run_folder
+from txnrisk.plans import registry
+from txnrisk.session import run_folder
 from txnrisk.sources import csv_sink
 from txnrisk.sources.tables import payment_requests, payments, table_path
 
@@ -114,15 +112,6 @@ def fit_catalog(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = C
 CATALOG_VERSION = "catalog-1"
 
 
-def table_fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of a table's files (path, size, modification time), listed by
-    Spark's binary-file source without reading their contents."""
-    files = (spark.read.format("binaryFile").load(path)
-             .select("path", "length", "modificationTime").collect())
-    text = "|".join(f"{r.path}:{r.length}:{r.modificationTime}" for r in sorted(files))
-    return hashlib.sha256(text.encode("utf-8")).hexdigest()[:32]
-
-
 def _unit_folder(run_folder: str, name: str) -> str:
     return f"{run_folder}/units/{name.lower().replace(' ', '_')}"
 
@@ -131,29 +120,20 @@ def fitted_catalog(spark: SparkSession, tables_dir: str) -> CatalogRun:
     """The catalog fitted on this payment table: fitted once, saved, and
     loaded by later jobs on the same table.
 
-    Saved catalogs live under ``<checkpoint root>/txnrisk/catalogs/<key>``,
-    the key digesting the payment files and the catalog version. Each fit
-    adds its own run folder and a manifest naming it; nothing is replaced or
-    removed, and any complete manifest names an equivalent fit (fits are
-    deterministic).
+    Saved catalogs are found through the registry (keyed by the payment files
+    and the catalog version); any registered fit is equivalent, since fits
+    are deterministic.
     """
-    key = f"{CATALOG_VERSION}-{table_fingerprint(spark, table_path(tables_dir, 'payments'))}"
-    registry = f"{checkpoint_root(spark)}/txnrisk/catalogs/{key}"
-    try:
-        runs = sorted(r.run for r in spark.read.option("recursiveFileLookup", "true")
-                      .parquet(f"{registry}/manifests").collect())
-    except AnalysisException:
-        runs = []
-    if runs:
-        folder = runs[0]
+    table = table_path(tables_dir, "payments")
+    folder = registry.lookup(spark, CATALOG_VERSION, table)
+    if folder is not None:
         units = {name: PipelineModel.load(_unit_folder(folder, name)) for name in CATALOG}
         scored = spark.read.parquet(f"{folder}/scores")
         return CatalogRun(folder, units, scored, compare(scored))
     run = fit_catalog(spark, tables_dir)
     for name, unit in run.units.items():
         unit.write().save(_unit_folder(run.folder, name))
-    spark.createDataFrame([(run.folder,)], "run string").write.parquet(
-        f"{registry}/manifests/{uuid.uuid4().hex}")
+    registry.record(spark, CATALOG_VERSION, table, run.folder)
     return run
 
 

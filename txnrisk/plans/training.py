@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import LABEL
 from txnrisk.operators import features, metrics, models, profile, sampling
-from txnrisk.plans import preparation
+from txnrisk.plans import preparation, registry
 from txnrisk.plans.staging import stage
 from txnrisk.session import run_folder
-from txnrisk.sources.tables import payments
+from txnrisk.sources.tables import payments, table_path
 
 KEY = "txn_id"
 TEST_FRACTION = 0.2
@@ -231,8 +231,14 @@ BOOSTER_PRESETS = {
 }
 
 
-def fit_boosters(spark: SparkSession, tables_dir: str, names: list[str],
-                 job: str = "train_undersampled_boosters") -> tuple[str, DataFrame]:
+# Bump when a boosted preset changes, so saved fits of older presets are not
+# reused.
+BOOSTER_VERSION = "booster-1"
+
+
+def _fit_boosters(spark: SparkSession, tables_dir: str, names: list[str], job: str) -> str:
+    """Fit the named presets on one undersampled, stratified split; each
+    preset's test scores are written to ``<folder>/scores_<name>``."""
     folder = run_folder(spark, job)
     prep = preparation.prepare(payments(spark, tables_dir))
     prepared = preparation.write_prepared(spark, prep, folder)
@@ -249,17 +255,33 @@ def fit_boosters(spark: SparkSession, tables_dir: str, names: list[str],
     normal, fraud = counts[0], counts[1]
     weighted = {
         "boosted_balanced": sampling.balanced_weights(train, counts),
-        "boosted_subsampled": sampling.ratio_weights(train, normal / fraud if fraud else None),
+        "boosted_subsampled": sampling.ratio_weights(train, normal / fraud),
     }
-    scored = None
     for name in names:
         model = models.fit_in_fixed_order(BOOSTER_PRESETS[name](), assembled(weighted[name]),
                                           KEY, normal + fraud)
-        s = models.scores(model, test, name, 0.5)
-        s.write.parquet(f"{folder}/scores_{name}")
-        s = spark.read.parquet(f"{folder}/scores_{name}")
+        models.scores(model, test, name, 0.5).write.parquet(f"{folder}/scores_{name}")
+    return folder
+
+
+def fit_boosters(spark: SparkSession, tables_dir: str, names: list[str],
+                 job: str = "train_undersampled_boosters") -> tuple[str, DataFrame]:
+    """Test scores of the named boosted presets, fitting only presets that no
+    earlier job fitted on the same payment table. Returns the folder for this
+    job's own outputs and the scores of all named presets."""
+    table = table_path(tables_dir, "payments")
+    found = {name: registry.lookup(spark, f"{BOOSTER_VERSION}-{name}", table) for name in names}
+    missing = [name for name in names if found[name] is None]
+    if missing:
+        folder = _fit_boosters(spark, tables_dir, missing, job)
+        for name in missing:
+            registry.record(spark, f"{BOOSTER_VERSION}-{name}", table, folder)
+            found[name] = folder
+    scored = None
+    for name in names:
+        s = spark.read.parquet(f"{found[name]}/scores_{name}")
         scored = s if scored is None else scored.unionByName(s)
-    return folder, scored
+    return run_folder(spark, job), scored
 
 
 def train_undersampled_boosters(spark: SparkSession, tables_dir: str) -> DataFrame:
