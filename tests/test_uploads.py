@@ -95,3 +95,19 @@ def test_csv_sink_round_trip(spark, sf01):
     assert back.columns == original.columns
     assert back.exceptAll(original).count() == 0
     assert original.exceptAll(back).count() == 0
+
+
+def test_csv_sink_writes_utc_timestamps(spark, sf001):
+    import glob
+    from txnrisk.sources import csv_sink
+    from txnrisk.sources.tables import payment_requests
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="csv-test-") + "/out"
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        csv_sink.write_csv(payment_requests(spark, sf001).limit(5), folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(f"{folder}/*.csv"))
+    stamps = [line.split(",")[1] for line in text.splitlines()[1:] if line]
+    assert stamps and all(s.endswith("Z") and len(s.split(".")[1]) == 7 for s in stamps)

@@ -22,6 +22,7 @@ _OPTIONS = {
     "emptyValue": '""',
     "nanValue": "NaN",
     "timestampFormat": TIMESTAMP_FORMAT,
+    "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
