@@ -95,3 +95,15 @@ def test_catalog_is_fitted_once_per_table(spark, sf001):
         a = catalog.score_with(first.units[name], requests).select("fraud_probability")
         b = catalog.score_with(second.units[name], requests).select("fraud_probability")
         assert sorted(r[0] for r in a.collect()) == sorted(r[0] for r in b.collect())
+
+
+def test_preparation_writes_raw_profiles(spark, sf01):
+    from txnrisk.plans import preparation
+    from txnrisk.operators import profile
+    from txnrisk.sources.tables import payments
+    raw = payments(spark, sf01)
+    by_label, by_type = preparation.raw_profiles(raw)
+    assert sorted(by_label.collect(), key=str) == sorted(
+        profile.class_distribution(raw).collect(), key=str)
+    assert sorted(by_type.collect(), key=str) == sorted(profile.fraud_by_type(raw).collect(),
+                                                         key=str)

@@ -69,13 +69,20 @@ def derive(cleaned: DataFrame, labels: list[str], mean: float | None) -> DataFra
 
 def raw_profiles(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows per label and rows and fraud per type of the raw log, both from
-    one aggregation by (type, label)."""
-    pairs = raw.groupBy("type", LABEL).agg(F.count(F.lit(1)).alias("n"))
-    by_label = pairs.groupBy(LABEL).agg(F.sum("n").alias("count"))
-    by_type = pairs.groupBy("type").agg(
-        F.sum("n").alias("Total_Transactions"),
-        F.sum(F.col(LABEL).cast("long") * F.col("n")).alias("Total_Fraud"))
-    return by_label, by_type
+    one aggregation by (type, label) whose few rows are combined locally."""
+    pairs = raw.groupBy("type", LABEL).agg(F.count(F.lit(1)).alias("n")).collect()
+    by_label: dict = {}
+    by_type: dict = {}
+    for r in pairs:
+        by_label[r[LABEL]] = by_label.get(r[LABEL], 0) + r["n"]
+        rows, fraud = by_type.get(r["type"], (0, None))
+        if r[LABEL] is not None:
+            fraud = (fraud or 0) + r[LABEL] * r["n"]
+        by_type[r["type"]] = (rows + r["n"], fraud)
+    spark = raw.sparkSession
+    return (spark.createDataFrame(list(by_label.items()), f"{LABEL} int, count bigint"),
+            spark.createDataFrame([(t, n, f) for t, (n, f) in by_type.items()],
+                                  "type string, Total_Transactions bigint, Total_Fraud bigint"))
 
 
 def prepare(raw: DataFrame) -> Prepared:
