@@ -111,3 +111,20 @@ def test_csv_sink_writes_utc_timestamps(spark, sf001):
     text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(f"{folder}/*.csv"))
     stamps = [line.split(",")[1] for line in text.splitlines()[1:] if line]
     assert stamps and all(s.endswith("Z") and len(s.split(".")[1]) == 7 for s in stamps)
+
+
+def test_read_csv_table_declared_and_inferred(spark, sf001):
+    import tempfile
+    from txnrisk.sources import csv_sink
+    from txnrisk.sources.tables import PAYMENTS_SCHEMA, payments, read_csv_table
+    folder = tempfile.mkdtemp(prefix="csv-test-") + "/payments_csv"
+    cols = [f.name for f in PAYMENTS_SCHEMA.fields if f.name != "received_at"]
+    original = payments(spark, sf001).select(*cols)
+    csv_sink.write_csv(original, folder)
+    schema = type(PAYMENTS_SCHEMA)([f for f in PAYMENTS_SCHEMA.fields if f.name in cols])
+    declared = read_csv_table(spark, folder, schema)
+    assert declared.exceptAll(original).count() == 0
+    inferred = read_csv_table(spark, folder)
+    kinds = dict(inferred.dtypes)
+    assert kinds["txn_id"] == "bigint" and kinds["amount"] == "double"
+    assert kinds["type"] == "string" and inferred.count() == original.count()

@@ -89,3 +89,18 @@ def csv_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "holdout_scores")
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None
+                   ) -> DataFrame:
+    """Read CSV files with a header line, as a payment log may be delivered.
+
+    With a declared schema the files are read in one pass and values that do
+    not fit their column become null; without one, column types are inferred
+    from the data first (an extra pass), as a header-and-inferred-types read
+    does.
+    """
+    reader = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
+              .option("quote", '"').option("escape", '"'))
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(path)
