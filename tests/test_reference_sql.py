@@ -53,6 +53,7 @@ CASES = [
     (catalog.type_one_hot_lenient, catalog.TYPE_ONE_HOT_LENIENT_SQL),
     (stream_counts.stream_fraud_by_type, stream_counts.STREAM_FRAUD_BY_TYPE_SQL),
     (stream_counts.stream_hourly_fraud, stream_counts.STREAM_HOURLY_FRAUD_SQL),
+    (evaluation.legacy_flag_metrics, evaluation.LEGACY_FLAG_METRICS_SQL),
 ]
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnrisk.operators import metrics
-from txnrisk.plans.sql_parts import HOLDOUT_COUNTS_CTE
+from txnrisk.plans.sql_parts import CLEANED_PAYMENTS_CTE, HOLDOUT_COUNTS_CTE
 from txnrisk.sources.tables import holdout_scores
 
 THRESHOLD = 0.5
@@ -234,3 +234,40 @@ SELECT model_name, recall, auc,
 FROM cmp
 """
 
+
+
+def legacy_flag_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the legacy rule flag (isFlaggedFraud) finds fraud in the
+    cleaned log: confusion counts, accuracy, fraud precision, recall and F1,
+    the baseline any trained model should beat."""
+    from pyspark.sql import functions as F
+
+    from txnrisk.operators import cleaning
+    from txnrisk.sources.tables import payments
+    rows = cleaning.clean_payments(payments(spark, tables_dir)).where(F.col("isFraud").isin(0, 1))
+    counts = metrics.confusion_counts(rows.withColumn("model_name", F.lit("legacy flag")),
+                                      prediction=F.col("isFlaggedFraud"))
+    return metrics.with_threshold_metrics(counts).select(
+        "model_name", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1")
+
+
+LEGACY_FLAG_METRICS_SQL = "WITH" + CLEANED_PAYMENTS_CTE + """,
+c AS (
+  SELECT CAST(count(*) FILTER (WHERE isFraud = 1 AND isFlaggedFraud = 1) AS BIGINT) AS tp,
+         CAST(count(*) FILTER (WHERE isFraud = 0 AND isFlaggedFraud = 1) AS BIGINT) AS fp,
+         CAST(count(*) FILTER (WHERE isFraud = 1 AND isFlaggedFraud = 0) AS BIGINT) AS fn,
+         CAST(count(*) FILTER (WHERE isFraud = 0 AND isFlaggedFraud = 0) AS BIGINT) AS tn
+  FROM cleaned WHERE isFraud IN (0, 1)
+),
+m AS (
+  SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS p,
+            CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS r
+  FROM c
+)
+SELECT 'legacy flag' AS model_name, tp, fp, fn, tn,
+       CASE WHEN tp + fp + fn + tn = 0 THEN 0.0 ELSE (tp + tn) / (tp + fp + fn + tn) END
+         AS accuracy,
+       p AS precision, r AS recall,
+       CASE WHEN p + r = 0 THEN 0.0 ELSE 2 * p * r / (p + r) END AS f1
+FROM m
+"""
