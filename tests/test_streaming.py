@@ -61,3 +61,30 @@ def test_type_stream_resumes_after_stop(spark, sf001):
     want = {r.type: (r.n, r.f) for r in raw.groupBy("type").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("isFraud") == 1).alias("f")).collect()}
     assert got == want
+
+
+def test_scoring_stream_resumes_without_loss_or_repeats(spark, sf001):
+    from pyspark.sql import Window
+
+    from txnrisk.plans import catalog
+    from txnrisk.sources.tables import payment_requests
+    from txnrisk.streaming import scoring
+    folder = tempfile.mkdtemp(prefix="stream-test-")
+    raw = payment_requests(spark, sf001).withColumn(
+        "_part", F.ntile(2).over(Window.orderBy("received_at", "request_id")))
+    for p in (1, 2):
+        raw.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(
+            f"{folder}/stage/p{p}")
+    _, unit = catalog.top_model(catalog.fitted_catalog(spark, sf001))
+    source = f"{folder}/source"
+    _publish(f"{folder}/stage/p1", source, "payment_requests-1.parquet")
+    scoring.start_scoring(spark, unit, source, "payment_requests*.parquet", f"{folder}/out",
+                          f"{folder}/ck").awaitTermination()
+    _publish(f"{folder}/stage/p2", source, "payment_requests-2.parquet")
+    scoring.start_scoring(spark, unit, source, "payment_requests*.parquet", f"{folder}/out",
+                          f"{folder}/ck").awaitTermination()
+    got = scoring.read_scores(spark, f"{folder}/out")
+    assert got.count() == got.select("request_id").distinct().count()
+    want = {r.request_id: r.fraud_probability
+            for r in catalog.score_requests(unit, payment_requests(spark, sf001)).collect()}
+    assert {r.request_id: r.fraud_probability for r in got.collect()} == want
