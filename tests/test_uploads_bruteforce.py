@@ -107,9 +107,17 @@ def test_summaries(spark, uploaded):
         missing = [c for c in needed if header is None or c not in header]
         r = report[uid]
         assert r.missing == missing and r.data_rows == len(data)
+        labels = set()
         if header and "isFraud" in header:
             j = header.index("isFraud")
-            total = sum((number(f[j] if j < len(f) else None) or 0.0) for f in data)
-            assert r.fraud_rows == int(total)
+            values = [number(f[j] if j < len(f) else None) for f in data]
+            assert r.fraud_rows == int(sum(v or 0.0 for v in values))
+            labels = {int(v) for v in values if v is not None}
         else:
             assert r.fraud_rows is None
+        if purpose == "score":
+            assert r.ready == (not missing)
+        elif purpose == "train":
+            assert r.ready == (not missing and labels == {0, 1})
+        else:
+            assert r.ready is False

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import LABEL
+from txnrisk.functions.columns import LABEL, parse_decimal
 from txnrisk.session import run_folder
 from txnrisk.sources import csv_sink as csv_files
 from txnrisk.sources import uploads
@@ -68,18 +68,28 @@ def label_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One validation report per upload, as shown before training or scoring."""
+    """One validation report per upload, as shown before training or scoring.
+
+    Each file is parsed once: one aggregation per (upload, usable label)
+    yields the label sums and the per-label counts that the label check
+    needs; headers come from the first line of each file.
+    """
     raw = csv_uploads(spark, tables_dir)
     missing = uploads.required_missing(raw)
-    sums = uploads.fraud_sums(raw).select("upload_id", "fraud_rows")
-    checks = uploads.label_checks(raw).select("upload_id", "can_train")
-    out = (missing.join(sums, on="upload_id", how="left")
-           .join(checks, on="upload_id", how="left"))
+    lines = uploads.parsed_lines(raw).where(F.array_contains("header", LABEL))
+    number = parse_decimal(uploads.field(LABEL))
+    per_label = lines.groupBy("upload_id", "purpose", number.try_cast("int").alias("_label")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.coalesce(number, F.lit(0.0))).alias("_sum"))
+    per_upload = per_label.groupBy("upload_id").agg(
+        F.sum("_sum").cast("long").alias("fraud_rows"),
+        F.sort_array(F.collect_list("_label")).alias("_labels"))
+    out = missing.join(per_upload, on="upload_id", how="left")
     has_label = F.coalesce(F.array_contains("header", LABEL), F.lit(False))
     fraud = F.when(has_label, F.coalesce("fraud_rows", F.lit(0)).cast("long"))
+    can_train = F.coalesce(F.col("_labels") == F.array(F.lit(0), F.lit(1)), F.lit(False))
     no_gap = F.size("missing") == 0
     ready = (F.when(F.col("purpose") == "score", no_gap)
-             .when(F.col("purpose") == "train", no_gap & F.coalesce("can_train", F.lit(False)))
+             .when(F.col("purpose") == "train", no_gap & can_train)
              .otherwise(F.lit(False)))
     return out.select("upload_id", "purpose", "data_rows", "missing", fraud.alias("fraud_rows"),
                       ready.alias("ready"))
