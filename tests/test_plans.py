@@ -3,13 +3,19 @@ filters reach the Parquet scan and scans read only the columns they need."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from txnrisk.plans import evaluation, files, preparation, profiling, resampling
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("job", [
