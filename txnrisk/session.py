@@ -42,17 +42,17 @@ def build_session(master: str | None = None, app_name: str = "txnrisk",
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by the session.
 
-    When the session names none, the jobs fall back to a folder inside the
-    session's warehouse location (``spark.sql.warehouse.dir``), which is
-    also shared storage on a cluster. The folder is also registered as the
-    RDD checkpoint folder, which iterative MLlib learners use when
-    ``checkpointInterval`` is set.
+    The folder is ``spark.checkpoint.dir``, else the checkpoint folder already
+    set on the Spark context, else a folder inside the session's warehouse
+    location (``spark.sql.warehouse.dir``), which is also shared storage on a
+    cluster. It is registered as the RDD checkpoint folder, which iterative
+    MLlib learners use when ``checkpointInterval`` is set.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/txnrisk-work"
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
