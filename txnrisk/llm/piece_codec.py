@@ -178,11 +178,12 @@ class Lattice:
                     arcs[end].append((start, score, ids))
                     if before + score > best[end]:
                         best[end] = before + score
-        # The score of a way back plus the best score before it is never too low.
-        heap, order, out = [(-best[n], 0, n, 0.0, None)], 0, []
+        # The score of a way back plus the best score before it is never too low. Of
+        # equal ways the one closest to the start goes on, or ties would all be walked.
+        top, heap, order, out = best[n], [(0, n, 0, 0.0, None)], 0, []
         push, pop = heapq.heappush, heapq.heappop
         while heap and len(out) < self.n_best:
-            _, _, at, behind, path = pop(heap)
+            _, at, _, behind, path = pop(heap)
             if at == 0:
                 ids = []
                 while path:
@@ -193,7 +194,8 @@ class Lattice:
             for start, score, ids in arcs[at]:
                 order += 1
                 score += behind
-                push(heap, (-best[start] - score, order, start, score, (ids, path)))
+                loss = int((top - best[start] - score) * 1e6 + 0.5)
+                push(heap, (loss, start, order, score, (ids, path)))
         return out
 
     def text(self, ids) -> str:
