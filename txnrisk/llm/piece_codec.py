@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -28,7 +29,6 @@ N_BEST = 2
 REMEMBERED_PARTS = 250_000
 REMEMBERED_CHARS = 64
 BYTE_PENALTY = 5.0
-_NO_PREFIX = object()
 _PARTS = re.compile(r"\n| *[^ \n]+| +")
 
 
@@ -118,9 +118,11 @@ class Lattice:
         if all(s == round(s) for s in scores.values()):
             # Merge ranks, not log-probabilities: take the frequency that Zipf's law gives a rank.
             scores = {i: -math.log((rank + 1) * math.log(size)) for rank, i in enumerate(plain)}
-        # Beginnings of pieces that are no pieces themselves have no value.
-        self.pieces = {names[i][:k]: None for i in plain for k in range(1, len(names[i]))}
-        self.pieces.update({names[i]: (scores[i], (i,)) for i in plain})
+        self.pieces = ahocorasick.Automaton()
+        for i in plain:
+            self.pieces.add_word(names[i], (len(names[i]), scores[i], (i,)))
+        self.pieces.make_automaton()
+        self.single = {names[i] for i in plain if len(names[i]) == 1}
         self.byte_ids = {b: i for i, b in bytes_of.items()}
         self.byte_score = min(scores.values()) - BYTE_PENALTY
         self.spelled = {i: names[i].encode() for i in plain}
@@ -160,44 +162,46 @@ class Lattice:
 
     def segment(self, part: str) -> list[tuple[float, tuple[int, ...]]]:
         """The best segmentations of one part: Viterbi forward, A* backward."""
-        n, pieces = len(part), self.pieces
-        best = [0.0] + [-math.inf] * n
+        n = len(part)
+        found = list(self.pieces.iter(part))  # by end, so scores before a piece are final
+        if not self.single.issuperset(part):
+            found += [(at, self._in_bytes(c)) for at, c in enumerate(part) if c not in self.single]
+            found.sort(key=lambda match: match[0])
+        best, back = [0.0] + [-math.inf] * n, [None] * (n + 1)
         arcs: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(n + 1)]
-        for start in range(n):
-            before = best[start]
-            if not pieces.get(part[start]):
-                ids = tuple([self.byte_ids[b] for b in part[start].encode()])
-                arcs[start + 1].append((start, len(ids) * self.byte_score, ids))
-                best[start + 1] = max(best[start + 1], before + len(ids) * self.byte_score)
-            for end in range(start + 1, n + 1):
-                found = pieces.get(part[start:end], _NO_PREFIX)
-                if found is _NO_PREFIX:
-                    break
-                if found:
-                    score, ids = found
-                    arcs[end].append((start, score, ids))
-                    if before + score > best[end]:
-                        best[end] = before + score
-        # The score of a way back plus the best score before it is never too low. Of
-        # equal ways the one closest to the start goes on, or ties would all be walked.
-        top, heap, order, out = best[n], [(0, n, 0, 0.0, None)], 0, []
-        push, pop = heapq.heappush, heapq.heappop
+        for end, (length, score, ids) in found:
+            end += 1
+            arc = (end - length, score, ids)
+            arcs[end].append(arc)
+            if best[end - length] + score > best[end]:
+                best[end], back[end] = best[end - length] + score, arc
+        # A way's estimate is the loss of its arcs against the best ones, as the best
+        # way to any place is known. A way taken from the heap therefore keeps its
+        # estimate on the best arcs to the start, and only side arcs are put back.
+        heap, order, out = [(0.0, 0, n, None)], 0, []
         while heap and len(out) < self.n_best:
-            _, at, _, behind, path = pop(heap)
-            if at == 0:
-                ids = []
-                while path:
-                    ids.extend(path[0])
-                    path = path[1]
-                out.append((behind, tuple(ids)))
-                continue
-            for start, score, ids in arcs[at]:
-                order += 1
-                score += behind
-                loss = int((top - best[start] - score) * 1e6 + 0.5)
-                push(heap, (loss, start, order, score, (ids, path)))
+            loss, _, at, path = heapq.heappop(heap)
+            last = len(out) == self.n_best - 1
+            while at:
+                if not last:
+                    for arc in arcs[at]:
+                        if arc is not back[at]:
+                            order += 1
+                            heapq.heappush(heap, (loss + best[at] - best[arc[0]] - arc[1], order,
+                                                  arc[0], (arc[2], path)))
+                at, _, ids = back[at]
+                path = (ids, path)
+            way: list[int] = []
+            while path:
+                way.extend(path[0])
+                path = path[1]
+            out.append((best[n] - loss, tuple(way)))
         return out
 
+    def _in_bytes(self, char: str) -> tuple[int, float, tuple[int, ...]]:
+        ids = tuple([self.byte_ids[b] for b in char.encode()])
+        return 1, len(ids) * self.byte_score, ids
+
     def text(self, ids) -> str:
         """Undo a segmentation; the space before the text goes."""
         spelled = self.spelled
