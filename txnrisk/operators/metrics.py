@@ -112,16 +112,22 @@ def roc_auc(df: DataFrame, model: str = MODEL, label: str = LABEL,
 
 
 def approx_roc_auc(df: DataFrame, model: str = MODEL, label: str = LABEL,
-                   score: str = SCORE, bins: int = 1 << 16) -> DataFrame:
-    """AUC from scores counted in ``bins`` equal bins over [0, 1].
-
-    Only pairs falling in the same bin are misjudged (counted half), so the
-    error is at most half the share of such pairs; with 65,536 bins it is far
-    below 0.01 unless scores pile up within 1/65,536 of each other while
-    still differing. The work is one map-side-combined aggregation into at
-    most ``bins`` rows per model.
+                   score: str = SCORE, bins: int = 1024) -> DataFrame:
+    """AUC from scores counted between approximate quantiles of each model.
+
+    Only pairs of different scores in one bin are misjudged (counted half). A
+    bin holds about one row in ``bins`` besides rows that tie exactly, so the
+    error stays below 0.001 however close the scores lie to each other.
     """
-    b = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins - 1))
+    cuts = [k / bins for k in range(1, bins)]
+    bounds = df.groupBy(model).agg(F.percentile_approx(score, cuts, 10 * bins).alias("_bounds"))
+    # Halving steps count the bounds below a score.
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range((bins - 1).bit_length()))))
+    df = df.join(F.broadcast(bounds), model)
+    below = F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        F.get("_bounds", n + step - 1) < F.col(score), n + step).otherwise(n))
+    # A score that is a bound itself has a bin of its own, so that ties stay together.
+    b = 2 * below + F.when(F.get("_bounds", below) == F.col(score), 0).otherwise(1)
     binned = df.groupBy(model, b.alias("_bin")).agg(
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) == 0).alias("neg"))

@@ -86,7 +86,7 @@ def oversample(df: DataFrame, ratio: float, seed: int = SEED,
     frac = ratio - whole
     u = uniform(df, salt, seed, key_cols)
     copies = F.lit(whole) + F.when(u < F.lit(frac), 1).otherwise(0)
-    normal = df.where(F.col(label) != 1)
+    normal = df.where(F.col(label) == 0)
     fraud = (df.where(F.col(label) == 1)
              .withColumn("_copies", copies)
              .where(F.col("_copies") > 0)
@@ -149,6 +149,15 @@ def random_split(df: DataFrame, test_fraction: float = 0.2, seed: int = SEED,
             .drop("_u", "_test"))
 
 
+def row_split(df: DataFrame, test_fraction: float = 0.2, seed: int = SEED,
+              key_cols: Sequence[str] | None = None, out: str = "split",
+              salt: str = "split") -> DataFrame:
+    """Tag each row 'train' or 'test' by its own draw, so that a row keeps its
+    side whatever other rows the table has."""
+    test = uniform(df, salt, seed, key_cols) < F.lit(test_fraction)
+    return df.withColumn(out, F.when(test, "test").otherwise("train"))
+
+
 def stratified_split(df: DataFrame, test_fraction: float = 0.2, seed: int = SEED,
                      key_cols: Sequence[str] | None = None, label: str = LABEL,
                      out: str = "split", salt: str = "split") -> DataFrame:

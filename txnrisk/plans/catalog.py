@@ -44,16 +44,16 @@ def distinct_requests(df: DataFrame) -> DataFrame:
     return df.dropDuplicates([REQUEST_KEY])
 
 
-def missing_columns(df: DataFrame, needs_label: bool) -> list[str]:
-    """Required columns absent from a table, in declared order."""
-    required = REQUIRED_COLUMNS + ([LABEL] if needs_label else [])
-    return [c for c in required if c not in df.columns]
+def refuse_incomplete(spark: SparkSession, tables_dir: str, table: str, *more: str) -> None:
+    """Stop before a job reads a table whose stored files lack a model input.
 
-
-def require_columns(df: DataFrame, needs_label: bool) -> None:
-    missing = missing_columns(df, needs_label)
-    if missing:
-        raise ValueError(f"missing required columns: {', '.join(missing)}")
+    The readers declare a schema, under which an absent column would silently
+    become nulls, so the files' own schema is compared.
+    """
+    stored = spark.read.parquet(table_path(tables_dir, table)).schema
+    lacking = {*REQUIRED_COLUMNS, *more}.difference(stored.fieldNames())
+    if lacking:
+        raise ValueError(f"table {table} has no column {', '.join(sorted(lacking))}")
 
 
 def _estimator(name: str, weight_total: float):
@@ -79,8 +79,8 @@ def fit_catalog(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = C
     """Split labelled payments once (stratified), fit preprocessing and each
     named model on the training side, and score the test side."""
     folder = run_folder(spark, job)
+    refuse_incomplete(spark, tables_dir, "payments", LABEL)
     raw = payments(spark, tables_dir)
-    require_columns(raw, needs_label=True)
     labelled_rows(raw).write.parquet(f"{folder}/labelled")
     rows = spark.read.parquet(f"{folder}/labelled")
     sampling.stratified_split(rows, TEST_FRACTION, key_cols=[KEY]).write.parquet(
@@ -116,9 +116,18 @@ def _unit_folder(run_folder: str, name: str) -> str:
     return f"{run_folder}/units/{name.lower().replace(' ', '_')}"
 
 
+def train_catalog(spark: SparkSession, tables_dir: str) -> CatalogRun:
+    """Fit the catalog anew and save it where scoring jobs find it."""
+    run = fit_catalog(spark, tables_dir)
+    for name, unit in run.units.items():
+        unit.write().save(_unit_folder(run.folder, name))
+    registry.record(spark, CATALOG_VERSION, table_path(tables_dir, "payments"), run.folder)
+    return run
+
+
 def fitted_catalog(spark: SparkSession, tables_dir: str) -> CatalogRun:
-    """The catalog fitted on this payment table: fitted once, saved, and
-    loaded by later jobs on the same table.
+    """The catalog for scoring jobs: a saved one if this payment table has one,
+    else trained now.
 
     Saved catalogs are found through the registry (keyed by the payment files
     and the catalog version); any registered fit is equivalent, since fits
@@ -130,11 +139,7 @@ def fitted_catalog(spark: SparkSession, tables_dir: str) -> CatalogRun:
         units = {name: PipelineModel.load(_unit_folder(folder, name)) for name in CATALOG}
         scored = spark.read.parquet(f"{folder}/scores")
         return CatalogRun(folder, units, scored, compare(scored))
-    run = fit_catalog(spark, tables_dir)
-    for name, unit in run.units.items():
-        unit.write().save(_unit_folder(run.folder, name))
-    registry.record(spark, CATALOG_VERSION, table, run.folder)
-    return run
+    return train_catalog(spark, tables_dir)
 
 
 def compare(scored: DataFrame) -> DataFrame:
@@ -156,9 +161,8 @@ def top_model(run: CatalogRun, choose: str | None = None) -> tuple[str, Pipeline
 
 
 def train_and_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit the catalog on one split (or load it when this table's catalog was
-    fitted before) and rank the models by held-out metrics."""
-    return fitted_catalog(spark, tables_dir).comparison
+    """Fit the catalog on one split and rank the models by held-out metrics."""
+    return train_catalog(spark, tables_dir).comparison
 
 
 def _catalog_scores(spark: SparkSession, tables_dir: str, name: str, job: str) -> DataFrame:
@@ -191,11 +195,12 @@ def score_with(unit: PipelineModel, df: DataFrame, threshold: float = 0.5) -> Da
         p.alias("fraud_probability"))
 
 
-def score_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every scoring request, unchanged, with the top catalog model's scores."""
+def score_batch(spark: SparkSession, tables_dir: str, choose: str | None = None) -> DataFrame:
+    """Every scoring request, unchanged, with the scores of the chosen catalog
+    model, by default the top one."""
+    refuse_incomplete(spark, tables_dir, "payment_requests")
     requests = payment_requests(spark, tables_dir)
-    require_columns(requests, needs_label=False)
-    _, unit = top_model(fitted_catalog(spark, tables_dir))
+    _, unit = top_model(fitted_catalog(spark, tables_dir), choose)
     return score_with(unit, requests)
 
 
@@ -209,9 +214,10 @@ def score_requests(unit: PipelineModel, requests: DataFrame) -> DataFrame:
                                             "fraud_probability")
 
 
-def score_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score each distinct request's record with the top catalog model."""
-    _, unit = top_model(fitted_catalog(spark, tables_dir))
+def score_records(spark: SparkSession, tables_dir: str, choose: str | None = None) -> DataFrame:
+    """Score each distinct request's record with the chosen catalog model, by
+    default the top one."""
+    _, unit = top_model(fitted_catalog(spark, tables_dir), choose)
     return score_requests(unit, payment_requests(spark, tables_dir))
 
 
@@ -219,9 +225,9 @@ def train_rank_score(spark: SparkSession, tables_dir: str,
                      choose: str | None = None) -> DataFrame:
     """Train and rank the catalog, save the chosen model, score every request
     and write the scored requests as CSV; returns one row per request."""
+    refuse_incomplete(spark, tables_dir, "payment_requests")
     requests = payment_requests(spark, tables_dir)
-    require_columns(requests, needs_label=False)
-    run = fitted_catalog(spark, tables_dir)
+    run = train_catalog(spark, tables_dir)
     name, unit = top_model(run, choose)
     folder = run_folder(spark, "train_rank_score")
     unit.write().save(f"{folder}/chosen_model")

@@ -79,7 +79,7 @@ SELECT txn_id, isFraud, total / (2.0 * nc) AS classWeight FROM cleaned JOIN n US
 def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleaned payment tagged 'train' or 'test', 20% to test."""
     clean = cleaned(spark, tables_dir, "random_split")
-    return sampling.random_split(clean, TEST_FRACTION, key_cols=KEY).select(
+    return sampling.row_split(clean, TEST_FRACTION, key_cols=KEY).select(
         "txn_id", LABEL, "split")
 
 

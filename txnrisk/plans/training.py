@@ -16,6 +16,7 @@ loss; model inputs are put in a fixed partitioning and order before fitting.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -24,10 +25,10 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import LABEL
 from txnrisk.operators import features, metrics, models, profile, sampling
-from txnrisk.plans import preparation, registry
+from txnrisk.plans import preparation
 from txnrisk.plans.staging import stage
 from txnrisk.session import run_folder
-from txnrisk.sources.tables import payments, table_path
+from txnrisk.sources.tables import payments
 
 KEY = "txn_id"
 TEST_FRACTION = 0.2
@@ -231,11 +232,6 @@ BOOSTER_PRESETS = {
 }
 
 
-# Bump when a boosted preset changes, so saved fits of older presets are not
-# reused.
-BOOSTER_VERSION = "booster-1"
-
-
 def _fit_boosters(spark: SparkSession, tables_dir: str, names: list[str], job: str) -> str:
     """Fit the named presets on one undersampled, stratified split; each
     preset's test scores are written to ``<folder>/scores_<name>``."""
@@ -266,22 +262,11 @@ def _fit_boosters(spark: SparkSession, tables_dir: str, names: list[str], job: s
 
 def fit_boosters(spark: SparkSession, tables_dir: str, names: list[str],
                  job: str = "train_undersampled_boosters") -> tuple[str, DataFrame]:
-    """Test scores of the named boosted presets, fitting only presets that no
-    earlier job fitted on the same payment table. Returns the folder for this
-    job's own outputs and the scores of all named presets."""
-    table = table_path(tables_dir, "payments")
-    found = {name: registry.lookup(spark, f"{BOOSTER_VERSION}-{name}", table) for name in names}
-    missing = [name for name in names if found[name] is None]
-    if missing:
-        folder = _fit_boosters(spark, tables_dir, missing, job)
-        for name in missing:
-            registry.record(spark, f"{BOOSTER_VERSION}-{name}", table, folder)
-            found[name] = folder
-    scored = None
-    for name in names:
-        s = spark.read.parquet(f"{found[name]}/scores_{name}")
-        scored = s if scored is None else scored.unionByName(s)
-    return run_folder(spark, job), scored
+    """Fit the named boosted presets. Returns the run's folder and the test
+    scores of all of them."""
+    folder = _fit_boosters(spark, tables_dir, names, job)
+    scored = [spark.read.parquet(f"{folder}/scores_{name}") for name in names]
+    return folder, reduce(DataFrame.unionByName, scored)
 
 
 def train_undersampled_boosters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,6 +58,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streams started from now on hold their state in RocksDB, so that it can
+    outgrow memory. A state store that the session names itself is left alone."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    if "HDFSBacked" in spark.conf.get(setting, "HDFSBacked"):
+        spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state."
+                                "RocksDBStateStoreProvider")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/txnrisk/{job}/{uuid.uuid4().hex}"

@@ -51,7 +51,7 @@ def parsed_lines(uploads: DataFrame) -> DataFrame:
     """One row per data line: upload_id, purpose, header (names), line_no
     (1 for the first data line) and fields."""
     files = uploads.select("upload_id", "purpose", file_lines(F.col("content")).alias("_lines"))
-    files = files.withColumn("header", split_fields(F.col("_lines")[0]))
+    files = files.withColumn("header", split_fields(F.get("_lines", F.lit(0))))
     lines = files.select("upload_id", "purpose", "header",
                          F.posexplode(F.slice(F.col("_lines"), 2, 1 << 30)).alias("_pos", "_line"))
     return lines.select("upload_id", "purpose", "header",
@@ -63,7 +63,7 @@ def headers(uploads: DataFrame) -> DataFrame:
     """One row per upload with its header names (null when the file is empty)."""
     files = uploads.select("upload_id", "purpose", file_lines(F.col("content")).alias("_lines"))
     return files.select("upload_id", "purpose", F.when(
-        F.size("_lines") > 0, split_fields(F.col("_lines")[0])).alias("header"),
+        F.size("_lines") > 0, split_fields(F.get("_lines", F.lit(0)))).alias("header"),
         (F.greatest(F.size("_lines") - 1, F.lit(0))).cast("long").alias("data_rows"))
 
 
@@ -101,7 +101,14 @@ def infer_types(uploads: DataFrame) -> DataFrame:
     kind = (F.when(F.col("_n") == 0, "string").when(F.col("_not_int") == 0, "int")
             .when(F.col("_not_long") == 0, "bigint").when(F.col("_not_double") == 0, "double")
             .otherwise("string"))
-    return stats.select("upload_id", "column_pos", "column_name", kind.alias("inferred_type"))
+    names = headers(uploads).select("upload_id", F.posexplode("header").alias("_pos", "column_name"))
+    kinds = stats.select("upload_id", "column_pos", kind.alias("_kind"))
+    # An upload without data lines still has its header's columns, as text.
+    return (names.select("upload_id", (F.col("_pos") + 1).cast("int").alias("column_pos"),
+                         "column_name")
+            .join(kinds, ["upload_id", "column_pos"], "left")
+            .select("upload_id", "column_pos", "column_name",
+                    F.coalesce("_kind", F.lit("string")).alias("inferred_type")))
 
 
 def coerce(uploads: DataFrame) -> DataFrame:

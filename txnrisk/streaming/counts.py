@@ -1,8 +1,9 @@
 """Streaming counts over the payment log.
 
-The log is read as a file stream. Re-delivered copies (same payment id; all
-columns equal, arrival time included) are removed with a watermark-bounded
-deduplication, so the deduplication state stays bounded. Results are written
+The log is read as a file stream. Re-delivered copies (same payment id, all
+columns equal) are counted once. The counts per type remember every payment id,
+so a row counts however late it arrives; that state lives on disk. The counts
+per hour forget hours that no late row can reach any more. Results are written
 each micro-batch by ``foreachBatch`` into a partition named after the batch
 id; a restarted query re-runs an unfinished batch into the same partition,
 so no batch is lost or counted twice. Reading the result takes the latest
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.functions.columns import LABEL, is_number
-from txnrisk.session import run_folder
+from txnrisk.session import keep_state_on_disk, run_folder
 from txnrisk.sources.tables import PAYMENTS_SCHEMA
 
-# Copies of a payment arrive together; late rows arrive up to 72 hours after
-# their hour.
-DEDUP_DELAY = "72 hours"
-LATE_DELAY = "72 hours"
+# Rows arrive up to 72 hours after their hour. Event time is the end of the hour,
+# and rows at the watermark itself are dropped, so the delay is two hours more.
+LATE_DELAY = "74 hours"
+FILES_PER_BATCH = 1000
 
 
 @dataclass
@@ -36,12 +37,12 @@ class StreamPaths:
 
 
 def payment_stream(spark: SparkSession, source_dir: str, glob: str = "payments*.parquet",
-                   files_per_batch: int = 1) -> DataFrame:
-    """The payment log as a stream of Parquet files in ``source_dir``."""
+                   files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The payment log as a stream: Parquet files in ``source_dir``, or in
+    folders there, whose names match ``glob``."""
     return (spark.readStream.schema(PAYMENTS_SCHEMA)
-            .option("pathGlobFilter", glob)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+            .parquet(f"{source_dir.rstrip('/')}/{glob}"))
 
 
 def _write_batch(output: str):
@@ -52,16 +53,16 @@ def _write_batch(output: str):
     return write
 
 
-def start_fraud_by_type(spark: SparkSession, paths: StreamPaths,
-                        available_now: bool = True) -> StreamingQuery:
+def start_fraud_by_type(spark: SparkSession, paths: StreamPaths, available_now: bool = True,
+                        files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Running rows and fraud per type text, each payment counted once.
 
     The per-type state is as small as the set of type texts, so every batch
     writes the complete current table.
     """
-    stream = payment_stream(spark, paths.source_dir, paths.glob)
-    deduped = (stream.withWatermark("received_at", DEDUP_DELAY)
-               .dropDuplicatesWithinWatermark(["txn_id"]))
+    keep_state_on_disk(spark)
+    stream = payment_stream(spark, paths.source_dir, paths.glob, files_per_batch)
+    deduped = stream.dropDuplicates(["txn_id"])
     counts = deduped.groupBy("type").agg(
         F.count(F.lit(1)).alias("Total_Transactions"),
         F.count_if(F.col(LABEL) == 1).alias("Total_Fraud"))
@@ -81,15 +82,15 @@ def read_fraud_by_type(spark: SparkSession, output: str) -> DataFrame:
                     F.col("Total_Fraud").cast("long")))
 
 
-def start_hourly_fraud(spark: SparkSession, paths: StreamPaths,
-                       available_now: bool = True) -> StreamingQuery:
+def start_hourly_fraud(spark: SparkSession, paths: StreamPaths, available_now: bool = True,
+                       files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Per-hour payments, fraud and fraud value, revised when late rows come.
 
     The hour of a payment is its event time; the watermark trails the latest
-    hour seen by 72 hours, so a late row still lands in its own hour and the
+    hour seen by 74 hours, so a late row still lands in its own hour and the
     state of hours older than that is dropped.
     """
-    stream = payment_stream(spark, paths.source_dir, paths.glob)
+    stream = payment_stream(spark, paths.source_dir, paths.glob, files_per_batch)
     # The end of the payment's hour; positive for every step, since a zero
     # event time would sit on the initial watermark.
     timed = stream.withColumn("_hour", F.timestamp_seconds(F.col("step").cast("long") * 3600))

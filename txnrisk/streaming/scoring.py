@@ -1,7 +1,7 @@
 """Continuous scoring of payment requests.
 
 Requests are read as a file stream, retries (same request id, all columns
-equal) are removed with a watermark-bounded deduplication, each request is
+equal) are removed however late they arrive, each request is
 scored by a fitted scoring unit, and the scores are appended to a Parquet
 file sink. The file sink and the checkpoint record which batches were
 committed, so after a stop the query resumes where it left off and no
@@ -16,29 +16,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.operators import models
-from txnrisk.session import run_folder
+from txnrisk.session import keep_state_on_disk, run_folder
 from txnrisk.sources.tables import REQUESTS_SCHEMA
 
-RETRY_DELAY = "72 hours"
+FILES_PER_BATCH = 1000
 RECORD_COLUMNS = ["type", "amount", "oldbalanceOrg", "newbalanceOrig",
                   "oldbalanceDest", "newbalanceDest"]
 
 
 def request_stream(spark: SparkSession, source_dir: str,
-                   glob: str = "payment_requests*.parquet", files_per_batch: int = 1) -> DataFrame:
+                   glob: str = "payment_requests*.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return (spark.readStream.schema(REQUESTS_SCHEMA)
-            .option("pathGlobFilter", glob)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+            .parquet(f"{source_dir.rstrip('/')}/{glob}"))
 
 
 def start_scoring(spark: SparkSession, unit: PipelineModel, source_dir: str, glob: str,
                   output: str, checkpoint: str, available_now: bool = True,
-                  threshold: float = 0.5) -> StreamingQuery:
+                  threshold: float = 0.5,
+                  files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Score each distinct request once and append it to ``output``."""
-    stream = request_stream(spark, source_dir, glob)
-    deduped = (stream.withWatermark("received_at", RETRY_DELAY)
-               .dropDuplicatesWithinWatermark(["request_id"]))
+    keep_state_on_disk(spark)
+    stream = request_stream(spark, source_dir, glob, files_per_batch)
+    deduped = stream.dropDuplicates(["request_id"])
     p = models.fraud_probability()
     scored = unit.transform(deduped.select("request_id", "received_at", *RECORD_COLUMNS)).select(
         "request_id", "received_at",
