@@ -67,17 +67,19 @@ def assign_shards(spark: SparkSession, docs: DataFrame, shards: int = SHARDS,
 def edit_map(sizes: dict[int, int], current: dict[int, int], shards: int) -> dict[int, int]:
     """The shard of every slot, changed from ``current`` only where needed.
 
-    Slots leave a shard that no longer exists or is more than 1% above the mean,
-    smallest first; free slots then go to the emptiest shard, largest first.
+    Slots leave shards that no longer exist. If any shard is more than 1% off the
+    mean, those above it give slots away, smallest first. Free slots then go to
+    the emptiest shard, largest first.
     """
     placed = {k: s for k, s in current.items() if s < shards}
     loads = [0] * shards
     for slot, shard in placed.items():
         loads[shard] += sizes.get(slot, 0)
-    most = (1 + TOLERANCE) * sum(sizes.values()) / shards
-    for slot in sorted(placed, key=lambda k: (sizes.get(k, 0), k)):
-        if loads[placed[slot]] > most and sizes.get(slot, 0):
-            loads[placed.pop(slot)] -= sizes[slot]
+    mean = sum(sizes.values()) / shards
+    if max(abs(load - mean) for load in loads) > TOLERANCE * mean:
+        for slot in sorted(placed, key=lambda k: (sizes.get(k, 0), k)):
+            if loads[placed[slot]] > mean and sizes.get(slot, 0):
+                loads[placed.pop(slot)] -= sizes[slot]
     emptiest = [(load, shard) for shard, load in enumerate(loads)]
     heapq.heapify(emptiest)
     for slot in sorted(set(range(SLOTS)) - set(placed), key=lambda k: (-sizes.get(k, 0), k)):
