@@ -36,7 +36,7 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> di
     null text or language are ignored.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sizes = labelled.groupBy("lang").count()
+    sizes = F.broadcast(labelled.groupBy("lang").count())  # one row per language
     draw = F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(1_000_000)) / 1_000_000
     sample = (labelled.join(sizes, "lang")
               .where(draw < F.lit(texts_per_language) / F.col("count"))
