@@ -11,9 +11,11 @@ to the best ways of the whole text.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -26,11 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 N_BEST = 2
-REMEMBERED_PARTS = 250_000
+REMEMBERED_PARTS = 200_000
 REMEMBERED_CHARS = 64
 BYTE_PENALTY = 5.0
 _PARTS = re.compile(r"\n| *[^ \n]+| +")
 
+Ways = tuple[float, tuple[int, ...], float, tuple[tuple[float, tuple[int, ...]], ...]]
+
 
 def encode(docs: DataFrame, model: bytes, n_best: int = N_BEST, check: bool = False) -> DataFrame:
     """Encode the ``text`` of every row; ``model`` is the content of a model file.
@@ -49,7 +53,7 @@ def encode(docs: DataFrame, model: bytes, n_best: int = N_BEST, check: bool = Fa
             for first in range(0, len(ids), 256):
                 part = batch.slice(first, 256)
                 texts = [t.as_py() or "" for t in part.column("text")]
-                found = [lattice.best(t) for t in texts]
+                found = lattice.best_of_all(texts)
                 others = [ways[1:] for ways in found]
                 columns = [
                     part.column("doc_id"), pa.array([len(w[0][1]) for w in found], pa.int64()),
@@ -128,35 +132,51 @@ class Lattice:
         self.spelled = {i: names[i].encode() for i in plain}
         self.spelled.update({i: bytes([b]) for i, b in bytes_of.items()})
         self.n_best = n_best
-        self.known: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
+        # Parts met lately, and those met before them; the latter go when the former are many.
+        self.known: dict[str, Ways] = {}
+        self.older: dict[str, Ways] = {}
+
+    def best_of_all(self, texts: list[str]) -> list[list[tuple[float, list[int]]]]:
+        """The best segmentations of several texts. Searches leave no reference
+        cycles, so the garbage collector rests meanwhile."""
+        gc.disable()
+        try:
+            return [self.best(text) for text in texts]
+        finally:
+            gc.enable()
 
     def best(self, text: str) -> list[tuple[float, list[int]]]:
         """The best segmentations of a whole text, best first."""
-        parts = _PARTS.findall(" " + text)
+        if len(self.known) >= REMEMBERED_PARTS:
+            self.known, self.older = {}, self.known
         known = self.known
-        ways = [known.get(p) or self._remember(p) for p in parts]
-        score = math.fsum([w[0][0] for w in ways])
-        out = [(score, list(chain.from_iterable([w[0][1] for w in ways])))]
+        ways = [known.get(p) or self._remember(p) for p in _PARTS.findall(" " + text)]
+        scores, best, losses, others = zip(*ways)
+        score = math.fsum(scores)
+        out = [(score, list(chain.from_iterable(best)))]
         if self.n_best == 1:
             return out
         # Only parts whose second way costs least can differ in the n best combinations.
-        first = [w[1][0] if len(w) > 1 else math.inf for w in ways]
-        near = heapq.nsmallest(self.n_best - 1, zip(first, range(len(ways))))
-        losses = sorted((loss, at, ids) for _, at in near for loss, ids in ways[at][1:])
-        for loss, changed in _smallest_sums(losses, self.n_best - 1):
-            picked = [w[0][1] for w in ways]
+        near = heapq.nsmallest(self.n_best - 1, zip(losses, range(len(ways))))
+        changes = sorted((loss, at, ids) for _, at in near for loss, ids in others[at])
+        for loss, changed in _smallest_sums(changes, self.n_best - 1):
+            picked = list(best)
             for at, ids in changed:
                 picked[at] = ids
             out.append((score - loss, list(chain.from_iterable(picked))))
         return out
 
-    def _remember(self, part: str) -> list[tuple[float, tuple[int, ...]]]:
-        """The best way of a part with its score, the others with what they lose to it."""
-        ways = self.segment(part)
-        ways = ways[:1] + [(ways[0][0] - score, ids) for score, ids in ways[1:]]
+    def _remember(self, part: str) -> Ways:
+        """The score and pieces of a part's best way, what the second way loses to it,
+        and the loss and pieces of all other ways."""
+        if part in self.older:
+            self.known[part] = ways = self.older.pop(part)
+            return ways
+        (score, ids), *more = self.segment(part)
+        # Tuples alone, as the garbage collector soon stops visiting these.
+        others = tuple([(score - less, other) for less, other in more])
+        ways = score, ids, others[0][0] if others else math.inf, others
         if len(part) <= REMEMBERED_CHARS:
-            if len(self.known) >= REMEMBERED_PARTS:
-                self.known.clear()
             self.known[part] = ways
         return ways
 
@@ -167,35 +187,42 @@ class Lattice:
         if not self.single.issuperset(part):
             found += [(at, self._in_bytes(c)) for at, c in enumerate(part) if c not in self.single]
             found.sort(key=lambda match: match[0])
-        best, back = [0.0] + [-math.inf] * n, [None] * (n + 1)
-        arcs: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(n + 1)]
-        for end, (length, score, ids) in found:
-            end += 1
-            arc = (end - length, score, ids)
-            arcs[end].append(arc)
-            if best[end - length] + score > best[end]:
-                best[end], back[end] = best[end - length] + score, arc
+        # Place -1 is the start of the part, and also the last item of the lists.
+        best, back = [-math.inf] * n + [0.0], [None] * n
+        for end, arc in found:
+            total = best[end - arc[0]] + arc[1]
+            if total > best[end]:
+                best[end], back[end] = total, arc
         # A way's estimate is the loss of its arcs against the best ones, as the best
         # way to any place is known. A way taken from the heap therefore keeps its
-        # estimate on the best arcs to the start, and only side arcs are put back.
-        heap, order, out = [(0.0, 0, n, None)], 0, []
+        # estimate on the best arcs to the start, and only side arcs are put back. For
+        # the last way wanted, those that lose more than an earlier one are left out.
+        heap, order, out = [(0.0, 0, n - 1, None)], 0, []
         while heap and len(out) < self.n_best:
             loss, _, at, path = heapq.heappop(heap)
-            last = len(out) == self.n_best - 1
-            while at:
-                if not last:
-                    for arc in arcs[at]:
-                        if arc is not back[at]:
+            wanted = self.n_best - len(out) - 1
+            limit = heap[0][0] if wanted == 1 and heap else math.inf
+            while at >= 0:
+                if wanted:
+                    here = loss + best[at]
+                    for k in range(bisect_left(found, (at,)), len(found)):
+                        end, arc = found[k]
+                        if end != at:
+                            break
+                        cost = here - best[at - arc[0]] - arc[1]
+                        if cost < limit and arc is not back[at]:
                             order += 1
-                            heapq.heappush(heap, (loss + best[at] - best[arc[0]] - arc[1], order,
-                                                  arc[0], (arc[2], path)))
-                at, _, ids = back[at]
+                            heapq.heappush(heap, (cost, order, at - arc[0], (arc[2], path)))
+                            if wanted == 1:
+                                limit = cost
+                length, _, ids = back[at]
+                at -= length
                 path = (ids, path)
             way: list[int] = []
             while path:
                 way.extend(path[0])
                 path = path[1]
-            out.append((best[n] - loss, tuple(way)))
+            out.append((best[n - 1] - loss, tuple(way)))
         return out
 
     def _in_bytes(self, char: str) -> tuple[int, float, tuple[int, ...]]:
