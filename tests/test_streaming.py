@@ -8,8 +8,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from txnrisk.sources.tables import payments
-from txnrisk.streaming import counts
+from txnrisk.sources.tables import payment_requests, payments
+from txnrisk.streaming import counts, scoring
 
 
 def _split_log(spark, tables_dir, folder, parts):
@@ -88,3 +88,10 @@ def test_scoring_stream_resumes_without_loss_or_repeats(spark, sf001):
     want = {r.request_id: r.fraud_probability
             for r in catalog.score_requests(unit, payment_requests(spark, sf001)).collect()}
     assert {r.request_id: r.fraud_probability for r in got.collect()} == want
+
+
+def test_request_log_in_a_single_file_streams(spark, sf001, tmp_path):
+    stream = scoring.request_stream(spark, sf001, "payment_requests.parquet")
+    (stream.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
+     .trigger(availableNow=True).format("parquet").start(f"{tmp_path}/out").awaitTermination())
+    assert spark.read.parquet(f"{tmp_path}/out").count() == payment_requests(spark, sf001).count()

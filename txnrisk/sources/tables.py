@@ -75,6 +75,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def table_stream(spark: SparkSession, schema: T.StructType, source_dir: str, glob: str,
+                 files_per_batch: int) -> DataFrame:
+    """Parquet files in ``source_dir``, or in folders there, whose names match
+    ``glob``, as a stream. Spark takes a plain path for a folder; in braces, the
+    name of a single file is a pattern as well."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{source_dir.rstrip('/')}/{{{glob}}}"))
+
+
 def payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "payments")
 

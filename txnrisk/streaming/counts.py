@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.functions.columns import LABEL, is_number
 from txnrisk.session import keep_state_on_disk, run_folder
-from txnrisk.sources.tables import PAYMENTS_SCHEMA
+from txnrisk.sources.tables import PAYMENTS_SCHEMA, table_stream
 
 # Rows arrive up to 72 hours after their hour. Event time is the end of the hour,
 # and rows at the watermark itself are dropped, so the delay is two hours more.
@@ -38,11 +38,8 @@ class StreamPaths:
 
 def payment_stream(spark: SparkSession, source_dir: str, glob: str = "payments*.parquet",
                    files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The payment log as a stream: Parquet files in ``source_dir``, or in
-    folders there, whose names match ``glob``."""
-    return (spark.readStream.schema(PAYMENTS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{source_dir.rstrip('/')}/{glob}"))
+    """The payment log as a stream."""
+    return table_stream(spark, PAYMENTS_SCHEMA, source_dir, glob, files_per_batch)
 
 
 def _write_batch(output: str):

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.operators import models
 from txnrisk.session import keep_state_on_disk, run_folder
-from txnrisk.sources.tables import REQUESTS_SCHEMA
+from txnrisk.sources.tables import REQUESTS_SCHEMA, table_stream
 
 FILES_PER_BATCH = 1000
 RECORD_COLUMNS = ["type", "amount", "oldbalanceOrg", "newbalanceOrig",
@@ -25,10 +25,10 @@ RECORD_COLUMNS = ["type", "amount", "oldbalanceOrg", "newbalanceOrig",
 
 
 def request_stream(spark: SparkSession, source_dir: str,
-                   glob: str = "payment_requests*.parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    return (spark.readStream.schema(REQUESTS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{source_dir.rstrip('/')}/{glob}"))
+                   glob: str = "payment_requests*.parquet",
+                   files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The request log as a stream."""
+    return table_stream(spark, REQUESTS_SCHEMA, source_dir, glob, files_per_batch)
 
 
 def start_scoring(spark: SparkSession, unit: PipelineModel, source_dir: str, glob: str,
