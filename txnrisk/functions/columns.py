@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Column names of the payment log (the source spells the sender's old balance
 # "Org" and its new balance "Orig").
+KEY = "txn_id"
 LABEL = "isFraud"
 TYPE = "type"
 AMOUNT = "amount"

@@ -8,11 +8,13 @@ then are the account names dropped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnrisk.functions.columns import IDENTIFIER_COLUMNS, LABEL
+from txnrisk.functions.columns import IDENTIFIER_COLUMNS, KEY, LABEL
 
 
 def drop_null_rows(df: DataFrame) -> DataFrame:
@@ -49,6 +51,12 @@ def filter_by_label(df: DataFrame, value: int, label: str = LABEL) -> DataFrame:
     return df.where(F.col(label) == F.lit(value))
 
 
-def clean_payments(df: DataFrame) -> DataFrame:
-    """Complete, distinct rows: drop incomplete rows, then exact repeats."""
-    return drop_duplicates(drop_null_rows(df))
+def clean_payments(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Complete, distinct rows: drop incomplete rows, then exact repeats.
+
+    With ``columns``, only these and the payment id are kept. Payments with the
+    same id are copies of each other, so the id tells repeats apart from real
+    payments and the shuffle carries no more than the result needs.
+    """
+    complete = drop_null_rows(df)
+    return drop_duplicates(complete if columns is None else complete.select(KEY, *columns))

@@ -24,6 +24,7 @@ from txnrisk.functions.columns import (FEATURE_COLUMNS, LABEL, MONEY_COLUMNS, RE
                                        is_number, keyed_uniform)
 from txnrisk.operators import cleaning, features, metrics, models, profile, sampling
 from txnrisk.plans import registry
+from txnrisk.plans.staging import stage
 from txnrisk.session import run_folder
 from txnrisk.sources import csv_sink
 from txnrisk.sources.tables import payment_requests, payments, table_path
@@ -34,9 +35,10 @@ TEST_FRACTION = 0.2
 CATALOG = ("Logistic Regression", "Random Forest", "Gradient Boosting")
 
 
-def labelled_rows(df: DataFrame) -> DataFrame:
-    """Distinct payments with a label: the catalog's training rows."""
-    return df.where(F.col(LABEL).isNotNull()).dropDuplicates()
+def labelled_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct payments with a label: the catalog's training rows, with their
+    id, label and the named columns. Payments with the same id are copies."""
+    return df.where(F.col(LABEL).isNotNull()).select(KEY, LABEL, *columns).dropDuplicates()
 
 
 def distinct_requests(df: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def fit_catalog(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = C
     folder = run_folder(spark, job)
     refuse_incomplete(spark, tables_dir, "payments", LABEL)
     raw = payments(spark, tables_dir)
-    labelled_rows(raw).write.parquet(f"{folder}/labelled")
+    labelled_rows(raw, REQUIRED_COLUMNS).write.parquet(f"{folder}/labelled")
     rows = spark.read.parquet(f"{folder}/labelled")
     sampling.stratified_split(rows, TEST_FRACTION, key_cols=[KEY]).write.parquet(
         f"{folder}/split")
@@ -295,17 +297,22 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved.join(back, on=REQUEST_KEY)
 
 
-def _training_and_requests(spark: SparkSession, tables_dir: str):
-    return labelled_rows(payments(spark, tables_dir)), distinct_requests(
-        payment_requests(spark, tables_dir))
+def _training_rows(spark: SparkSession, tables_dir: str, job: str, columns: list[str]
+                   ) -> DataFrame:
+    """Training rows for a preprocessing step that reads them more than once."""
+    return stage(spark, labelled_rows(payments(spark, tables_dir), columns), job, "labelled")
+
+
+def _distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distinct_requests(payment_requests(spark, tables_dir))
 
 
 def _impute(spark: SparkSession, tables_dir: str, approximate: bool) -> DataFrame:
-    train, req = _training_and_requests(spark, tables_dir)
+    train = _training_rows(spark, tables_dir, "impute_median", MONEY_COLUMNS)
     filled = [f"{c}_filled" for c in FEATURE_COLUMNS]
     unit = Pipeline(stages=features.numeric_feature_stages() + [
         features.MedianImputer(FEATURE_COLUMNS, filled, approximate=approximate)]).fit(train)
-    return unit.transform(req).select(
+    return unit.transform(_distinct_requests(spark, tables_dir)).select(
         REQUEST_KEY, *[F.col(f).alias(c) for c, f in zip(FEATURE_COLUMNS, filled)])
 
 
@@ -321,23 +328,22 @@ def approx_median_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests' type with a missing value filled by the training mode."""
-    train, req = _training_and_requests(spark, tables_dir)
-    mode = features.type_mode(train)
-    return req.select(REQUEST_KEY, F.coalesce(F.col("type"), F.lit(mode)).alias("type"))
+    mode = features.type_mode(labelled_rows(payments(spark, tables_dir), ["type"]))
+    return _distinct_requests(spark, tables_dir).select(REQUEST_KEY, F.coalesce(F.col("type"), F.lit(mode)).alias("type"))
 
 
 def type_one_hot_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests' type in one slot per training type; unseen or null is zeros."""
-    train, req = _training_and_requests(spark, tables_dir)
-    cats = features.type_categories(train)
-    return req.select(REQUEST_KEY, features.lenient_one_hot(cats).alias("type_onehot"))
+    cats = features.type_categories(
+        payments(spark, tables_dir).where(F.col(LABEL).isNotNull()))
+    return _distinct_requests(spark, tables_dir).select(REQUEST_KEY, features.lenient_one_hot(cats).alias("type_onehot"))
 
 
 def preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests turned into model inputs by preprocessing fitted on payments."""
-    train, req = _training_and_requests(spark, tables_dir)
+    train = _training_rows(spark, tables_dir, "preprocess", REQUIRED_COLUMNS)
     unit = Pipeline(stages=features.preprocess_stages()).fit(train)
-    return unit.transform(req).select(
+    return unit.transform(_distinct_requests(spark, tables_dir)).select(
         REQUEST_KEY, features.vector_column_to_array("features").alias("features"))
 
 

@@ -2,24 +2,26 @@
 
 ``prepare`` turns the raw payment log into the prepared table: it reports the
 raw class and type counts, drops incomplete rows, drops exact repeats while
-the account names are present, drops the names, and adds balance, flag and
-type-encoding columns. The prepared table is written to the run's folder in
-the shared checkpoint area, so model training reads a short lineage that any
-executor can recompute from storage.
+the account names can still tell them apart, drops the names, and adds balance,
+flag and type-encoding columns. The cleaned rows are written once to the run's
+folder in the shared checkpoint area; the mean amount and the type ranks come
+from that copy, and the added columns are computed from it row by row. Jobs
+that need a few columns clean and write only these.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import FEATURE_COLUMNS, LABEL, is_number
+from txnrisk.functions.columns import (FEATURE_COLUMNS, IDENTIFIER_COLUMNS, KEY, LABEL,
+                                       MONEY_COLUMNS, is_number)
 from txnrisk.operators import cleaning, features, profile, sampling
 from txnrisk.plans.sql_parts import CLEANED_PAYMENTS_CTE, PREPARED_PAYMENTS_CTE
+from txnrisk.plans.staging import stage
 from txnrisk.session import run_folder
 from txnrisk.sources.tables import payment_requests, payments
 
@@ -34,7 +36,6 @@ PREPARED_COLUMNS = [
 @dataclass
 class Prepared:
     table: DataFrame
-    cleaned: DataFrame
     raw_class_counts: DataFrame
     raw_type_counts: DataFrame
     mean_amount: float | None
@@ -56,15 +57,29 @@ def type_and_amount_stats(cleaned: DataFrame) -> tuple[list[str], float | None]:
     return labels, mean
 
 
-def derive(cleaned: DataFrame, labels: list[str], mean: float | None) -> DataFrame:
-    """Add the derived columns to cleaned rows (names already dropped)."""
-    with_flags = features.add_balance_features(cleaned).withColumn(
+def with_number_features(cleaned: DataFrame, mean: float | None) -> DataFrame:
+    """Add the balance changes and the two flags."""
+    return features.add_balance_features(cleaned).withColumn(
         "is_large_amount", features.large_amount_flag(mean))
-    indexer = StringIndexerModel.from_labels(labels, inputCol="type", outputCol="type_index")
-    indexed = indexer.transform(with_flags)
+
+
+def with_type_index(cleaned: DataFrame, labels: list[str]) -> DataFrame:
+    """Add each type's place among ``labels``."""
+    return StringIndexerModel.from_labels(
+        labels, inputCol="type", outputCol="type_index").transform(cleaned)
+
+
+def with_type_slots(indexed: DataFrame) -> DataFrame:
+    """Add the indicator slots of an indexed type."""
     encoder = features.type_one_hot_encoder().fit(indexed)
     return encoder.transform(indexed).withColumn(
-        "type_encoded", features.vector_column_to_array("type_encoded")).select(*PREPARED_COLUMNS)
+        "type_encoded", features.vector_column_to_array("type_encoded"))
+
+
+def derive(cleaned: DataFrame, labels: list[str], mean: float | None) -> DataFrame:
+    """Add the derived columns to cleaned rows (names already dropped)."""
+    indexed = with_type_index(with_number_features(cleaned, mean), labels)
+    return with_type_slots(indexed).select(*PREPARED_COLUMNS)
 
 
 def raw_profiles(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,30 +100,24 @@ def raw_profiles(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
                                   "type string, Total_Transactions bigint, Total_Fraud bigint"))
 
 
-def prepare(raw: DataFrame) -> Prepared:
-    """Clean the log (kept in memory and disk for the two passes that follow)
-    and declare the prepared table."""
-    cleaned = cleaning.drop_identifiers(cleaning.clean_payments(raw)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+def prepare(raw: DataFrame, folder: str) -> Prepared:
+    """Write the cleaned log and the raw profile reports to ``folder``, and
+    declare the prepared table over the written rows."""
+    kept = [c for c in raw.columns if c not in (KEY, *IDENTIFIER_COLUMNS)]
+    cleaning.clean_payments(raw, kept).write.parquet(f"{folder}/cleaned")
+    cleaned = raw.sparkSession.read.parquet(f"{folder}/cleaned")
     labels, mean = type_and_amount_stats(cleaned)
     by_label, by_type = raw_profiles(raw)
-    return Prepared(derive(cleaned, labels, mean), cleaned, by_label, by_type, mean, labels)
-
-
-def write_prepared(spark: SparkSession, prepared: Prepared, folder: str) -> DataFrame:
-    """Write the prepared table and the raw profile reports; return the
-    prepared table read back from storage."""
-    prepared.raw_class_counts.write.parquet(f"{folder}/raw_class_counts")
-    prepared.raw_type_counts.write.parquet(f"{folder}/raw_type_counts")
-    prepared.table.write.parquet(f"{folder}/prepared")
-    prepared.cleaned.unpersist()
-    return spark.read.parquet(f"{folder}/prepared")
+    by_label.write.parquet(f"{folder}/raw_class_counts")
+    by_type.write.parquet(f"{folder}/raw_type_counts")
+    return Prepared(derive(cleaned, labels, mean), by_label, by_type, mean, labels)
 
 
 def prepare_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole preparation job; returns the written prepared table."""
-    prepared = prepare(payments(spark, tables_dir))
-    return write_prepared(spark, prepared, run_folder(spark, "prepare_payments"))
+    folder = run_folder(spark, "prepare_payments")
+    prepare(payments(spark, tables_dir), folder).table.write.parquet(f"{folder}/prepared")
+    return spark.read.parquet(f"{folder}/prepared")
 
 
 PREPARE_PAYMENTS_SQL = "WITH" + PREPARED_PAYMENTS_CTE + """
@@ -219,12 +228,11 @@ FROM payments
 
 def type_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleaned type text with its row count and frequency rank."""
-    clean = cleaning.clean_payments(payments(spark, tables_dir))
+    clean = cleaning.clean_payments(payments(spark, tables_dir), ["type"])
     counts = clean.groupBy("type").agg(F.count(F.lit(1)).alias("rows"))
-    model = features.type_indexer().fit(clean)
-    ranks = spark.createDataFrame([(t, float(i)) for i, t in enumerate(model.labels)],
-                                  "type string, type_index double")
-    return counts.join(ranks, on="type").select("type", "rows", "type_index")
+    # One row per type text, so a single task can rank them.
+    rank = F.row_number().over(Window.orderBy(F.desc("rows"), "type")) - 1
+    return counts.select("type", "rows", rank.cast("double").alias("type_index"))
 
 
 TYPE_INDEX_SQL = "WITH" + CLEANED_PAYMENTS_CTE + """
@@ -236,7 +244,10 @@ FROM cleaned GROUP BY type
 
 def type_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k-1 indicator slots per cleaned row."""
-    return prepare_payments(spark, tables_dir).select("txn_id", "type_encoded")
+    clean = stage(spark, cleaning.clean_payments(payments(spark, tables_dir), ["type"]),
+                  "type_one_hot", "cleaned")
+    labels = features.type_indexer().fit(clean).labels
+    return with_type_slots(with_type_index(clean, labels)).select("txn_id", "type_encoded")
 
 
 TYPE_ONE_HOT_SQL = "WITH" + PREPARED_PAYMENTS_CTE + """
@@ -247,9 +258,16 @@ FROM prepared
 """
 
 
+def number_features(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The payment id and the nine model inputs of each cleaned payment."""
+    clean = stage(spark, cleaning.clean_payments(payments(spark, tables_dir), MONEY_COLUMNS),
+                  job, "cleaned")
+    return with_number_features(clean, profile.mean_value(clean)).select(KEY, *FEATURE_COLUMNS)
+
+
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine model inputs of each prepared row as one array."""
-    return prepare_payments(spark, tables_dir).select(
+    return number_features(spark, tables_dir, "assemble_features").select(
         "txn_id", features.features_array().alias("features"))
 
 
@@ -267,7 +285,7 @@ def vector_to_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     The features go through MLlib's vector assembler and are unpacked with
     ``vector_to_array``, as a model's input vector would be.
     """
-    prepared = prepare_payments(spark, tables_dir)
+    prepared = number_features(spark, tables_dir, "vector_to_columns")
     vec = features.feature_assembler().transform(prepared)
     arr = features.vector_column_to_array("features")
     return vec.select("txn_id", *[arr[i].alias(c) for i, c in enumerate(FEATURE_COLUMNS)])
@@ -283,7 +301,7 @@ FROM prepared
 
 def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each prepared feature centred and divided by its population deviation."""
-    prepared = prepare_payments(spark, tables_dir)
+    prepared = number_features(spark, tables_dir, "standard_scale")
     stats = features.population_stats(prepared, FEATURE_COLUMNS)
     return prepared.select("txn_id", *[features.scaled(c, *stats[c]).alias(c)
                                        for c in FEATURE_COLUMNS])

@@ -6,8 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.functions.columns import LABEL
-from txnrisk.operators import cleaning, profile, sampling
+from txnrisk.functions.columns import KEY, LABEL
+from txnrisk.operators import cleaning, features, profile, sampling
+from txnrisk.plans import preparation
 from txnrisk.plans.staging import stage
 from txnrisk.plans.sql_parts import CLEANED_PAYMENTS_CTE, PREPARED_PAYMENTS_CTE
 from txnrisk.sources.tables import payments
@@ -72,13 +73,14 @@ FROM payments
 """
 
 
-def cleaned_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_payments(payments(spark, tables_dir))
+def cleaned_payments(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """The payment id and the named columns of the cleaned log."""
+    return cleaning.clean_payments(payments(spark, tables_dir), columns)
 
 
 def type_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normal and fraud rows per type over the cleaned log."""
-    return profile.type_label_counts(cleaned_payments(spark, tables_dir))
+    return profile.type_label_counts(cleaned_payments(spark, tables_dir, ["type", LABEL]))
 
 
 TYPE_LABEL_COUNTS_SQL = "WITH" + CLEANED_PAYMENTS_CTE + """
@@ -90,7 +92,7 @@ FROM cleaned GROUP BY type
 
 def amount_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact box-plot statistics of amount per label over the cleaned log."""
-    clean = stage(spark, cleaned_payments(spark, tables_dir).select(LABEL, "amount"),
+    clean = stage(spark, cleaned_payments(spark, tables_dir, [LABEL, "amount"]).drop(KEY),
                   "amount_box_stats", "cleaned")
     return profile.amount_box_stats(clean)
 
@@ -113,20 +115,19 @@ GROUP BY q.isFraud, q.n, q.q1, q.median, q.q3
 
 def approx_amount_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-plot statistics from approximate quartiles, for very large logs."""
-    clean = stage(spark, cleaned_payments(spark, tables_dir).select(LABEL, "amount"),
+    clean = stage(spark, cleaned_payments(spark, tables_dir, [LABEL, "amount"]).drop(KEY),
                   "approx_amount_box_stats", "cleaned")
     return profile.approx_amount_box_stats(clean)
 
 
-def prepared_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from txnrisk.plans.preparation import prepare_payments
-    return prepare_payments(spark, tables_dir)
-
-
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of each pair of prepared numeric columns."""
-    return profile.correlation_matrix(prepared_payments(spark, tables_dir),
-                                      CORRELATION_COLUMNS)
+    stored = [c for c in payments(spark, tables_dir).columns if c in CORRELATION_COLUMNS]
+    clean = stage(spark, cleaned_payments(spark, tables_dir, ["type", *stored]).drop(KEY),
+                  "correlation_matrix", "cleaned")
+    labels, mean = preparation.type_and_amount_stats(clean)
+    numbers = preparation.with_type_index(preparation.with_number_features(clean, mean), labels)
+    return profile.correlation_matrix(numbers, CORRELATION_COLUMNS)
 
 
 CORRELATION_MATRIX_SQL = "WITH" + PREPARED_PAYMENTS_CTE + ",\npairs AS (\n" + "\n  UNION ALL ".join(
@@ -138,10 +139,17 @@ SELECT col_a, col_b, CASE WHEN isnan(r) THEN NULL ELSE r END AS r FROM pairs
 """
 
 
+def balance_changes(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Label and sender balance change of each cleaned payment."""
+    clean = cleaned_payments(spark, tables_dir, [LABEL, "oldbalanceOrg", "newbalanceOrig"])
+    return stage(spark, clean.select(
+        LABEL, features.origin_balance_diff(clean).alias("balanceOrig_diff")), job, "changes")
+
+
 def balance_diff_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact kernel density of the sender balance change per label."""
-    prepared = prepared_payments(spark, tables_dir).select(LABEL, "balanceOrig_diff")
-    return profile.balance_diff_density(prepared)
+    return profile.balance_diff_density(
+        balance_changes(spark, tables_dir, "balance_diff_density"))
 
 
 BALANCE_DIFF_DENSITY_SQL = "WITH" + PREPARED_PAYMENTS_CTE + """,
@@ -160,13 +168,13 @@ GROUP BY p.isFraud, g.x, b.h
 
 def binned_balance_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binned approximation of the balance-change density, for large logs."""
-    prepared = prepared_payments(spark, tables_dir).select(LABEL, "balanceOrig_diff")
-    return profile.binned_balance_density(prepared)
+    return profile.binned_balance_density(
+        balance_changes(spark, tables_dir, "binned_balance_density"))
 
 
 def sample_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per label in the exploration sample."""
-    clean = stage(spark, cleaned_payments(spark, tables_dir), "sample_class_counts", "cleaned")
+    clean = stage(spark, cleaned_payments(spark, tables_dir, [LABEL]), "sample_class_counts", "cleaned")
     sample = sampling.undersample_capped(clean, EXPLORATION_FRACTION, EXPLORATION_CAP,
                                          key_cols=["txn_id"])
     return profile.class_distribution(sample)

@@ -22,9 +22,12 @@ UNCAPPED_FRACTION = 0.05
 TEST_FRACTION = 0.2
 
 
-def cleaned(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    """The cleaned log, written once so later passes read the same rows."""
-    return stage(spark, cleaning.clean_payments(payments(spark, tables_dir)), job, "cleaned")
+def cleaned(spark: SparkSession, tables_dir: str, job: str,
+            columns: list[str] | None = None) -> DataFrame:
+    """The cleaned log, or its id and the named columns, written once so later
+    passes read the same rows."""
+    return stage(spark, cleaning.clean_payments(payments(spark, tables_dir), columns), job,
+                 "cleaned")
 
 
 def undersample_capped(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def oversample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ratio_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """classWeight: the normal-to-fraud ratio for fraud, 1 for the rest."""
-    clean = cleaned(spark, tables_dir, "ratio_weights")
+    clean = cleaned(spark, tables_dir, "ratio_weights", [LABEL])
     normal, fraud = profile.class_counts(clean)
     weighted = sampling.ratio_weights(clean, normal / fraud if fraud else None)
     return weighted.select("txn_id", LABEL, "classWeight")
@@ -65,7 +68,7 @@ FROM cleaned, r
 
 def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """classWeight = n / (2 * n_c) for each row's class c."""
-    clean = cleaned(spark, tables_dir, "balanced_weights")
+    clean = cleaned(spark, tables_dir, "balanced_weights", [LABEL])
     counts = sampling.label_counts(clean)
     return sampling.balanced_weights(clean, counts).select("txn_id", LABEL, "classWeight")
 
@@ -78,13 +81,13 @@ SELECT txn_id, isFraud, total / (2.0 * nc) AS classWeight FROM cleaned JOIN n US
 
 def random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cleaned payment tagged 'train' or 'test', 20% to test."""
-    clean = cleaned(spark, tables_dir, "random_split")
+    clean = cleaned(spark, tables_dir, "random_split", [LABEL])
     return sampling.row_split(clean, TEST_FRACTION, key_cols=KEY).select(
         "txn_id", LABEL, "split")
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """20% of each class to test when every class has two rows or more."""
-    clean = cleaned(spark, tables_dir, "stratified_split")
+    clean = cleaned(spark, tables_dir, "stratified_split", [LABEL])
     return sampling.stratified_split(clean, TEST_FRACTION, key_cols=KEY).select(
         "txn_id", LABEL, "split")

@@ -52,14 +52,13 @@ class Split:
 
 
 def prepared_split(spark: SparkSession, tables_dir: str, job: str) -> Split:
-    """Prepare the log, write it, and tag 20% of rows as the shared test set."""
+    """Prepare the log and write it with 20% of rows tagged as the shared test set."""
     folder = run_folder(spark, job)
-    prep = preparation.prepare(payments(spark, tables_dir))
-    prepared = preparation.write_prepared(spark, prep, folder)
-    tagged = sampling.random_split(prepared, TEST_FRACTION, key_cols=[KEY])
+    prep = preparation.prepare(payments(spark, tables_dir), folder)
+    tagged = sampling.random_split(prep.table, TEST_FRACTION, key_cols=[KEY])
     tagged.write.parquet(f"{folder}/split")
     tagged = spark.read.parquet(f"{folder}/split")
-    return Split(folder, prepared, tagged.where(F.col("split") == "train").drop("split"),
+    return Split(folder, prep.table, tagged.where(F.col("split") == "train").drop("split"),
                  tagged.where(F.col("split") == "test").drop("split"),
                  prep.mean_amount, prep.type_labels)
 
@@ -236,9 +235,8 @@ def _fit_boosters(spark: SparkSession, tables_dir: str, names: list[str], job: s
     """Fit the named presets on one undersampled, stratified split; each
     preset's test scores are written to ``<folder>/scores_<name>``."""
     folder = run_folder(spark, job)
-    prep = preparation.prepare(payments(spark, tables_dir))
-    prepared = preparation.write_prepared(spark, prep, folder)
-    under = sampling.undersample(prepared, BOOSTER_FRACTION, key_cols=[KEY])
+    prep = preparation.prepare(payments(spark, tables_dir), folder)
+    under = sampling.undersample(prep.table, BOOSTER_FRACTION, key_cols=[KEY])
     under.write.parquet(f"{folder}/undersampled")
     under = spark.read.parquet(f"{folder}/undersampled")
     tagged = sampling.stratified_split(under, TEST_FRACTION, key_cols=[KEY])
