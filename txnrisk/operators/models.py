@@ -10,8 +10,9 @@ input gives the same model.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
@@ -95,35 +96,34 @@ def fraud_probability(col: str = "probability"):
     return vector_to_array(F.col(col))[1]
 
 
-# Rows per training partition. Iterative learners (L-BFGS, boosting) run one
-# or more small jobs per iteration, so they want few, large partitions; tree
-# ensembles do heavy work per level and want parallel tasks.
-ITERATIVE_ROWS_PER_PARTITION = 1_000_000
-TREE_ROWS_PER_PARTITION = 10_000
+# Iterative learners run a small job per iteration, so partitions are large, but a
+# training table never lies in one task alone. Their number follows from the rows
+# only, so a fit does not depend on the cluster's size.
+ROWS_PER_PARTITION = 500_000
+LEAST_PARTITIONS = 2
 
 
-def training_partitions(spark, rows: int, estimator) -> int:
-    """Partitions for a training table of ``rows`` rows, capped at the
-    cluster's parallelism."""
-    if isinstance(estimator, Pipeline):
-        estimator = estimator.getStages()[-1]
-    iterative = isinstance(estimator, (LogisticRegression, GBTClassifier))
-    per = ITERATIVE_ROWS_PER_PARTITION if iterative else TREE_ROWS_PER_PARTITION
-    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-              spark.sparkContext.defaultParallelism)
-    return max(1, min(cap, math.ceil(rows / per)))
+def training_partitions(rows: int) -> int:
+    """Partitions for a training table of ``rows`` rows."""
+    return max(LEAST_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
 
 
-def fit_in_fixed_order(estimator, df: DataFrame, key: str, rows: int):
-    """Fit on ``df`` put in a fixed partitioning and order sized for the
-    learner; the ordered copy is cached for the fit and released after."""
-    data = fixed_order(df, key, training_partitions(df.sparkSession, rows, estimator)).persist()
+@contextmanager
+def in_fixed_order(df: DataFrame, key: str, rows: int) -> Iterator[DataFrame]:
+    """``df`` in a fixed partitioning and order, cached while models are fitted on it."""
+    data = fixed_order(df, key, training_partitions(rows)).persist()
     try:
-        return estimator.fit(data)
+        yield data
     finally:
         data.unpersist()
 
 
+def fit_in_fixed_order(estimator, df: DataFrame, key: str, rows: int):
+    """Fit one model on ``df`` in a fixed order."""
+    with in_fixed_order(df, key, rows) as data:
+        return estimator.fit(data)
+
+
 def fixed_order(df: DataFrame, key: str, partitions: int) -> DataFrame:
     """Hash-partition by key into a fixed number of partitions and sort each,
     so an iterative learner sees the same rows in the same order every run."""

@@ -98,9 +98,10 @@ def fit_catalog(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = C
     test_v = prep.transform(test)
     weight_total = float(sum(counts.values()))
     units, scored = {}, None
-    for name in names:
-        fitted = models.fit_in_fixed_order(_estimator(name, weight_total), train_v, KEY,
-                                           int(weight_total))
+    inputs = train_v.select(KEY, LABEL, "classWeight", "features")
+    with models.in_fixed_order(inputs, KEY, int(weight_total)) as data:
+        fits = {name: _estimator(name, weight_total).fit(data) for name in names}
+    for name, fitted in fits.items():
         units[name] = PipelineModel(stages=list(prep.stages) + [fitted])
         s = models.scores(fitted, test_v, name, 0.5)
         scored = s if scored is None else scored.unionByName(s)
@@ -405,12 +406,12 @@ def hyperparameter_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     partitioning.
     """
     from txnrisk.plans import training
-    split = training.prepared_split(spark, tables_dir, "hyperparameter_search")
+    split = training.prepared_split(payments(spark, tables_dir), "hyperparameter_search")
     normal, fraud = profile.class_counts(split.train)
     data = training.assembled(sampling.ratio_weights(split.train, normal / fraud if fraud else None))
     data = models.fixed_order(
         data.withColumn("fold", F.floor(keyed_uniform("fold", 42, [KEY]) * 3).cast("int")),
-        KEY, training.partitions(spark)).persist()
+        KEY, models.training_partitions(normal + fraud)).persist()
     tree = models.tree_weighted()
     grid = (ParamGridBuilder().addGrid(tree.maxDepth, [5, 10])
             .addGrid(tree.minInstancesPerNode, [1, 20]).build())

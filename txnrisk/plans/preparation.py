@@ -77,9 +77,11 @@ def with_type_slots(indexed: DataFrame) -> DataFrame:
 
 
 def derive(cleaned: DataFrame, labels: list[str], mean: float | None) -> DataFrame:
-    """Add the derived columns to cleaned rows (names already dropped)."""
+    """Add the derived columns to cleaned rows (names already dropped). A log
+    without arrival times has none afterwards."""
     indexed = with_type_index(with_number_features(cleaned, mean), labels)
-    return with_type_slots(indexed).select(*PREPARED_COLUMNS)
+    slots = with_type_slots(indexed)
+    return slots.select(*[c for c in PREPARED_COLUMNS if c in slots.columns])
 
 
 def raw_profiles(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -23,27 +23,23 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import LABEL
+from txnrisk.functions.columns import KEY, LABEL
 from txnrisk.operators import features, metrics, models, profile, sampling
 from txnrisk.plans import preparation
 from txnrisk.plans.staging import stage
 from txnrisk.session import run_folder
-from txnrisk.sources.tables import payments
+from txnrisk.sources.tables import payments, read_payment_log
 
-KEY = "txn_id"
 TEST_FRACTION = 0.2
 UNDERSAMPLE_FRACTION = 0.01
 UNDERSAMPLE_CAP = 30_000
 BOOSTER_FRACTION = 0.05
 
 
-def partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass
 class Split:
     folder: str
+    raw_class_counts: DataFrame
     prepared: DataFrame
     train: DataFrame
     test: DataFrame
@@ -51,14 +47,18 @@ class Split:
     type_labels: list[str]
 
 
-def prepared_split(spark: SparkSession, tables_dir: str, job: str) -> Split:
-    """Prepare the log and write it with 20% of rows tagged as the shared test set."""
+def prepared_split(raw: DataFrame, job: str) -> Split:
+    """Prepare the log and write it with 20% of rows tagged as the shared test set.
+    Only rows labelled 0 or 1 take part."""
+    spark = raw.sparkSession
     folder = run_folder(spark, job)
-    prep = preparation.prepare(payments(spark, tables_dir), folder)
-    tagged = sampling.random_split(prep.table, TEST_FRACTION, key_cols=[KEY])
+    prep = preparation.prepare(raw, folder)
+    usable = prep.table.where(F.col(LABEL).isin(0, 1))
+    tagged = sampling.random_split(usable, TEST_FRACTION, key_cols=[KEY])
     tagged.write.parquet(f"{folder}/split")
     tagged = spark.read.parquet(f"{folder}/split")
-    return Split(folder, prep.table, tagged.where(F.col("split") == "train").drop("split"),
+    return Split(folder, prep.raw_class_counts, prep.table,
+                 tagged.where(F.col("split") == "train").drop("split"),
                  tagged.where(F.col("split") == "test").drop("split"),
                  prep.mean_amount, prep.type_labels)
 
@@ -82,23 +82,23 @@ class WeightedRun:
     scores: DataFrame
 
 
-def fit_weighted(spark: SparkSession, tables_dir: str, names: list[str],
+def fit_weighted(raw: DataFrame, names: list[str],
                  job: str = "train_weighted_models") -> WeightedRun:
     """Fit the named weighted-job models on the training side; score the test side."""
-    split = prepared_split(spark, tables_dir, job)
+    split = prepared_split(raw, job)
     normal, fraud = profile.class_counts(split.train)
     sampling.require_two_classes({0: normal, 1: fraud})
     ratio = normal / fraud
     train = assembled(sampling.ratio_weights(split.train, ratio))
     test = assembled(split.test)
-    fitted = {name: models.fit_in_fixed_order(WEIGHTED_PRESETS[name][0](), train, KEY,
-                                              normal + fraud)
-              for name in names}
+    inputs = train.select(KEY, LABEL, "classWeight", "features")
+    with models.in_fixed_order(inputs, KEY, normal + fraud) as data:
+        fitted = {name: WEIGHTED_PRESETS[name][0]().fit(data) for name in names}
     scored = None
     for name in names:
         s = models.scores(fitted[name], test, name, WEIGHTED_PRESETS[name][1])
         scored = s if scored is None else scored.unionByName(s)
-    scored = stage(spark, scored, job, "scores")
+    scored = stage(raw.sparkSession, scored, job, "scores")
     return WeightedRun(split, fitted, scored)
 
 
@@ -129,18 +129,38 @@ def train_weighted_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The logistic model is saved with its feature steps under the run folder.
     """
-    run = fit_weighted(spark, tables_dir, list(WEIGHTED_PRESETS))
+    run = fit_weighted(payments(spark, tables_dir), list(WEIGHTED_PRESETS))
     logistic_unit(run).write().overwrite().save(f"{run.split.folder}/logistic_model")
     return held_out_metrics(run.scores)
 
 
+def train_csv_log(spark: SparkSession, path: str) -> DataFrame:
+    """Weighted training from a plain CSV payment log without payment ids.
+
+    ``path`` is a CSV file or a folder of them, each with a header line. The
+    result has the held-out metrics of each model and the log's rows before and
+    after cleaning. The logistic model is saved as by train_weighted_models.
+    """
+    run = fit_weighted(read_payment_log(spark, path), list(WEIGHTED_PRESETS), "train_csv_log")
+    logistic_unit(run).write().overwrite().save(f"{run.split.folder}/logistic_model")
+    log_rows = run.split.raw_class_counts.agg(F.sum("count")).first()[0]
+    clean_rows, clean_fraud = run.split.prepared.agg(
+        F.count(F.lit(1)), F.count_if(F.col(LABEL) == 1)).first()
+    scored = held_out_metrics(run.scores)
+    return scored.select(
+        "model", F.lit(log_rows).cast("long").alias("log_rows"),
+        F.lit(clean_rows).cast("long").alias("clean_rows"),
+        F.lit(clean_fraud).cast("long").alias("clean_fraud"),
+        *[c for c in scored.columns if c != "model"])
+
+
 def score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test-row scores of each weighted-job model."""
-    return fit_weighted(spark, tables_dir, list(WEIGHTED_PRESETS)).scores
+    return fit_weighted(payments(spark, tables_dir), list(WEIGHTED_PRESETS)).scores
 
 
 def _single_scores(spark: SparkSession, tables_dir: str, name: str, job: str) -> DataFrame:
-    run = fit_weighted(spark, tables_dir, [name], job=job)
+    run = fit_weighted(payments(spark, tables_dir), [name], job=job)
     return run.scores.select("txn_id", LABEL, "prediction", "fraud_probability")
 
 
@@ -169,7 +189,7 @@ class ResampledRun:
 
 def fit_resampled(spark: SparkSession, tables_dir: str,
                   job: str = "train_oversampled_tree") -> ResampledRun:
-    split = prepared_split(spark, tables_dir, job)
+    split = prepared_split(payments(spark, tables_dir), job)
     under = sampling.undersample_capped(split.train, UNDERSAMPLE_FRACTION, UNDERSAMPLE_CAP,
                                         key_cols=[KEY])
     under.write.parquet(f"{split.folder}/undersampled")

@@ -8,6 +8,7 @@ filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PAYMENTS_SCHEMA = T.StructType([
@@ -113,3 +114,20 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
               .option("quote", '"').option("escape", '"'))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
+
+
+def read_payment_log(spark: SparkSession, path: str) -> DataFrame:
+    """A plain CSV payment log: files with a header line and no payment ids.
+
+    Columns are found by name, in any order; a log that lacks one is refused.
+    Empty fields and numbers that cannot be read are null. A payment's id is the
+    hash of its line's fields, so equal lines are copies of one payment.
+    """
+    fields = [f for f in PAYMENTS_SCHEMA if f.name not in ("txn_id", "received_at")]
+    lines = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
+             .csv(path))
+    lacking = [f.name for f in fields if f.name not in lines.columns]
+    if lacking:
+        raise ValueError(f"the payment log has no column {', '.join(lacking)}")
+    typed = lines.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
+    return typed.select(F.xxhash64(*typed.columns).alias("txn_id"), *typed.columns)
