@@ -31,6 +31,18 @@ def test_all_blocks_get_one_turn_when_sources_run_out():
     assert sorted(turns) == list(range(59))
 
 
+def test_null_and_small_sources_weigh_the_roots_of_their_bytes(spark):
+    source = (F.when(F.col("id") < 6000, "large").when(F.col("id") >= 9000, F.concat(
+        F.lit("small"), (F.col("id") % 20).cast("string"))))
+    docs = spark.range(9100).select(F.col("id").alias("doc_id"), source.alias("source"),
+                                    F.repeat(F.lit("x"), F.lit(99)).alias("text"))
+    mixed = source_mixing.mix_sources(spark, docs, block_bytes=100)
+    first = [(r.source or "null").rstrip("0123456789") for r in mixed.where("turn < 300").collect()]
+    roots = {"large": 600_000 ** 0.5, "null": 300_000 ** 0.5, "small": 20 * 500 ** 0.5}
+    for name, root in roots.items():
+        assert abs(first.count(name) - 300 * root / sum(roots.values())) < 2
+
+
 def test_sketches_fill_and_estimate_similarity():
     rng = np.random.default_rng(1)
     a = rng.integers(0, 1 << 52, 400, dtype=np.uint64)

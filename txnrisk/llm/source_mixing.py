@@ -28,10 +28,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: dict[str, int] |
     """Give every document its place in a mixture of all sources.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``. ``weights`` holds a
-    positive whole number per source; without it a source weighs the square
-    root of its bytes, so that small sources come up more often. Sources that
-    are not named, or that hold less than a thousandth of all bytes when no
-    weights are given, are mixed as one; a null source is one of these.
+    positive whole number per source; all sources that it does not name, and the
+    null source, are mixed as one of weight 1. Without it a source weighs the
+    square root of its bytes, so that small sources come up more often. The null
+    source is one of its own then, and those that hold less than a thousandth of
+    all bytes are mixed as one that weighs as much as they do together.
 
     All rows stay. When a source is used up, the others go on by their weights.
     Returns the rows of ``docs``, ordered by partition and within it, with
@@ -42,10 +43,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: dict[str, int] |
     names = [c for c in docs.columns if c not in ("turn", "place")]
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"))
     rows = rows.withColumn("size", F.octet_length(F.coalesce("row.text", F.lit(""))) + 1)
-    if weights is None:
-        weights = _root_weights(rows)
-    named = F.col("row.source").isin(list(weights)) if weights else F.lit(False)
-    stream = F.when(named, F.concat(F.lit("="), F.col("row.source"))).otherwise("rest")
+    weight_of = _root_weights(rows) if weights is None else (
+        {f"={source}": weight for source, weight in weights.items()} | {"rest": 1})
+    source = F.col("row.source")
+    named = source.isin([name[1:] for name in weight_of if name.startswith("=")])
+    stream = (F.when(named, F.concat(F.lit("="), source))
+              .when(source.isNull() & F.lit("null" in weight_of), "null").otherwise("rest"))
     rows = rows.withColumn("stream", stream).withColumn("draw", F.xxhash64("row.doc_id", "row.text"))
 
     # Running totals per cell of random rows, as a source can be any share of the data.
@@ -65,8 +68,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: dict[str, int] |
             .withColumn("block", F.floor(F.col("place") / block_bytes)))
 
     blocks = {name: -(-total // block_bytes) for name, total in bytes_of.items()}
-    shares = {name: weights.get(name[1:], 1) if name != "rest" else 1 for name in blocks}
-    schedule = _schedule_table(spark, phases(blocks, shares))
+    schedule = _schedule_table(spark, phases(blocks, {name: weight_of[name] for name in blocks}))
     in_phase = ((F.col("stream") == F.col("of")) & (F.col("block") >= F.col("first"))
                 & (F.col("block") < F.col("last")))
     done = F.col("block") - F.col("first")
@@ -79,13 +81,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: dict[str, int] |
 
 
 def _root_weights(rows: DataFrame) -> dict[str, int]:
-    """Weights by the square root of bytes; at most a thousand sources can hold
-    a thousandth of all bytes each."""
+    """Weights of the streams by the square roots of their sources' bytes, in
+    thousandths and one at least; at most a thousand sources can hold a
+    thousandth of all bytes each."""
     sizes = rows.groupBy(F.col("row.source").alias("source")).agg(F.sum("size").alias("bytes"))
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    large = (sizes.where(F.col("source").isNotNull() & (F.col("bytes") * WEIGHT_SUM >= total))
-             .collect())
-    roots = {r.source: r.bytes ** 0.5 for r in large}
+    stream = (F.when(F.col("source").isNull(), "null")
+              .when(F.col("bytes") * WEIGHT_SUM >= total, F.concat(F.lit("="), F.col("source")))
+              .otherwise("rest"))
+    roots = {r.stream: r.root for r in sizes.groupBy(stream.alias("stream"))
+             .agg(F.sum(F.sqrt("bytes")).alias("root")).collect()}
     return {s: max(1, round(WEIGHT_SUM * x / sum(roots.values()))) for s, x in sorted(roots.items())}
 
 
