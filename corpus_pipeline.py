@@ -40,13 +40,15 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 
 def order_by_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Put the documents in the order of the mixture; files hold it part by part."""
-    return mix_sources(spark, docs).select(docs.columns)
+    """Give the documents their ``turn`` and ``place`` in the mixture. Readers may take
+    files in any order, so these columns hold the order, not the rows' positions."""
+    return mix_sources(spark, docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the texts with the vocabulary in the folder that TOKENIZER_DIR names."""
-    return encode(docs, read_model())
+    """Encode the texts with the vocabulary in the folder that TOKENIZER_DIR names.
+    Documents of a mixture keep their ``turn`` and ``place``."""
+    return encode(docs, read_model(), keep=[c for c in ("turn", "place") if c in docs.columns])
 
 
 STAGES = [
@@ -65,7 +67,8 @@ def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; one row per document kept."""
+    """Apply all stages to the folder's documents; one row per document kept.
+    Sorted by ``turn`` and ``place``, the rows are in the order of the mixture."""
     docs = read_table(spark, tables_dir, "documents")
     for name, apply in STAGES[:-1]:
         docs = stage(spark, apply(spark, docs, tables_dir), "corpus", name.replace(" ", "_"))

@@ -16,7 +16,7 @@ import heapq
 import math
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -36,15 +36,17 @@ _PARTS = re.compile(r"\n| *[^ \n]+| +")
 Ways = tuple[float, tuple[int, ...], float, tuple[tuple[float, tuple[int, ...]], ...]]
 
 
-def encode(docs: DataFrame, model: bytes, n_best: int = N_BEST, check: bool = False) -> DataFrame:
+def encode(docs: DataFrame, model: bytes, n_best: int = N_BEST, check: bool = False,
+           keep: Sequence[str] = ()) -> DataFrame:
     """Encode the ``text`` of every row; ``model`` is the content of a model file.
 
     Returns ``doc_id``, ``n_pieces``, ``ids`` (the best segmentation), ``score``
     (its log-probability) and ``others`` (up to ``n_best - 1`` next best ones
     with their scores). With ``check``, ``restored`` says whether the pieces
-    decode to the text again. Other columns are ignored. A null text counts as empty;
-    both have the pieces of a single space, which the vocabulary puts before
-    every text. Characters without a piece are spelled in bytes.
+    decode to the text again. The columns named in ``keep`` follow as they are;
+    others are ignored. A null text counts as empty; both have the pieces of a
+    single space, which the vocabulary puts before every text. Characters without
+    a piece are spelled in bytes.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(model, n_best)
@@ -66,13 +68,15 @@ def encode(docs: DataFrame, model: bytes, n_best: int = N_BEST, check: bool = Fa
                 if check:
                     columns.append(pa.array([lattice.text(w[0][1]) == t
                                              for w, t in zip(found, texts)]))
+                columns += [part.column(name) for name in keep]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = ("doc_id long, n_pieces long, ids array<int>, score double,"
               " others array<struct<score: double, ids: array<int>>>")
-    names = ["doc_id", "n_pieces", "ids", "score", "others"] + ["restored"] * check
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        encoded, schema + ", restored boolean" * check)
+    names = ["doc_id", "n_pieces", "ids", "score", "others"] + ["restored"] * check + [*keep]
+    kept = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *keep).mapInArrow(
+        encoded, schema + ", restored boolean" * check + kept)
 
 
 def decode(pieces: DataFrame, model: bytes) -> DataFrame:
