@@ -1,6 +1,7 @@
 """The corpus operators applied to the whole tables of a folder.
 
-Each function takes a session and the folder and returns one row per document.
+Each function takes a session and the folder and returns one row per document,
+page, or vector and component.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.exact_dedup import exact_duplicates
 from txnrisk.llm.language_id import fit, predict
 from txnrisk.llm.line_dedup import drop_shared_lines
+from txnrisk.llm.merkle_manifest import verify_documents
 from txnrisk.llm.near_dedup import near_duplicates
 from txnrisk.llm.personal_data import find_personal_data
 from txnrisk.llm.piece_codec import encode
@@ -22,6 +24,9 @@ from txnrisk.llm.secret_scan import find_secrets
 from txnrisk.llm.slot_sharding import assign_shards
 from txnrisk.llm.source_mixing import mix_sources
 from txnrisk.llm.spans import joined, written
+from txnrisk.llm.web_archive import read_archives, write_archives
+from txnrisk.llm.whitening import whiten
+from txnrisk.session import run_folder
 from txnrisk.sources.tables import read_table
 
 
@@ -103,6 +108,30 @@ def source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(spark, docs).select("doc_id", "source", "turn", "place")
 
 
+def merkle_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The proof of every document, with about a seventh of them tampered with on the way."""
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    received = {"n_chars": F.when(tampered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))}
+    return verify_documents(spark, read_table(spark, tables_dir, "documents"), received)
+
+
+def embedding_whitening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along each of the first eight principal components."""
+    whitened = whiten(spark, read_table(spark, tables_dir, "embeddings"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return whitened.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened",
+        "part.explained", "identity_error")
+
+
+def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The record of every page, read back from archives that hold each payload once."""
+    folder = f"{run_folder(spark, 'web_archive')}/archives"
+    write_archives(spark, read_table(spark, tables_dir, "pages"), folder)
+    return read_archives(spark, folder, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "intact")
+
+
 def piece_encoding(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """The pieces of every document and whether they decode to its text again.
 
