@@ -1,49 +1,14 @@
 """The distributed rank helpers against brute force on small tables with
-ties, nulls and NaN; tiny band limits force the narrowing rounds."""
+ties; tiny limits force the narrowing rounds."""
 
 from __future__ import annotations
 
-import math
-import random
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import keyed_uniform
-from txnrisk.functions.ranks import cumulative_below, exact_quantiles, flag_first_k
-
-
-def _interp(values, p):
-    xs = sorted(values)
-    pos = p * (len(xs) - 1)
-    lo, hi = math.floor(pos), math.ceil(pos)
-    return xs[lo] + (pos - lo) * (xs[hi] - xs[lo])
-
-
-@pytest.mark.parametrize("band_limit", [1_000_000, 5])
-def test_exact_quantiles_match_sorting(spark, band_limit):
-    rng = random.Random(7)
-    rows = []
-    for g in ("a", "b", None):
-        for _ in range(500):
-            v = rng.choice([0.0, 0.0, 1.5, rng.lognormvariate(3, 2), None, float("nan")])
-            rows.append((g, v))
-    rows.append(("c", 4.0))  # a group with one value
-    df = spark.createDataFrame(rows, "g string, v double")
-    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = exact_quantiles(df, "v", probs, ["g"], accuracy=50, band_limit=band_limit)
-    for g in ("a", "b", None, "c"):
-        vals = [v for gg, v in rows if gg == g and v is not None and not math.isnan(v)]
-        n, qs = got[(g,)]
-        assert n == len(vals)
-        for p, q in zip(probs, qs):
-            assert q == pytest.approx(_interp(vals, p), rel=1e-12, abs=1e-12)
-
-
-def test_exact_median_even_count_is_mean_of_middle(spark):
-    df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,), (None,)], "v double")
-    assert exact_quantiles(df, "v", [0.5])[()] == (4, [3.0])
+from txnrisk.functions.ranks import cumulative_below, flag_first_k
 
 
 @pytest.mark.parametrize("buckets,edge_limit", [(4096, 1_000_000), (4, 1_000_000), (4, 5)])

@@ -1,4 +1,4 @@
-"""Distributed rank helpers: first-k selection, prefix sums and exact quantiles.
+"""Distributed rank helpers: first-k selection and prefix sums.
 
 A window ordered over a whole class (or a whole model's scores) runs in one
 task, which does not survive a table of billions of rows. These helpers keep
@@ -10,9 +10,7 @@ every step partitioned:
 * running sums cut the values into buckets at approximate quantiles (so a
   pile-up of values does not overfill one bucket); totals per bucket form a
   small table whose running sums are broadcast back, and only the rows of one
-  bucket are ordered together;
-* exact quantiles bracket each needed rank with approximate quantiles, check
-  the bracket by counting, and rank only the distinct values inside it.
+  bucket are ordered together.
 
 Grouping keys passed here (labels, model names) have few values, and each
 helper checks the size of what it broadcasts.
@@ -27,8 +25,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import is_number
-
 DEFAULT_BUCKETS = 4096
 # Largest small table (rows) that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -41,7 +37,7 @@ def _group_match(group_cols: Sequence[str], key: tuple) -> Column:
     return cond
 
 
-def _per_group_literal(group_cols: Sequence[str], values: Mapping[tuple, object],
+def per_group_literal(group_cols: Sequence[str], values: Mapping[tuple, object],
                        default=None) -> Column:
     """A CASE expression giving each group's value from a small driver-side map."""
     expr = None
@@ -90,8 +86,8 @@ def flag_first_k(df: DataFrame, order_col: str, k: Mapping[tuple, int] | int,
     for _ in range(max_rounds):
         if not open_keys:
             break
-        lo_c = _per_group_literal(g, {key: lo[key] for key in open_keys}, None)
-        hi_c = _per_group_literal(g, {key: hi[key] for key in open_keys}, None)
+        lo_c = per_group_literal(g, {key: lo[key] for key in open_keys}, None)
+        hi_c = per_group_literal(g, {key: hi[key] for key in open_keys}, None)
         sub = F.least(F.floor((u - lo_c) / (hi_c - lo_c) * buckets).cast("int"),
                       F.lit(buckets - 1))
         rows = (df.where((u >= lo_c) & (u < hi_c))
@@ -120,11 +116,11 @@ def flag_first_k(df: DataFrame, order_col: str, k: Mapping[tuple, int] | int,
                 still.append(key)
         open_keys = still
 
-    lo_c = _per_group_literal(g, lo, 0.0)
-    hi_c = _per_group_literal(g, hi, 0.0)
+    lo_c = per_group_literal(g, lo, 0.0)
+    hi_c = per_group_literal(g, hi, 0.0)
     sure = df.where((u < lo_c) | (u >= hi_c)).withColumn(flag, u < lo_c)
     rank = Window.partitionBy(*g).orderBy(order_col, *tie_cols)
-    need = _per_group_literal(g, {key: k[key] - below[key] for key in k}, 0)
+    need = per_group_literal(g, {key: k[key] - below[key] for key in k}, 0)
     edge = (df.where((u >= lo_c) & (u < hi_c))
             .withColumn(flag, F.row_number().over(rank) <= need))
     return sure.unionByName(edge)
@@ -175,153 +171,3 @@ def cumulative_below(df: DataFrame, group_cols: Sequence[str], order_col: str,
             f"{v}_below",
             F.col(f"_o_{v}") + F.coalesce(F.sum(v).over(inner), F.lit(0)))
     return out.drop("_bucket", *[f"_o_{v}" for v in value_cols])
-
-
-def _rank_targets(probs: Sequence[float], n: int) -> list[tuple[float, int, int, float]]:
-    """For each p: (p, floor rank, ceil rank, fraction) of position p*(n-1)."""
-    out = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo = math.floor(pos)
-        out.append((p, lo, math.ceil(pos), pos - lo))
-    return out
-
-
-def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
-                    group_cols: Sequence[str] = (), accuracy: int = 10_000,
-                    band_limit: int = 1_000_000, max_rounds: int = 4
-                    ) -> dict[tuple, tuple[int, list[float]]]:
-    """Exact quantiles of the non-null, non-NaN values per group.
-
-    The quantile at p is the value at 0-based position p*(n-1) of the sorted
-    values, interpolated linearly between neighbours. Returns
-    ``{group key: (n, [quantile per p])}``; a group without values is absent.
-
-    Method: approximate quantiles bracket each needed rank; counts below and
-    inside each bracket are checked (and the bracket narrowed again while it is
-    wider than ``band_limit`` rows); finally only the distinct values inside
-    the brackets are ranked. Every pass is a partitioned aggregation.
-    """
-    g = list(group_cols)
-    clean = df.where(is_number(value_col)).select(*g, F.col(value_col).alias("_v"))
-    v = F.col("_v")
-    margin = 2.0 / accuracy
-
-    def clamp(x: float) -> float:
-        return min(1.0, max(0.0, x))
-
-    brackets = sorted({clamp(p + d) for p in probs for d in (-margin, margin)})
-    first = clean.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", brackets, accuracy).alias("_a")).collect()
-
-    # targets: (group key, rank) -> [lo, hi] bounds (None = unbounded)
-    plans: dict[tuple, tuple[int, list]] = {}
-    targets: dict[tuple, list] = {}
-    for row in first:
-        key = tuple(row[c] for c in g)
-        n = row["_n"]
-        approx = dict(zip(brackets, row["_a"]))
-        ranks = _rank_targets(probs, n)
-        plans[key] = (n, ranks)
-        for p, r_lo, r_hi, _ in ranks:
-            for r in (r_lo, r_hi):
-                targets[(key, r)] = [approx[clamp(p - margin)], approx[clamp(p + margin)]]
-
-    def in_band(key, lo, hi) -> Column:
-        cond = _group_match(g, key)
-        if lo is not None:
-            cond = cond & (v >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (v <= F.lit(hi))
-        return cond
-
-    spark = df.sparkSession
-    ids = list(targets)
-    index = {t: i for i, t in enumerate(ids)}
-
-    def bounds_table() -> DataFrame:
-        """One row per target rank: its id, group key and bracket (the
-        unbounded side as an infinity). Bounded by groups x quantiles x 2."""
-        rows = [(i, *t[0], float("-inf") if targets[t][0] is None else float(targets[t][0]),
-                 float("inf") if targets[t][1] is None else float(targets[t][1]))
-                for i, t in enumerate(ids)]
-        fields = ["_t int"] + [f"`{c}` {clean.schema[c].dataType.simpleString()}" for c in g]
-        return spark.createDataFrame(rows, ", ".join(fields + ["_lo double", "_hi double"]))
-
-    def with_bounds() -> DataFrame:
-        b = bounds_table()
-        cond = F.lit(True)
-        for c in g:
-            cond = cond & clean[c].eqNullSafe(b[c])
-        return clean.join(F.broadcast(b), cond).select("_t", "_v", "_lo", "_hi")
-
-    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    counts: dict[tuple, tuple[int, int]] = {}
-    previous: dict[tuple, list] = {}
-    # A group within the band limit is ranked whole: no bracket to check.
-    for t in targets:
-        n = plans[t[0]][0]
-        if n <= band_limit:
-            targets[t] = [None, None]
-            counts[t] = (0, n)
-    pending, rounds = [t for t in targets if t not in counts], 0
-    while pending:
-        got = {r["_t"]: (r["b"], r["w"]) for r in with_bounds().groupBy("_t").agg(
-            F.count_if(v < F.col("_lo")).alias("b"), F.count_if(inside).alias("w")).collect()}
-        retry, narrow = [], []
-        for t in pending:
-            b, w = got.get(index[t], (0, 0))
-            if b <= t[1] < b + w:
-                counts[t] = (b, w)
-                if w > band_limit and rounds < max_rounds:
-                    narrow.append(t)
-            elif t in previous:          # a narrowed bracket missed: go back
-                targets[t] = previous.pop(t)
-                retry.append(t)
-            elif b > t[1]:               # the first bracket missed: widen
-                targets[t][0] = None
-                retry.append(t)
-            else:
-                targets[t][1] = None
-                retry.append(t)
-        if narrow:
-            aggs = []
-            for i, t in enumerate(narrow):
-                b, w = counts[t]
-                rel = (t[1] - b) / w
-                lo, hi = targets[t]
-                aggs.append(F.percentile_approx(
-                    F.when(in_band(t[0], lo, hi), v),
-                    [clamp(rel - margin), clamp(rel + margin)], accuracy).alias(f"q{i}"))
-            qrow = clean.agg(*aggs).first()
-            for i, t in enumerate(narrow):
-                previous[t] = list(targets[t])
-                targets[t] = list(qrow[f"q{i}"])
-                counts.pop(t)
-                retry.append(t)
-            rounds += 1
-        pending = retry
-
-    distinct_vals = (with_bounds().where(inside)
-                     .groupBy("_t", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    base = {i: counts[t][0] for i, t in enumerate(ids)}
-    want = {i: t[1] for i, t in enumerate(ids)}
-    w_run = Window.partitionBy("_t").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    start = (_per_group_literal(["_t"], {(i,): base[i] for i in base}, 0)
-             + F.coalesce(F.sum("_c").over(w_run), F.lit(0)))
-    r_col = _per_group_literal(["_t"], {(i,): want[i] for i in want}, 0)
-    picked = (distinct_vals.withColumn("_start", start).withColumn("_r", r_col)
-              .where((F.col("_start") <= F.col("_r"))
-                     & (F.col("_r") < F.col("_start") + F.col("_c")))
-              .select("_t", "_v").collect())
-    value_at = {ids[row["_t"]]: row["_v"] for row in picked}
-
-    result = {}
-    for key, (n, ranks) in plans.items():
-        qs = []
-        for p, r_lo, r_hi, frac in ranks:
-            a, b = value_at[(key, r_lo)], value_at[(key, r_hi)]
-            qs.append(a + frac * (b - a) if frac else a)
-        result[key] = (n, qs)
-    return result

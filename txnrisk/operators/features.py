@@ -19,9 +19,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import (AMOUNT, FEATURE_COLUMNS, TYPE, is_number, sql_double,
-                                       sql_string)
-from txnrisk.functions.ranks import exact_quantiles
+from txnrisk.functions.columns import (AMOUNT, FEATURE_COLUMNS, TYPE, is_number, nan_to_null,
+                                       sql_double, sql_string)
+from txnrisk.functions.quantiles import exact_quantiles
 from txnrisk.operators.profile import mean_value
 
 BALANCE_SQL = (
@@ -121,27 +121,17 @@ def _clean_double(c: str) -> str:
     return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
 
 
-def long_form(df: DataFrame, cols: Sequence[str], name: str = "_feature",
-              value: str = "_value") -> DataFrame:
-    """Unpivot numeric columns into (name, value) rows for per-feature statistics."""
-    pairs = ", ".join(f"'{c}', CAST({c} AS DOUBLE)" for c in cols)
-    return df.selectExpr(f"stack({len(cols)}, {pairs}) AS ({name}, {value})")
-
-
 def feature_medians(df: DataFrame, cols: Sequence[str] = FEATURE_COLUMNS,
                     approximate: bool = False, accuracy: int = 10_000
                     ) -> dict[str, float | None]:
     """Median of each column's numbers (mean of the two middle values when
     their count is even), exact by default, computed for all columns at once."""
-    longf = long_form(df, cols)
     if approximate:
-        rows = (longf.where(is_number("_value")).groupBy("_feature")
-                .agg(F.percentile_approx("_value", 0.5, accuracy).alias("m")).collect())
-        found = {r["_feature"]: r["m"] for r in rows}
-    else:
-        q = exact_quantiles(longf, "_value", [0.5], ["_feature"])
-        found = {k[0]: v[1][0] for k, v in q.items()}
-    return {c: found.get(c) for c in cols}
+        row = df.agg(*[F.percentile_approx(nan_to_null(F.col(c).cast("double")), 0.5, accuracy)
+                       .alias(c) for c in cols]).first()
+        return {c: row[c] for c in cols}
+    found = exact_quantiles(df, cols, [0.5]).get(0, {})
+    return {c: found[c][1][0] if c in found else None for c in cols}
 
 
 class MedianImputer(Estimator):

@@ -10,9 +10,9 @@ driver and come back as literals.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation, Summarizer
 
 from txnrisk.functions.columns import AMOUNT, LABEL, TYPE, is_number
-from txnrisk.functions.ranks import exact_quantiles
+from txnrisk.functions.quantiles import exact_quantiles
+from txnrisk.functions.ranks import per_group_literal
 
 
 def class_distribution(df: DataFrame, label: str = LABEL) -> DataFrame:
@@ -67,39 +68,30 @@ def type_label_counts(df: DataFrame, label: str = LABEL, type_col: str = TYPE) -
         F.count_if(F.col(label) == 1).alias("fraud"))
 
 
-def _box_from_quartiles(spark: SparkSession, df: DataFrame,
-                        quartiles: dict[tuple, tuple[int, list[float]]],
+def _box_from_quartiles(df: DataFrame, quartiles: dict[object, tuple[int, list[float]]],
                         label: str, amount: str) -> DataFrame:
     """Whiskers and outlier counts from given quartiles, in one pass."""
-    fences = spark.createDataFrame(
-        [(k[0], n, q[0], q[1], q[2], q[0] - 1.5 * (q[2] - q[0]), q[2] + 1.5 * (q[2] - q[0]))
-         for k, (n, q) in quartiles.items()],
-        T.StructType([T.StructField(label, T.IntegerType()),
-                      T.StructField("rows", T.LongType()),
-                      T.StructField("q1", T.DoubleType()),
-                      T.StructField("median", T.DoubleType()),
-                      T.StructField("q3", T.DoubleType()),
-                      T.StructField("_lf", T.DoubleType()),
-                      T.StructField("_uf", T.DoubleType())]))
+    def own(value: Callable[[int, float, float, float], float]) -> Column:
+        return per_group_literal([label], {(k,): value(n, *q) for k, (n, q) in quartiles.items()})
+
     a = F.col(amount)
-    inside = (a >= F.col("_lf")) & (a <= F.col("_uf"))
-    # One fence row per label value: a bounded broadcast.
-    stats = (df.where(is_number(amount)).select(label, amount)
-             .join(F.broadcast(fences), on=label)
-             .groupBy(label).agg(
-                 F.min(F.when(inside, a)).alias("lower_whisker"),
-                 F.max(F.when(inside, a)).alias("upper_whisker"),
-                 F.count_if(~inside).alias("outliers")))
-    return (fences.join(stats, on=label, how="left")
-            .select(label, "rows", "q1", "median", "q3", "lower_whisker",
-                    "upper_whisker",
-                    F.coalesce("outliers", F.lit(0)).cast("long").alias("outliers")))
+    inside = ((a >= own(lambda n, q1, m, q3: q1 - 1.5 * (q3 - q1)))
+              & (a <= own(lambda n, q1, m, q3: q3 + 1.5 * (q3 - q1))))
+    return (df.where(is_number(amount)).groupBy(label).agg(
+                F.min(F.when(inside, a)).alias("lower_whisker"),
+                F.max(F.when(inside, a)).alias("upper_whisker"),
+                F.count_if(~inside).alias("outliers"))
+            .select(label, own(lambda n, q1, m, q3: n).cast("long").alias("rows"),
+                    own(lambda n, q1, m, q3: q1).cast("double").alias("q1"),
+                    own(lambda n, q1, m, q3: m).cast("double").alias("median"),
+                    own(lambda n, q1, m, q3: q3).cast("double").alias("q3"),
+                    "lower_whisker", "upper_whisker", "outliers"))
 
 
 def amount_box_stats(df: DataFrame, label: str = LABEL, amount: str = AMOUNT) -> DataFrame:
     """Per label: exact interpolated quartiles, 1.5-IQR whiskers and outlier count."""
-    quartiles = exact_quantiles(df, amount, [0.25, 0.5, 0.75], [label])
-    return _box_from_quartiles(df.sparkSession, df, quartiles, label, amount)
+    found = exact_quantiles(df, [amount], [0.25, 0.5, 0.75], label)
+    return _box_from_quartiles(df, {k: q[amount] for k, q in found.items()}, label, amount)
 
 
 def approx_amount_box_stats(df: DataFrame, label: str = LABEL, amount: str = AMOUNT,
@@ -110,8 +102,7 @@ def approx_amount_box_stats(df: DataFrame, label: str = LABEL, amount: str = AMO
             .agg(F.count(F.lit(1)).alias("n"),
                  F.percentile_approx(amount, [0.25, 0.5, 0.75], accuracy).alias("q"))
             .collect())
-    quartiles = {(r[label],): (r["n"], list(r["q"])) for r in rows}
-    return _box_from_quartiles(df.sparkSession, df, quartiles, label, amount)
+    return _box_from_quartiles(df, {r[label]: (r["n"], list(r["q"])) for r in rows}, label, amount)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
