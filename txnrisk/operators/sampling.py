@@ -120,11 +120,15 @@ def label_counts(df: DataFrame, label: str = LABEL) -> dict[int, int]:
             df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+class OneClassError(ValueError):
+    """The labels to train on aren't exactly 0 and 1."""
+
+
 def require_two_classes(counts: dict[int, int]) -> None:
     """Refuse to train unless the labels are exactly 0 and 1, both present."""
     labels = {c for c, n in counts.items() if c is not None and n > 0}
     if labels != {0, 1}:
-        raise ValueError(f"training needs labels 0 and 1, found {sorted(labels)}")
+        raise OneClassError(f"training needs labels 0 and 1, found {sorted(labels)}")
 
 
 def round_half_up(x: float) -> int:

@@ -84,7 +84,12 @@ def fit_catalog(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = C
     refuse_incomplete(spark, tables_dir, "payments", LABEL)
     raw = payments(spark, tables_dir)
     labelled_rows(raw, REQUIRED_COLUMNS).write.parquet(f"{folder}/labelled")
-    rows = spark.read.parquet(f"{folder}/labelled")
+    return fit_rows(spark, spark.read.parquet(f"{folder}/labelled"), folder, names)
+
+
+def fit_rows(spark: SparkSession, rows: DataFrame, folder: str,
+             names: tuple[str, ...] = CATALOG) -> CatalogRun:
+    """As :func:`fit_catalog` for written rows with an id, a label and the model inputs."""
     sampling.stratified_split(rows, TEST_FRACTION, key_cols=[KEY]).write.parquet(
         f"{folder}/split")
     tagged = spark.read.parquet(f"{folder}/split")

@@ -130,6 +130,18 @@ def usable_labels(uploads: DataFrame) -> DataFrame:
             .where(F.col(LABEL).isNotNull()))
 
 
+def training_lines(uploads: DataFrame) -> DataFrame:
+    """Data lines with a usable label, truncated to an integer, and their model
+    inputs as in :func:`coerce`."""
+    lines = parsed_lines(uploads).where(F.array_contains("header", LABEL))
+    t = field("type")
+    return lines.select("upload_id", F.col("line_no").cast("long").alias("line_no"),
+                        parse_decimal(field(LABEL)).try_cast("int").alias(LABEL),
+                        F.when(t != "", t).alias("type"),
+                        *[parse_decimal(field(c)).alias(c) for c in MONEY_COLUMNS]
+                        ).where(F.col(LABEL).isNotNull())
+
+
 def required_missing(uploads: DataFrame) -> DataFrame:
     """Per upload: the required names its header lacks, in declared order."""
     h = headers(uploads)
