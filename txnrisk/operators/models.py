@@ -49,24 +49,6 @@ def forest() -> RandomForestClassifier:
                                   seed=SEED)
 
 
-def boosted_balanced(rounds: int = 300) -> GBTClassifier:
-    """300 rounds at step 0.05 with balanced weights.
-
-    MLlib grows trees by depth, not by leaf count; depth 4 keeps every tree
-    within the 31-leaf limit (at most 16 leaves).
-    """
-    return GBTClassifier(labelCol=LABEL, maxIter=rounds, stepSize=0.05, maxDepth=4,
-                         weightCol=WEIGHT, seed=SEED, checkpointInterval=10)
-
-
-def boosted_subsampled(rounds: int = 300) -> GBTClassifier:
-    """300 rounds of depth 6 at step 0.05, 80% of rows per tree and 80% of
-    features per split, ratio weights."""
-    return GBTClassifier(labelCol=LABEL, maxIter=rounds, stepSize=0.05, maxDepth=6,
-                         subsamplingRate=0.8, featureSubsetStrategy="0.8",
-                         weightCol=WEIGHT, seed=SEED, checkpointInterval=10)
-
-
 def logistic_balanced(weight_total: float) -> LogisticRegression:
     """L2 of strength 1 on the summed loss, up to 1,000 iterations.
 

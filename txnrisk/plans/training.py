@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import KEY, LABEL
-from txnrisk.operators import features, metrics, models, profile, sampling
+from txnrisk.operators import boosting, features, metrics, models, profile, sampling
 from txnrisk.plans import preparation
 from txnrisk.plans.staging import stage
 from txnrisk.session import run_folder
@@ -246,8 +246,8 @@ def tree_oversampled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BOOSTER_PRESETS = {
-    "boosted_balanced": models.boosted_balanced,
-    "boosted_subsampled": models.boosted_subsampled,
+    "boosted_balanced": boosting.boosted_balanced,
+    "boosted_subsampled": boosting.boosted_subsampled,
 }
 
 
@@ -263,7 +263,7 @@ def _fit_boosters(spark: SparkSession, tables_dir: str, names: list[str], job: s
     tagged.write.parquet(f"{folder}/split")
     tagged = spark.read.parquet(f"{folder}/split")
     train = tagged.where(F.col("split") == "train").drop("split")
-    test = assembled(tagged.where(F.col("split") == "test").drop("split"))
+    test = tagged.where(F.col("split") == "test").drop("split")
     counts = sampling.label_counts(train)
     sampling.require_two_classes(counts)
     normal, fraud = counts[0], counts[1]
@@ -272,9 +272,8 @@ def _fit_boosters(spark: SparkSession, tables_dir: str, names: list[str], job: s
         "boosted_subsampled": sampling.ratio_weights(train, normal / fraud),
     }
     for name in names:
-        model = models.fit_in_fixed_order(BOOSTER_PRESETS[name](), assembled(weighted[name]),
-                                          KEY, normal + fraud)
-        models.scores(model, test, name, 0.5).write.parquet(f"{folder}/scores_{name}")
+        model = boosting.fit(weighted[name], BOOSTER_PRESETS[name]())
+        boosting.scores(model, test, name, 0.5).write.parquet(f"{folder}/scores_{name}")
     return folder
 
 
