@@ -1,10 +1,9 @@
 """Classifier presets and helpers to fit and score them.
 
-Every preset is an MLlib estimator, so fitting is distributed: trees grow
-level by level from per-partition split statistics, and logistic regression
-sums gradients with tree aggregation. Seeds are fixed and the training input
-is put in a fixed partitioning and order first, so refitting on the same
-input gives the same model.
+Fitting is distributed: MLlib grows trees level by level from per-partition split
+statistics, and logistic regression adds up slopes and curvatures. Seeds are fixed
+and the training input is put in a fixed partitioning and order first, so refitting
+on the same input gives the same model.
 """
 
 from __future__ import annotations
@@ -14,12 +13,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
-                                       LogisticRegression, RandomForestClassifier)
+                                       RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import LABEL
+from txnrisk.operators.logistic import NewtonLogisticRegression
 
 SEED = 42
 WEIGHT = "classWeight"
@@ -37,10 +37,9 @@ def tree_unweighted() -> DecisionTreeClassifier:
                                   seed=SEED)
 
 
-def logistic_weighted() -> LogisticRegression:
+def logistic_weighted() -> NewtonLogisticRegression:
     """Unpenalised, intercept, at most 100 iterations, ratio weights, 0.3 cut-off."""
-    return LogisticRegression(labelCol=LABEL, maxIter=100, regParam=0.0, fitIntercept=True,
-                              weightCol=WEIGHT, threshold=0.3)
+    return NewtonLogisticRegression(maxIter=100, threshold=0.3)
 
 
 def forest() -> RandomForestClassifier:
@@ -49,16 +48,9 @@ def forest() -> RandomForestClassifier:
                                   seed=SEED)
 
 
-def logistic_balanced(weight_total: float) -> LogisticRegression:
-    """L2 of strength 1 on the summed loss, up to 1,000 iterations.
-
-    MLlib minimises the weighted mean loss plus regParam/2 * |w|^2, so a
-    penalty of 1/2 * |w|^2 on the summed loss is regParam = 1 / sum of weights.
-    The inputs are already standardised, so no further scaling is applied.
-    """
-    return LogisticRegression(labelCol=LABEL, maxIter=1000, regParam=1.0 / weight_total,
-                              elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                              weightCol=WEIGHT)
+def logistic_balanced() -> NewtonLogisticRegression:
+    """L2 of strength 1 on the summed loss, up to 1,000 iterations."""
+    return NewtonLogisticRegression(penalty=1.0, maxIter=1000)
 
 
 def forest_balanced() -> RandomForestClassifier:

@@ -58,9 +58,9 @@ def refuse_incomplete(spark: SparkSession, tables_dir: str, table: str, *more: s
         raise ValueError(f"table {table} has no column {', '.join(sorted(lacking))}")
 
 
-def _estimator(name: str, weight_total: float):
+def _estimator(name: str):
     if name == "Logistic Regression":
-        return models.logistic_balanced(weight_total)
+        return models.logistic_balanced()
     if name == "Random Forest":
         return models.forest_balanced()
     if name == "Gradient Boosting":
@@ -101,11 +101,10 @@ def fit_rows(spark: SparkSession, rows: DataFrame, folder: str,
     prep = Pipeline(stages=features.preprocess_stages()).fit(train)
     train_v = prep.transform(sampling.balanced_weights(train, counts))
     test_v = prep.transform(test)
-    weight_total = float(sum(counts.values()))
     units, scored = {}, None
     inputs = train_v.select(KEY, LABEL, "classWeight", "features")
-    with models.in_fixed_order(inputs, KEY, int(weight_total)) as data:
-        fits = {name: _estimator(name, weight_total).fit(data) for name in names}
+    with models.in_fixed_order(inputs, KEY, sum(counts.values())) as data:
+        fits = {name: _estimator(name).fit(data) for name in names}
     for name, fitted in fits.items():
         units[name] = PipelineModel(stages=list(prep.stages) + [fitted])
         s = models.scores(fitted, test_v, name, 0.5)
@@ -117,7 +116,7 @@ def fit_rows(spark: SparkSession, rows: DataFrame, folder: str,
 
 # Bump when the catalog's presets or preprocessing change, so saved catalogs
 # fitted by older code are not reused.
-CATALOG_VERSION = "catalog-1"
+CATALOG_VERSION = "catalog-2"
 
 
 def _unit_folder(run_folder: str, name: str) -> str:
