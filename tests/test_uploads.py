@@ -9,8 +9,8 @@ import datetime as dt
 import pytest
 
 from txnrisk.plans import files
-from txnrisk.sources import uploads
-from txnrisk.sources.tables import UPLOADS_SCHEMA
+from txnrisk.sources import csv_sink, uploads
+from txnrisk.sources.tables import PAYMENTS_SCHEMA, UPLOADS_SCHEMA, read_payment_log
 
 # Made-up upload contents for the tests.
 TRAIN = ("﻿type,amount,oldbalanceOrg,newbalanceOrig,oldbalanceDest,newbalanceDest,isFraud,memo\r\n"
@@ -128,3 +128,29 @@ def test_read_csv_table_declared_and_inferred(spark, sf001):
     kinds = dict(inferred.dtypes)
     assert kinds["txn_id"] == "bigint" and kinds["amount"] == "double"
     assert kinds["type"] == "string" and inferred.count() == original.count()
+
+
+BREAKS = ["a\nb", "a\rb", "a\r\nb", "\n", "a\u2028b\u0085c", ' "x"\n,', "\r"]
+
+
+def test_sink_keeps_line_breaks_in_texts(spark, tmp_path):
+    """Invented texts with every kind of line break."""
+    df = spark.createDataFrame([(k, t, None if k else "") for k, t in enumerate(BREAKS)],
+                               "id int, text string, rest string")
+    csv_sink.write_csv(df, str(tmp_path / "out"))
+    assert sorted(csv_sink.read_csv(spark, str(tmp_path / "out"), df.schema).collect()) == sorted(df.collect())
+
+
+def test_quotes_are_removed_around_line_breaks_within_a_line(spark):
+    content = 'type,amount\n"a\rb",1\n"a\u2028b",2\n"\r",3'
+    raw = spark.createDataFrame([(1, "score", content)], "upload_id long, purpose string, content string")
+    values = {r.line_no: r.value for r in uploads.scan(raw).where("column_pos = 1").collect()}
+    assert values == {1: "a\rb", 2: "a\u2028b", 3: "\r"}
+
+
+def test_payment_log_keeps_line_breaks_in_texts(spark, tmp_path):
+    fields = [f.name for f in PAYMENTS_SCHEMA if f.name not in ("txn_id", "received_at")]
+    lines = "\r\n".join([",".join(fields), *(f'1,"{t}",5,C1,9,4,C2,0,5,0,0' for t in ("a\nb", "c"))])
+    (tmp_path / "log.csv").write_text(lines, newline="")
+    rows = read_payment_log(spark, str(tmp_path / "log.csv")).collect()
+    assert {(r.type, r.isFlaggedFraud) for r in rows} == {("a\nb", 0), ("c", 0)}

@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Stands for a field without text while reading, so that "" isn't taken for null.
+# Unicode has reserved it for such uses; no text holds it.
+NO_TEXT = "\ufffe"
+
 _OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -25,6 +29,8 @@ _OPTIONS = {
     "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Other line breaks, and this one within quotes, belong to the text.
+    "lineSep": "\n",
 }
 
 
@@ -40,4 +46,5 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by :func:`write_csv` with the given column types."""
     return (spark.read.schema(schema).options(**_OPTIONS)
-            .option("emptyValue", "").option("mode", "FAILFAST").csv(path))
+            .option("nullValue", NO_TEXT).option("emptyValue", "").option("multiLine", "true").option("mode", "FAILFAST")
+            .csv(path))

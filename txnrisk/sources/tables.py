@@ -116,16 +116,18 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.csv(path)
 
 
-def read_payment_log(spark: SparkSession, path: str) -> DataFrame:
+def read_payment_log(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """A plain CSV payment log: files with a header line and no payment ids.
 
     Columns are found by name, in any order; a log that lacks one is refused.
     Empty fields and numbers that cannot be read are null. A payment's id is the
-    hash of its line's fields, so equal lines are copies of one payment.
+    hash of its line's fields, so equal lines are copies of one payment. Quoted
+    texts may hold line breaks, so each file is read by one task; without
+    ``line_breaks`` large files are shared among several.
     """
     fields = [f for f in PAYMENTS_SCHEMA if f.name not in ("txn_id", "received_at")]
     lines = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-             .csv(path))
+             .option("multiLine", line_breaks).csv(path))
     lacking = [f.name for f in fields if f.name not in lines.columns]
     if lacking:
         raise ValueError(f"the payment log has no column {', '.join(lacking)}")

@@ -30,7 +30,7 @@ FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 def _strip_quotes(x: Column) -> Column:
     """Remove a field's wrapping double quotes and undouble quotes inside."""
     quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
-    inner = F.regexp_replace(x, r'^"(.*)"$', "$1")
+    inner = F.substring(x, F.lit(2), F.length(x) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
 
 
