@@ -12,6 +12,8 @@ the same alone as in any batch, and units are saved with MLlib's writer.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -228,6 +230,21 @@ def score_records(spark: SparkSession, tables_dir: str, choose: str | None = Non
     return score_requests(unit, payment_requests(spark, tables_dir))
 
 
+def compare_request_scores(spark: SparkSession, tables_dir: str,
+                           names: Sequence[str] = CATALOG) -> DataFrame:
+    """Score each distinct request with every named catalog model, one row for each."""
+    unknown = sorted(set(names) - set(CATALOG))
+    if unknown:
+        raise ValueError(f"the catalog has no model {', '.join(unknown)}; it has {', '.join(CATALOG)}")
+    run = fitted_catalog(spark, tables_dir)
+    records = stage(spark, _distinct_requests(spark, tables_dir).select(REQUEST_KEY, *RECORD_COLUMNS),
+                    "compare_request_scores", "records")
+    scored = [score_with(run.units[name], records).select(
+        REQUEST_KEY, F.lit(name).alias("model"), "fraud_prediction", "fraud_probability")
+        for name in dict.fromkeys(names)]
+    return functools.reduce(DataFrame.union, scored)
+
+
 def train_rank_score(spark: SparkSession, tables_dir: str,
                      choose: str | None = None) -> DataFrame:
     """Train and rank the catalog, save the chosen model, score every request
