@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from txnrisk.functions.columns import FEATURE_COLUMNS
+from txnrisk.operators import profile
 from txnrisk.plans import catalog, profiling
 from txnrisk.sources.tables import payment_requests, payments
 
@@ -26,6 +27,24 @@ def test_binned_density_within_one_percent_of_peak(spark, sf01):
                 assert abs(binned[k] - v) <= 0.01 * peak
 
 
+@pytest.mark.parametrize("spread", [1.0, 1e3, 1e7])
+def test_density_equals_the_sum_of_all_kernels(spark, spread):
+    """From bandwidths far below the distance of grid points to ones beyond the whole grid."""
+    rng = np.random.default_rng(3)
+    values = {0: np.concatenate([rng.standard_normal(3000) * spread, np.full(500, 2763.8)]),
+              1: rng.exponential(spread, 200) + 1e4}
+    df = spark.createDataFrame([(c, float(v)) for c, own in values.items() for v in own]
+                               + [(2, 5.0), (2, 5.0)], "isFraud int, balanceOrig_diff double")
+    found = profile.balance_diff_density(df).toPandas()
+    assert set(found["isFraud"]) == {0, 1}
+    for c, own in values.items():
+        h = own.std(ddof=1) * len(own) ** -0.2
+        x = found[found["isFraud"] == c].sort_values("x")
+        want = np.exp(-((x["x"].to_numpy()[:, None] - own) / h) ** 2 / 2).sum(axis=1) / (
+            3702 * h * np.sqrt(2 * np.pi))
+        assert len(x) == 200 and np.abs(x["density"] - want).max() <= 1e-9 * max(want.max(), 1e-30)
+
+
 def _training_features(spark, tables):
     train = payments(spark, tables).where("isFraud IS NOT NULL").dropDuplicates().toPandas()
     req = payment_requests(spark, tables).dropDuplicates(["request_id"]).toPandas()

@@ -12,13 +12,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnrisk.functions.columns import AMOUNT, LABEL, TYPE, is_number
 from txnrisk.functions.quantiles import exact_quantiles
@@ -165,26 +165,64 @@ def _density_rows(spark: SparkSession, sums: list, grid: list[float], total: int
         T.StructField("density", T.DoubleType())]))
 
 
+# Cells are a bandwidth wide and sixteen powers are summed, which leaves an error
+# below 1e-11 of a kernel's peak; kernels end nine bandwidths from their centre.
+KERNEL_POWERS = 16
+KERNEL_REACH = 9
+
+
 def balance_diff_density(df: DataFrame, value: str = "balanceOrig_diff",
                          label: str = LABEL, grid: list[float] | None = None) -> DataFrame:
-    """Exact Gaussian kernel density per label on a fixed grid.
+    """Gaussian kernel density per label on an evenly spaced grid.
 
     density(x) = sum_i phi((x - d_i) / h_c) / (N * h_c), so each class's curve
-    integrates to its share of all N rows. Each row's 200 kernel values form
-    one vector, and the per-class vector sums are one map-side-combined
-    aggregation: no row is repeated per grid point.
+    integrates to its share of all N rows. By a fast Gauss transform, rows are
+    only summed up by cell: the powers of their distance from the cell's centre
+    give the sum of their kernels at every grid point. Only cells near the grid
+    are kept, at most some twenty per grid point and class.
     """
     grid = grid or density_grid()
     total, bw = kde_bandwidths(df, value, label)
     if not bw:
         return _density_rows(df.sparkSession, [], grid, total, bw, label)
-    h = _per_class(bw, label, lambda hc: hc)
-    work = df.where(F.col(label).isin(list(bw))).select(label, F.col(value).alias("_d"),
-                                                       h.alias("_h"))
-    sums = _grid_sums(work, label, grid, F.lit(1.0))
+    h, d = _per_class(bw, label, lambda hc: hc), F.col(value)
+    step = (grid[-1] - grid[0]) / max(len(grid) - 1, 1)
+    place = F.round((d - grid[0]) / step) if step else F.lit(0.0)
+    nearest = grid[0] + step * F.greatest(F.lit(0.0), F.least(place, F.lit(len(grid) - 1.0)))
+    cells = (df.where(F.abs(d - nearest) <= KERNEL_REACH * h)
+             .select(label, F.floor(d / h).alias("cell"), (d / h).alias("at"))
+             .select(label, "cell", (F.col("at") - F.col("cell") - 0.5).alias("off")))
+    powers, power = [], F.lit(1.0)
+    for k in range(KERNEL_POWERS):
+        powers.append(F.sum(power).alias(f"m{k}"))
+        power = power * F.col("off")
+    found: dict[object, list] = {}
+    for r in cells.groupBy(label, "cell").agg(*powers).collect():
+        found.setdefault(r[label], []).append([r["cell"], *(r[f"m{k}"] for k in range(KERNEL_POWERS))])
+    sums = []
+    for c, (_, width) in bw.items():
+        rows = np.array(sorted(found.get(c, [])), float).reshape(-1, KERNEL_POWERS + 1)
+        at_grid = _kernel_sums(rows, np.array(grid) / width)
+        sums.append({label: c, **{f"d{j}": float(x) for j, x in enumerate(at_grid)}})
     return _density_rows(df.sparkSession, sums, grid, total, bw, label)
 
 
+def _kernel_sums(cells: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """At each point, the kernels of all rows, from the sums of powers in each cell.
+
+    exp(-(t - u)^2 / 2) is exp(-t^2 / 2) times the sum of u^k He_k(t) / k! over
+    the Hermite polynomials He_k.
+    """
+    t = points[:, None] - (cells[:, 0] + 0.5)
+    before, hermite, factorial = np.zeros_like(t), np.ones_like(t), 1.0
+    total = np.zeros_like(t)
+    for k in range(KERNEL_POWERS):
+        total += hermite * cells[:, k + 1] / factorial
+        before, hermite = hermite, t * hermite - k * before
+        factorial *= k + 1
+    return (np.exp(-t ** 2 / 2) * total).sum(axis=1)
+
+
 def _per_class(bw: dict, label: str, f):
     expr = None
     for c, (_, hc) in bw.items():
