@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import FEATURE_COLUMNS
-from txnrisk.operators import boosting, metrics, small_models
-from txnrisk.plans import training
+from txnrisk.operators import boosting, metrics, models, small_models
+from txnrisk.plans import catalog, training
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +98,18 @@ def test_scores_equal_those_of_the_stored_trees(spark, rows):
         assert some[key].fraud_probability == value and some[key].prediction == (value > 0.5)
 
 
+def test_mllib_model_scores_like_the_stored_trees(rows, tmp_path):
+    inputs = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(rows)
+    preset = boosting.Preset(rounds=12, step=0.3)
+    fitted = boosting.BoostedTrees(preset).fit(inputs)
+    PipelineModel([fitted]).write().save(str(tmp_path / "unit"))
+    scored = PipelineModel.load(str(tmp_path / "unit")).transform(inputs).select(
+        "txn_id", models.fraud_probability().alias("p"), *FEATURE_COLUMNS).toPandas()
+    stored = boosting.fit(rows.withColumn("classWeight", F.lit(1.0)), preset)
+    want = small_models.probabilities(stored, scored[FEATURE_COLUMNS].to_numpy(dtype=float))
+    assert np.abs(scored["p"] - want).max() < 1e-12
+
+
 @pytest.fixture(scope="module")
 def boosted(spark, sf01):
     _, scored = training.fit_boosters(spark, sf01, list(training.BOOSTER_PRESETS))
@@ -119,3 +133,9 @@ def test_report_of_both_boosters(spark, sf001):
     report = training.train_undersampled_boosters(spark, sf001).collect()
     assert {(r.model, r["class"]) for r in report} == {
         (m, c) for m in training.BOOSTER_PRESETS for c in ("0", "1", "macro avg", "weighted avg")}
+
+
+def test_default_booster_refits_to_the_same_rows(spark, sf01):
+    first, second = (catalog.boosted_default(spark, sf01) for _ in range(2))
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+    assert metrics.roc_auc(first.withColumn("model", F.lit("m")), model="model").first()["auc"] >= 0.8

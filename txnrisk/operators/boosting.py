@@ -13,6 +13,7 @@ job per level, and the blocks stay with the executors between jobs.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -20,6 +21,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +63,11 @@ def boosted_subsampled(rounds: int = 300) -> Preset:
     return Preset(rounds=rounds, leaves=64, depth=6, rows=0.8, inputs=0.8)
 
 
+def boosted_default(rounds: int = 100) -> Preset:
+    """100 rounds at step 0.1, depth 3."""
+    return Preset(rounds=rounds, step=0.1, leaves=8, depth=3)
+
+
 def fit(df: DataFrame, preset: Preset, weight: str = "classWeight", key: str = KEY,
         inputs: Sequence[str] = FEATURE_COLUMNS, block_rows: int = BLOCK_ROWS) -> Model:
     """Fit boosted trees to the label of ``df``, a written table without nulls."""
@@ -258,3 +267,52 @@ def _ensemble(trees: list[Tree], bounds: list[np.ndarray]) -> Model:
     return {"feature": np.concatenate([t.feature for t in trees]), "threshold": np.array(thresholds),
             "left": np.concatenate([np.array(t.left) + root for t, root in zip(trees, roots)]),
             "value": np.concatenate([t.value for t in trees]), "roots": roots, "start": np.array(0.0)}
+
+
+class BoostedTrees(Estimator):
+    """Fits boosted trees to ``features`` as an MLlib estimator does; the model is MLlib's own.
+
+    All rows weigh the same. The trees of a fit on many blocks equal those of a fit on one.
+    """
+
+    def __init__(self, preset: Preset, labelCol: str = LABEL, keyCol: str = KEY):
+        super().__init__()
+        self.preset = preset
+        self.labelCol = labelCol
+        self.keyCol = keyCol
+
+    def _fit(self, dataset: DataFrame) -> GBTClassificationModel:
+        width = len(dataset.select("features").first()[0])
+        values = vector_to_array("features")
+        names = [f"f{k}" for k in range(width)]
+        rows = dataset.select(F.col(self.keyCol).alias(KEY), F.col(self.labelCol).alias(LABEL),
+                              F.lit(1.0).alias("classWeight"), *(values[k].alias(n) for k, n in enumerate(names)))
+        return _mllib_model(dataset, fit(rows, self.preset, inputs=names), width)
+
+
+def _mllib_model(dataset: DataFrame, model: Model, width: int) -> GBTClassificationModel:
+    """The trees as an MLlib model, which can be saved and put into a pipeline."""
+    context = dataset.sparkSession.sparkContext
+    ml, number = context._jvm.org.apache.spark.ml, context._jvm.double
+    impurity = context._jvm.org.apache.spark.mllib.tree.impurity.VarianceCalculator(
+        context._gateway.new_array(number, 3), 0)
+
+    def node(at: int):
+        # MLlib's margin is half the logarithm of the odds.
+        if model["feature"][at] < 0:
+            return ml.tree.LeafNode(float(model["value"][at]) / 2, 0.0, impurity)
+        left = int(model["left"][at])
+        split = ml.tree.ContinuousSplit(int(model["feature"][at]), float(model["threshold"][at]))
+        return ml.tree.InternalNode(float(model["value"][at]) / 2, 0.0, 0.0, node(left), node(left + 1),
+                                    split, impurity)
+
+    trees = context._gateway.new_array(ml.regression.DecisionTreeRegressionModel, len(model["roots"]))
+    weights = context._gateway.new_array(number, len(model["roots"]))
+    for k, root in enumerate(model["roots"]):
+        trees[k] = ml.regression.DecisionTreeRegressionModel(f"tree_{k}", node(int(root)), width)
+        weights[k] = 1.0
+    fitted = ml.classification.GBTClassificationModel(f"GBTClassifier_{uuid.uuid4().hex[:12]}", trees, weights,
+                                                      width, 2)
+    boosted = GBTClassificationModel(fitted)
+    boosted._resetUid(fitted.uid())
+    return boosted

@@ -12,8 +12,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,12 +58,6 @@ def forest_balanced() -> RandomForestClassifier:
                                   minInstancesPerNode=2, weightCol=WEIGHT, seed=SEED)
 
 
-def boosted_default(rounds: int = 100) -> GBTClassifier:
-    """Unweighted: 100 rounds, step 0.1, depth 3."""
-    return GBTClassifier(labelCol=LABEL, maxIter=rounds, stepSize=0.1, maxDepth=3, seed=SEED,
-                         checkpointInterval=10)
-
-
 def fraud_probability(col: str = "probability"):
     """The class-1 probability of an MLlib probability vector."""
     return vector_to_array(F.col(col))[1]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import (FEATURE_COLUMNS, LABEL, MONEY_COLUMNS, REQUIRED_COLUMNS,
                                        is_number, keyed_uniform)
-from txnrisk.operators import cleaning, features, metrics, models, profile, sampling
+from txnrisk.operators import boosting, cleaning, features, metrics, models, profile, sampling
 from txnrisk.plans import registry
 from txnrisk.plans.staging import stage
 from txnrisk.session import run_folder
@@ -66,7 +66,7 @@ def _estimator(name: str):
     if name == "Random Forest":
         return models.forest_balanced()
     if name == "Gradient Boosting":
-        return models.boosted_default()
+        return boosting.BoostedTrees(boosting.boosted_default())
     raise ValueError(f"unknown catalog model: {name}")
 
 
