@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import LABEL, ratio_or_zero
 from txnrisk.functions.ranks import cumulative_below
+from txnrisk.session import run_folder
 
 MODEL = "model_name"
 SCORE = "fraud_probability"
@@ -82,10 +83,13 @@ def with_threshold_metrics(counts: DataFrame) -> DataFrame:
 
 def score_table(df: DataFrame, model: str = MODEL, label: str = LABEL,
                 score: str = SCORE) -> DataFrame:
-    """One row per model and distinct score: fraud (pos) and normal (neg) rows."""
-    return df.groupBy(model, score).agg(
-        F.count_if(F.col(label) == 1).alias("pos"),
-        F.count_if(F.col(label) == 0).alias("neg"))
+    """One row per model and distinct score: fraud (pos) and normal (neg) rows.
+    It is written, since running sums read it several times."""
+    scores = df.groupBy(model, score).agg(F.count_if(F.col(label) == 1).alias("pos"),
+                                          F.count_if(F.col(label) == 0).alias("neg"))
+    path = f"{run_folder(df.sparkSession, 'metrics')}/scores"
+    scores.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _score_totals(scores: DataFrame, model: str):
@@ -99,7 +103,10 @@ def roc_auc(df: DataFrame, model: str = MODEL, label: str = LABEL,
             score: str = SCORE) -> DataFrame:
     """Exact AUC per model: share of (fraud, normal) pairs ordered correctly,
     ties counting half; null without both classes."""
-    scores = score_table(df, model, label, score)
+    return _auc(score_table(df, model, label, score), model, score)
+
+
+def _auc(scores: DataFrame, model: str, score: str) -> DataFrame:
     totals = _score_totals(scores, model)
     cum = cumulative_below(scores, [model], score, ["neg"], len(totals),
                            sum(r["D"] for r in totals))
@@ -150,7 +157,7 @@ def precision_recall_curve(df: DataFrame, model: str = MODEL, label: str = LABEL
     cum = cumulative_below(scores, [model], score, ["pos", "neg"], len(counts),
                            sum(r["D"] for r in counts))
     totals = scores.groupBy(model).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    joined = cum.join(totals, on=model)
+    joined = cum.join(F.broadcast(totals), on=model)  # one row per model
     tp = F.col("P") - F.col("pos_below")
     fp = F.col("N") - F.col("neg_below")
     curve = joined.select(
@@ -190,10 +197,17 @@ def classification_report(metrics: DataFrame, model: str = MODEL) -> DataFrame:
 
 def model_comparison(scored: DataFrame, model: str = MODEL, label: str = LABEL,
                      score: str = SCORE, threshold: float = 0.5) -> DataFrame:
-    """One row per model: rows, accuracy, precision, recall, f1, weighted_f1, auc."""
-    counts = confusion_counts(scored, model, label, predict(score, threshold))
+    """One row per model: rows, accuracy, precision, recall, f1, weighted_f1, auc.
+    Rows need a 0/1 label and a score; all metrics follow from their score table."""
+    scores = score_table(scored, model, label, score)
+    told = F.col(score) > threshold
+    counts = scores.groupBy(model).agg(
+        *[F.sum(F.when(side, F.col(rows)).otherwise(0)).alias(name)
+          for name, side, rows in (("tp", told, "pos"), ("fp", told, "neg"),
+                                   ("fn", ~told, "pos"), ("tn", ~told, "neg"))],
+        F.sum(F.col("pos") + F.col("neg")).alias("rows"))
     metrics = with_threshold_metrics(counts)
-    auc = roc_auc(scored, model, label, score)
+    auc = _auc(scores, model, score)
     return (metrics.join(auc, on=model, how="left")
             .select(model, "rows", "accuracy", "precision", "recall", "f1",
                     "weighted_f1", "auc"))

@@ -12,10 +12,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import LABEL, keyed_uniform
+from txnrisk.functions.quantiles import exact_quantiles
 from txnrisk.functions.ranks import flag_first_k
 
 SEED = 42
@@ -153,6 +154,20 @@ def random_split(df: DataFrame, test_fraction: float = 0.2, seed: int = SEED,
             .drop("_u", "_test"))
 
 
+def smallest_draws(df: DataFrame, fraction: float, key_cols: Sequence[str], seed: int = SEED,
+                   salt: str = "split") -> Column:
+    """A condition on single rows that round(f * n) rows of ``df`` meet: those that
+    :func:`random_split` tests on. The draw that parts them is found by counting, so
+    no row is written, moved or ranked. The table is read several times."""
+    u, n = keyed_uniform(salt, seed, key_cols), df.count()
+    k = round_half_up(fraction * n)
+    if k in (0, n):
+        return F.lit(k > 0)
+    # Half way between the last draw inside and the first one outside.
+    _, (bound,) = exact_quantiles(df.select(u.alias("u")), ["u"], [(k - 0.5) / (n - 1)])[0]["u"]
+    return u < F.lit(bound)
+
+
 def row_split(df: DataFrame, test_fraction: float = 0.2, seed: int = SEED,
               key_cols: Sequence[str] | None = None, out: str = "split",
               salt: str = "split") -> DataFrame:

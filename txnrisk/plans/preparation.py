@@ -102,16 +102,23 @@ def raw_profiles(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
                                   "type string, Total_Transactions bigint, Total_Fraud bigint"))
 
 
+def write_cleaned(raw: DataFrame, folder: str, kept: list[str]
+                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the named columns of the cleaned log and the raw profile reports to
+    ``folder``. Returns the cleaned rows and the rows per label and per type."""
+    cleaning.clean_payments(raw, kept).write.parquet(f"{folder}/cleaned")
+    by_label, by_type = raw_profiles(raw)
+    by_label.write.parquet(f"{folder}/raw_class_counts")
+    by_type.write.parquet(f"{folder}/raw_type_counts")
+    return raw.sparkSession.read.parquet(f"{folder}/cleaned"), by_label, by_type
+
+
 def prepare(raw: DataFrame, folder: str) -> Prepared:
     """Write the cleaned log and the raw profile reports to ``folder``, and
     declare the prepared table over the written rows."""
     kept = [c for c in raw.columns if c not in (KEY, *IDENTIFIER_COLUMNS)]
-    cleaning.clean_payments(raw, kept).write.parquet(f"{folder}/cleaned")
-    cleaned = raw.sparkSession.read.parquet(f"{folder}/cleaned")
+    cleaned, by_label, by_type = write_cleaned(raw, folder, kept)
     labels, mean = type_and_amount_stats(cleaned)
-    by_label, by_type = raw_profiles(raw)
-    by_label.write.parquet(f"{folder}/raw_class_counts")
-    by_type.write.parquet(f"{folder}/raw_type_counts")
     return Prepared(derive(cleaned, labels, mean), by_label, by_type, mean, labels)
 
 

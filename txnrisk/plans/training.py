@@ -8,7 +8,7 @@
 * Undersampled boosting: all fraud and 5% of normal rows, split 80/20 within
   each class, two boosted-tree presets.
 
-Intermediate tables (prepared rows, split tags, resampled sides, scores) are
+Intermediate tables (cleaned rows, resampled sides, scores) are
 written to the run's folder so each is computed once and survives executor
 loss; model inputs are put in a fixed partitioning and order before fitting.
 """
@@ -23,7 +23,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.columns import KEY, LABEL
+from txnrisk.functions.columns import KEY, LABEL, MONEY_COLUMNS
 from txnrisk.operators import boosting, features, metrics, models, profile, sampling
 from txnrisk.plans import preparation
 from txnrisk.plans.staging import stage
@@ -44,23 +44,21 @@ class Split:
     train: DataFrame
     test: DataFrame
     mean_amount: float | None
-    type_labels: list[str]
 
 
 def prepared_split(raw: DataFrame, job: str) -> Split:
-    """Prepare the log and write it with 20% of rows tagged as the shared test set.
-    Only rows labelled 0 or 1 take part."""
-    spark = raw.sparkSession
-    folder = run_folder(spark, job)
-    prep = preparation.prepare(raw, folder)
-    usable = prep.table.where(F.col(LABEL).isin(0, 1))
-    tagged = sampling.random_split(usable, TEST_FRACTION, key_cols=[KEY])
-    tagged.write.parquet(f"{folder}/split")
-    tagged = spark.read.parquet(f"{folder}/split")
-    return Split(folder, prep.raw_class_counts, prep.table,
-                 tagged.where(F.col("split") == "train").drop("split"),
-                 tagged.where(F.col("split") == "test").drop("split"),
-                 prep.mean_amount, prep.type_labels)
+    """Clean the log and hold out 20% of its rows as the shared test set.
+
+    Only rows labelled 0 or 1 take part. The cleaned log is written once, with the
+    columns that the models need; features and sides follow from each row alone.
+    """
+    folder = run_folder(raw.sparkSession, job)
+    cleaned, by_label, _ = preparation.write_cleaned(raw, folder, [LABEL, *MONEY_COLUMNS])
+    mean = profile.mean_value(cleaned)
+    prepared = preparation.with_number_features(cleaned, mean)
+    usable = prepared.where(F.col(LABEL).isin(0, 1))
+    is_test = sampling.smallest_draws(usable, TEST_FRACTION, [KEY])
+    return Split(folder, by_label, prepared, usable.where(~is_test), usable.where(is_test), mean)
 
 
 def assembled(df: DataFrame) -> DataFrame:
