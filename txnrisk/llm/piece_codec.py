@@ -4,9 +4,10 @@ A text is a lattice whose paths are its segmentations. A forward Viterbi pass
 finds the best score up to each position; these scores are exact estimates for
 an A* search that walks back from the end, which therefore yields the best
 segmentations in order. No piece of the vocabulary has a space after another
-character or holds a line feed, so a text's lattice falls apart at these places:
-each part is searched once and remembered, and the parts' best ways are combined
-to the best ways of the whole text.
+character or holds a line feed, so a text's lattice falls apart at these places.
+The forward pass over a part is done once and remembered. It also tells what the
+part's second way loses, so only the few parts that decide a text's next best ways
+are searched backward.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ import gc
 import heapq
 import math
 import re
+from array import array
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -33,7 +35,9 @@ REMEMBERED_CHARS = 64
 BYTE_PENALTY = 5.0
 _PARTS = re.compile(r"\n| *[^ \n]+| +")
 
-Ways = tuple[float, tuple[int, ...], float, tuple[tuple[float, tuple[int, ...]], ...]]
+# Score and pieces of a part's best way, and what its second way loses. Pieces are
+# kept as the bytes of 32-bit numbers, which are joined faster than lists.
+Way = tuple[float, bytes, float]
 
 
 def encode(docs: DataFrame, model: bytes, n_best: int = N_BEST, check: bool = False,
@@ -85,7 +89,7 @@ def decode(pieces: DataFrame, model: bytes) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(model, 1)
         for batch in batches:
-            texts = [lattice.text(x.values.to_numpy() if x.is_valid else [])
+            texts = [lattice.text(x.values.to_numpy() if x.is_valid else np.empty(0, int))
                      for x in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())],
                                              names=["doc_id", "text"])
@@ -93,12 +97,16 @@ def decode(pieces: DataFrame, model: bytes) -> DataFrame:
     return pieces.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, text string")
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 def _offsets(lists: list) -> pa.Array:
     return pa.array(np.concatenate([[0], np.cumsum([len(x) for x in lists])]), pa.int32())
 
 
-def _id_lists(lists: list[list[int]]) -> pa.Array:
-    flat = np.fromiter(chain.from_iterable(lists), np.int32)
+def _id_lists(lists: list[np.ndarray]) -> pa.Array:
+    flat = np.concatenate([np.empty(0, np.int32), *lists])
     return pa.ListArray.from_arrays(_offsets(lists), pa.array(flat))
 
 
@@ -137,10 +145,10 @@ class Lattice:
         self.spelled.update({i: bytes([b]) for i, b in bytes_of.items()})
         self.n_best = n_best
         # Parts met lately, and those met before them; the latter go when the former are many.
-        self.known: dict[str, Ways] = {}
-        self.older: dict[str, Ways] = {}
+        self.known: dict[str, Way] = {}
+        self.older: dict[str, Way] = {}
 
-    def best_of_all(self, texts: list[str]) -> list[list[tuple[float, list[int]]]]:
+    def best_of_all(self, texts: list[str]) -> list[list[tuple[float, np.ndarray]]]:
         """The best segmentations of several texts. Searches leave no reference
         cycles, so the garbage collector rests meanwhile."""
         gc.disable()
@@ -149,48 +157,69 @@ class Lattice:
         finally:
             gc.enable()
 
-    def best(self, text: str) -> list[tuple[float, list[int]]]:
+    def best(self, text: str) -> list[tuple[float, np.ndarray]]:
         """The best segmentations of a whole text, best first."""
         if len(self.known) >= REMEMBERED_PARTS:
             self.known, self.older = {}, self.known
-        known = self.known
-        ways = [known.get(p) or self._remember(p) for p in _PARTS.findall(" " + text)]
-        scores, best, losses, others = zip(*ways)
+        known, parts = self.known, _PARTS.findall(" " + text)
+        scores, best, losses = zip(*[known.get(p) or self._remember(p) for p in parts])
         score = math.fsum(scores)
-        out = [(score, list(chain.from_iterable(best)))]
+        out = [(score, np.frombuffer(b"".join(best), np.int32))]
         if self.n_best == 1:
             return out
         # Only parts whose second way costs least can differ in the n best combinations.
-        near = heapq.nsmallest(self.n_best - 1, zip(losses, range(len(ways))))
-        changes = sorted((loss, at, ids) for _, at in near for loss, ids in others[at])
+        near = heapq.nsmallest(self.n_best - 1, zip(losses, range(len(parts))))
+        changes = sorted((score - less, at, ids) for lost, at in near if lost < math.inf
+                         for (score, _), *more in [self.segment(parts[at])] for less, ids in more)
         for loss, changed in _smallest_sums(changes, self.n_best - 1):
             picked = list(best)
             for at, ids in changed:
-                picked[at] = ids
-            out.append((score - loss, list(chain.from_iterable(picked))))
+                picked[at] = _packed(ids)
+            out.append((score - loss, np.frombuffer(b"".join(picked), np.int32)))
         return out
 
-    def _remember(self, part: str) -> Ways:
-        """The score and pieces of a part's best way, what the second way loses to it,
-        and the loss and pieces of all other ways."""
+    def _remember(self, part: str) -> Way:
         if part in self.older:
-            self.known[part] = ways = self.older.pop(part)
-            return ways
-        (score, ids), *more = self.segment(part)
-        # Tuples alone, as the garbage collector soon stops visiting these.
-        others = tuple([(score - less, other) for less, other in more])
-        ways = score, ids, others[0][0] if others else math.inf, others
+            self.known[part] = way = self.older.pop(part)
+            return way
+        way = self._first_way(part)
         if len(part) <= REMEMBERED_CHARS:
-            self.known[part] = ways
-        return ways
+            self.known[part] = way
+        return way
+
+    def _first_way(self, part: str) -> Way:
+        """The best way through a part. The second leaves it at the place where the
+        runner-up among the pieces that end there loses least."""
+        n = len(part)
+        # Place -1 is the start of the part, and also the last item of the lists.
+        best, second, back = [-math.inf] * n + [0.0], [-math.inf] * n, [None] * n
+        for end, arc in self._pieces_in(part):
+            total = best[end - arc[0]] + arc[1]
+            if total > best[end]:
+                second[end], best[end], back[end] = best[end], total, arc
+            elif total > second[end]:
+                second[end] = total
+        loss, at, way = math.inf, n - 1, []
+        while at >= 0:
+            if best[at] - second[at] < loss:
+                loss = best[at] - second[at]
+            length, _, ids = back[at]
+            way.append(ids)
+            at -= length
+        return best[n - 1], _packed(chain.from_iterable(reversed(way))), loss
+
+    def _pieces_in(self, part: str) -> Iterable[tuple[int, tuple[int, float, tuple[int, ...]]]]:
+        """The pieces found in a part by their ends, so that scores before a piece are final."""
+        if self.single.issuperset(part):
+            return self.pieces.iter(part)
+        found = list(self.pieces.iter(part))
+        found += [(at, self._in_bytes(c)) for at, c in enumerate(part) if c not in self.single]
+        return sorted(found, key=lambda match: match[0])
 
     def segment(self, part: str) -> list[tuple[float, tuple[int, ...]]]:
         """The best segmentations of one part: Viterbi forward, A* backward."""
         n = len(part)
-        found = list(self.pieces.iter(part))  # by end, so scores before a piece are final
-        if not self.single.issuperset(part):
-            found += [(at, self._in_bytes(c)) for at, c in enumerate(part) if c not in self.single]
-            found.sort(key=lambda match: match[0])
+        found = list(self._pieces_in(part))
         # Place -1 is the start of the part, and also the last item of the lists.
         best, back = [-math.inf] * n + [0.0], [None] * n
         for end, arc in found:
@@ -233,10 +262,10 @@ class Lattice:
         ids = tuple([self.byte_ids[b] for b in char.encode()])
         return 1, len(ids) * self.byte_score, ids
 
-    def text(self, ids) -> str:
+    def text(self, ids: np.ndarray) -> str:
         """Undo a segmentation; the space before the text goes."""
         spelled = self.spelled
-        return b"".join([spelled[i] for i in ids])[1:].decode("utf-8")
+        return b"".join([spelled[i] for i in ids.tolist()])[1:].decode("utf-8")
 
 
 def _smallest_sums(losses: list[tuple[float, int, tuple[int, ...]]], wanted: int
