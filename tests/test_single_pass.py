@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import KEY
-from txnrisk.operators import sampling
+from txnrisk.operators import metrics, sampling
 from txnrisk.plans import catalog, evaluation, files, profiling, training
 from txnrisk.sources.tables import payments
 
@@ -68,3 +68,18 @@ def test_train_rank_score_uses_the_top_model(spark, sf001):
     assert {r.model for r in scored.select("model").distinct().collect()} == {
         r.Model for r in ranked if r["rank"] == 1}
     assert scored.count() == scored.select("request_id").distinct().count()
+
+
+@pytest.mark.parametrize("job", [training.tree_oversampled, catalog.forest_balanced])
+def test_held_out_scores_find_fraud(spark, sf01, job):
+    scored = job(spark, sf01)
+    assert scored.columns == [KEY, "isFraud", "prediction", "fraud_probability"]
+    assert scored.where("prediction <> CAST(fraud_probability > 0.5 AS DOUBLE)").count() == 0
+    assert metrics.roc_auc(scored.withColumn("model", F.lit("m")), model="model").first()["auc"] >= 0.8
+
+
+def test_search_ranks_all_settings(spark, sf01):
+    rows = sorted(catalog.hyperparameter_search(spark, sf01).collect(), key=lambda r: r["rank"])
+    assert {(r.max_depth, r.min_instances_per_node) for r in rows} == {(5, 1), (5, 20), (10, 1), (10, 20)}
+    assert [r.mean_auc for r in rows] == sorted((r.mean_auc for r in rows), reverse=True)
+    assert [r.is_best for r in rows] == [True, False, False, False] and rows[0].mean_auc >= 0.8

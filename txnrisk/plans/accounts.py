@@ -82,10 +82,10 @@ gains AS (SELECT a.txn_id, count(b.txn_id) AS gained, coalesce(sum(b.money), 0)
           FROM log a LEFT JOIN log b ON b.nameDest = a.nameOrig AND b.step BETWEEN a.step - 168 AND a.step - 1
           GROUP BY a.txn_id),
 other AS (SELECT a.txn_id, count(b.txn_id) AS received, coalesce(sum(b.money), 0) AS received_amount,
-                 count(DISTINCT b.nameOrig) AS senders, count(*) FILTER (WHERE b.nameOrig = a.nameOrig) AS pairs
+                 count(DISTINCT b.nameOrig) AS senders, count(*) FILTER (WHERE b.nameOrig = a.nameOrig) AS pair_payments
           FROM log a LEFT JOIN log b ON b.nameDest = a.nameDest AND b.step BETWEEN a.step - 168 AND a.step - 1
           WHERE a.nameDest IS NOT NULL GROUP BY a.txn_id)
-SELECT txn_id, sent, sent_amount, gained, gained_amount, received, received_amount, senders, pairs
+SELECT txn_id, sent, sent_amount, gained, gained_amount, received, received_amount, senders, pair_payments
 FROM own JOIN gains USING (txn_id) LEFT JOIN other USING (txn_id)
 """
 
