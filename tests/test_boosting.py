@@ -70,6 +70,27 @@ def test_each_tree_sees_its_share_of_rows_and_inputs(rows):
     assert all(abs(n / 50_000 - 0.8) < 0.01 for n in seen[::6])
 
 
+def test_only_the_smaller_side_of_each_split_is_counted():
+    rng = np.random.default_rng(2)
+    bins = rng.integers(0, 32, (150_000, 4)).astype(np.uint8)
+    block = {"key": np.arange(len(bins)), "label": (bins[:, 0] + bins[:, 1] > 40).astype(float),
+             "weight": np.ones(len(bins)), "score": np.zeros(len(bins)), "bins": bins}
+    preset, counted = boosting.Preset(leaves=8, depth=3), []
+
+    def sums(number, tree, fresh):
+        counted.append(boosting.histograms(block, number, tree, fresh, preset, 2.0 ** 30))
+        return counted[-1]
+
+    tree = boosting.grow(0, sums, preset, 2.0 ** 30, 4)
+    rows = [int(found[:, 0, :, 2].sum()) for found in counted]
+    assert rows[0] == len(bins) and len(rows) == 3 and max(rows[1:]) <= len(bins) / 2
+    # The other sides have the rest: each leaf's value is that of its own rows.
+    leaf = tree.leaves(bins)
+    for node in np.unique(leaf):
+        own = block["label"][leaf == node]
+        assert tree.value[node] == pytest.approx(0.05 * (own - 0.5).sum() / (len(own) / 4 + 1))
+
+
 def test_first_tree_takes_the_best_split():
     rng = np.random.default_rng(4)
     bins, label = rng.integers(0, 5, (80, 3)).astype(np.uint8), rng.integers(0, 2, 80).astype(float)

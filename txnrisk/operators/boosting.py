@@ -33,6 +33,8 @@ from txnrisk.operators.small_models import Model, packed, probabilities, unpacke
 from txnrisk.session import checkpoint_root, run_folder
 
 BLOCK_ROWS = 1_000_000
+# Rows that are counted at once; what is worked out for them stays small.
+SLICE_ROWS = 65_536
 BINS = 32
 SEED = 42
 CHECKPOINT_ROUNDS = 25
@@ -71,18 +73,14 @@ def boosted_default(rounds: int = 100) -> Preset:
 def fit(df: DataFrame, preset: Preset, weight: str = "classWeight", key: str = KEY,
         inputs: Sequence[str] = FEATURE_COLUMNS, block_rows: int = BLOCK_ROWS) -> Model:
     """Fit boosted trees to the label of ``df``, a written table without nulls."""
-    spark = df.sparkSession
     size = df.agg(F.count("*").alias("n"), F.max(weight).alias("heaviest")).first()
     # A sum over all rows stays within a long.
     unit = min(2.0 ** 30, 2.0 ** 62 / size["n"]) / size["heaviest"]
-    found = exact_quantiles(df, inputs, [k / BINS for k in range(1, BINS)])[0]
-    bounds = [np.unique(found[c][1]) for c in inputs]
     blocks = math.ceil(size["n"] / block_rows)
-    folder = f"{run_folder(spark, 'boosting')}/blocks"
-    (df.select(F.col(key).cast("long"), F.col(LABEL).cast("double"), F.col(weight).cast("double"),
-               *(F.col(c).cast("double") for c in inputs))
-     .repartition(blocks, key).mapInArrow(_blocks(bounds), "block binary").write.parquet(folder))
-    rows = spark.read.parquet(folder)
+    if blocks > 1:
+        # A few large blocks would leave most of a cluster idle.
+        blocks = max(blocks, min(12, 4 * blocks))
+    rows, bounds = binned_blocks(df, inputs, weight, key, blocks)
     if blocks > 1:
         return _ensemble(_fit_spread(rows, preset, unit, len(inputs)), bounds)
 
@@ -113,6 +111,18 @@ def scores(model: Model, test: DataFrame, name: str, threshold: float,
                          .alias("prediction"), "fraud_probability")
 
 
+def binned_blocks(df: DataFrame, inputs: Sequence[str], weight: str, key: str, blocks: int
+                  ) -> tuple[DataFrame, list[np.ndarray]]:
+    """The rows in written blocks, with the bin of every input, and the upper bounds of the bins."""
+    found = exact_quantiles(df, inputs, [k / BINS for k in range(1, BINS)])[0]
+    bounds = [np.unique(found[c][1]) for c in inputs]
+    folder = f"{run_folder(df.sparkSession, 'blocks')}/blocks"
+    (df.select(F.col(key).cast("long"), F.col(LABEL).cast("double"), F.col(weight).cast("double"),
+               *(F.col(c).cast("double") for c in inputs))
+     .repartition(blocks, key).mapInArrow(_blocks(bounds), "block binary").write.parquet(folder))
+    return df.sparkSession.read.parquet(folder), bounds
+
+
 def _blocks(bounds: list[np.ndarray]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Put each partition into one block, with the bin of every input."""
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,12 +162,33 @@ class Tree:
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of each row."""
-        feature, part, left = np.array(self.feature), np.array(self.part), np.array(self.left)
-        at, every = np.zeros(len(bins), np.int64), np.arange(len(bins))
-        while (inner := feature[at] >= 0).any():
-            at = np.where(inner, left[at] + (bins[every, feature[at]] > part[at]), at)
+        at = np.zeros(len(bins), np.int64)
+        for rows, nodes in self._steps(bins, np.arange(len(bins)), np.array(self.feature) >= 0):
+            at[rows] = nodes
         return at
 
+    def reaching(self, bins: np.ndarray, rows: np.ndarray, fresh: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Those of ``rows`` that end in the leaves ``fresh``, all of one depth, and their leaves."""
+        toward = np.zeros(len(self.feature), bool)
+        toward[fresh] = True
+        for node in range(len(self.feature) - 1, -1, -1):
+            if self.feature[node] >= 0:
+                toward[node] = toward[self.left[node]] or toward[self.left[node] + 1]
+        nodes = np.zeros(len(rows), np.int64)
+        for _, (rows, nodes) in zip(range(self.depth[fresh[0]]), self._steps(bins, rows, toward)):
+            pass
+        return rows[toward[nodes]], nodes[toward[nodes]]
+
+    def _steps(self, bins: np.ndarray, rows: np.ndarray, going: np.ndarray
+               ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Move rows down from the root, one level a step, as long as their node is ``going``."""
+        feature, part, left = np.array(self.feature), np.array(self.part), np.array(self.left)
+        flat, width, at = bins.ravel(), bins.shape[1], np.zeros(len(rows), np.int64)
+        while len(rows := rows[going[at]]):
+            at = at[going[at]]
+            at = left[at] + (flat[rows * width + feature[at]] > part[at])
+            yield rows, at
+
 
 # Tree number, tree so far and new leaves -> their sums.
 Sums = Callable[[int, Tree, list[int]], np.ndarray]
@@ -166,28 +197,42 @@ Sums = Callable[[int, Tree, list[int]], np.ndarray]
 def histograms(block: Block, number: int, tree: Tree, fresh: list[int], preset: Preset,
                unit: float) -> np.ndarray:
     """Per new leaf, input and bin: gradients and curvatures in whole units, and rows."""
+    return sum(_slice_histograms({name: part[start:start + SLICE_ROWS] for name, part in block.items()},
+                                 number, tree, fresh, preset, unit)
+               for start in range(0, len(block["label"]), SLICE_ROWS))
+
+
+def _slice_histograms(block: Block, number: int, tree: Tree, fresh: list[int], preset: Preset,
+                      unit: float) -> np.ndarray:
     place = np.full(len(tree.feature), -1)
     place[fresh] = range(len(fresh))
-    own = place[tree.leaves(block["bins"])]
-    used = np.flatnonzero((own >= 0) & _drawn(block["key"], number, preset.rows))
-    own, bins = own[used], block["bins"][used]
+    drawn = (np.arange(len(block["label"])) if preset.rows == 1
+             else np.flatnonzero(_drawn(block["key"], number, preset.rows)))
+    used, leaf = tree.reaching(block["bins"], drawn, fresh)
+    own, bins = place[leaf] * BINS, block["bins"][used]
     p = 1 / (1 + np.exp(-block["score"][used]))
     weight = block["weight"][used]
-    width = bins.shape[1]
-    cell = ((own[:, None] * width + np.arange(width)) * BINS + bins).ravel()
-    parts = (np.rint(weight * (block["label"][used] - p) * unit), np.rint(weight * p * (1 - p) * unit),
-             np.ones(len(used)))
     # Sums of whole numbers in doubles are exact for a block of this size.
-    return np.stack([np.bincount(cell, np.repeat(part, width), len(fresh) * width * BINS) for part in parts],
-                    axis=1).astype(np.int64).reshape(len(fresh), width, BINS, 3)
+    parts = (np.rint(weight * (block["label"][used] - p) * unit), np.rint(weight * p * (1 - p) * unit), None)
+    found = np.empty((len(fresh), bins.shape[1], BINS, 3), np.int64)
+    for k in range(bins.shape[1]):
+        cell = own + bins[:, k]
+        for kind, part in enumerate(parts):
+            found[:, k, :, kind] = np.bincount(cell, part, len(fresh) * BINS).reshape(len(fresh), BINS)
+    return found
 
 
 def _drawn(key: np.ndarray, number: int, share: float) -> np.ndarray:
     """The rows that a tree sees, by a hash of the row's key and the tree's number."""
+    return mixed_keys(key, number) / 2.0 ** 64 < share
+
+
+def mixed_keys(key: np.ndarray, number: int) -> np.ndarray:
+    """Evenly spread numbers of 64 bits, by the row's key and a number."""
     mixed = key.astype(np.uint64) + np.uint64((number + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
         mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
-    return mixed / 2.0 ** 64 < share
+    return mixed
 
 
 def grow(number: int, sums: Sums, preset: Preset, unit: float, width: int) -> Tree:
@@ -195,8 +240,8 @@ def grow(number: int, sums: Sums, preset: Preset, unit: float, width: int) -> Tr
     rng = np.random.default_rng([SEED, number])
     drawn = np.isin(np.arange(width), rng.permutation(width)[:round(preset.inputs * width)])
     tree, fresh, leaves = Tree(), [0], 1
-    while fresh and leaves < preset.leaves:
-        found = sums(number, tree, fresh)
+    found = sums(number, tree, fresh)
+    while True:
         below = found.cumsum(axis=2)
         whole = below[:, :1, -1:]
         gain = (_gain(below, preset, unit) + _gain(whole - below, preset, unit) - _gain(whole, preset, unit))
@@ -204,16 +249,23 @@ def grow(number: int, sums: Sums, preset: Preset, unit: float, width: int) -> Tr
         gain = np.where(allowed, gain, 0.0).reshape(len(fresh), -1)
         if fresh == [0]:
             tree.value[0] = _value(whole[0, 0, 0], preset, unit)
-        best, children = gain.argmax(axis=1), []
+        best, children, smaller, parents = gain.argmax(axis=1), [], [], []
         for k in np.argsort(-gain.max(axis=1), kind="stable")[:preset.leaves - leaves]:
             if gain[k, best[k]] > LEAST_GAIN:
                 feature, part = divmod(int(best[k]), BINS)
                 left = below[k, feature, part]
                 values = _value(left, preset, unit), _value(whole[k, 0, 0] - left, preset, unit)
                 children += tree.split(fresh[k], feature, part, values)
+                smaller.append(int(2 * left[2] > whole[k, 0, 0, 2]))
+                parents.append(found[k])
                 leaves += 1
-        fresh = [leaf for leaf in children if tree.depth[leaf] < preset.depth]
-    return tree
+        if not children or leaves >= preset.leaves or tree.depth[children[0]] >= preset.depth:
+            return tree
+        # Only the smaller child of each split is counted; the other has the rest.
+        counted = sums(number, tree, [children[2 * k + side] for k, side in enumerate(smaller)])
+        found = np.stack([part for own, parent, side in zip(counted, parents, smaller)
+                          for part in ((parent - own, own) if side else (own, parent - own))])
+        fresh = children
 
 
 def _gain(sums: np.ndarray, preset: Preset, unit: float) -> np.ndarray:
@@ -226,7 +278,9 @@ def _value(sums: np.ndarray, preset: Preset, unit: float) -> float:
 
 def _moved(block: Block, tree: Tree) -> Block:
     """The block with the tree's values added to the rows' scores."""
-    return block | {"score": block["score"] + np.array(tree.value)[tree.leaves(block["bins"])]}
+    value, bins = np.array(tree.value), block["bins"]
+    moves = [value[tree.leaves(bins[start:start + SLICE_ROWS])] for start in range(0, len(bins), SLICE_ROWS)]
+    return block | {"score": block["score"] + np.concatenate(moves)}
 
 
 def _fit_block(block: Block, preset: Preset, unit: float, width: int) -> list[Tree]:
@@ -300,12 +354,13 @@ def _mllib_model(dataset: DataFrame, model: Model, width: int) -> GBTClassificat
     def node(at: int):
         # MLlib's margin is half the logarithm of the odds.
         if model["feature"][at] < 0:
-            return ml.tree.LeafNode(float(model["value"][at]) / 2, 0.0, impurity)
+            return leaf_node(float(model["value"][at]) / 2, 0.0, impurity)
         left = int(model["left"][at])
-        split = ml.tree.ContinuousSplit(int(model["feature"][at]), float(model["threshold"][at]))
-        return ml.tree.InternalNode(float(model["value"][at]) / 2, 0.0, 0.0, node(left), node(left + 1),
-                                    split, impurity)
+        split = split_at(int(model["feature"][at]), float(model["threshold"][at]))
+        return inner_node(float(model["value"][at]) / 2, 0.0, 0.0, node(left), node(left + 1), split, impurity)
 
+    # Each look-up of a class asks the JVM.
+    leaf_node, inner_node, split_at = ml.tree.LeafNode, ml.tree.InternalNode, ml.tree.ContinuousSplit
     trees = context._gateway.new_array(ml.regression.DecisionTreeRegressionModel, len(model["roots"]))
     weights = context._gateway.new_array(number, len(model["roots"]))
     for k, root in enumerate(model["roots"]):
