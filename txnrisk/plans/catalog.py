@@ -118,7 +118,7 @@ def fit_rows(spark: SparkSession, rows: DataFrame, folder: str,
 
 # Bump when the catalog's presets or preprocessing change, so saved catalogs
 # fitted by older code are not reused.
-CATALOG_VERSION = "catalog-2"
+CATALOG_VERSION = "catalog-3"
 
 
 def _unit_folder(run_folder: str, name: str) -> str:
