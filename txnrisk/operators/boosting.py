@@ -300,7 +300,9 @@ def _fit_spread(rows: DataFrame, preset: Preset, unit: float, width: int) -> lis
     trees: list[Tree] = []
     for number in range(preset.rounds):
         def sums(number: int, tree: Tree, fresh: list[int], state=state) -> np.ndarray:
-            return state.map(lambda b: histograms(b, number, tree, fresh, preset, unit)).treeReduce(np.add)
+            found = state.map(lambda b: histograms(b, number, tree, fresh, preset, unit))
+            # The sums of few blocks go straight to the driver; a second stage would take longer.
+            return found.treeReduce(np.add, depth=1 if state.getNumPartitions() <= 32 else 2)
 
         tree = grow(number, sums, preset, unit, width)
         moved = state.map(lambda b, tree=tree: _moved(b, tree)).persist(StorageLevel.MEMORY_AND_DISK)
