@@ -4,10 +4,11 @@ The training rows lie in blocks of up to a million, with the bin of each input
 in one byte. For every new leaf the blocks add up gradients per input and bin,
 and the best splits are read off these sums; nothing else leaves the blocks.
 Gradients are rounded to whole units first. Whole numbers have the same sum in
-any order, so a fit is the same for any number of blocks and on every run.
+any order, so a fit is the same for any number of blocks and on every run. Rows
+with the same bins, label and weight are counted together.
 
-A table of one block is fitted by a single task. With more, each tree takes one
-job per level, and the blocks stay with the executors between jobs.
+A table with few such cells is fitted by a single task. With more, each tree takes
+one job per level, and the blocks stay with the executors between jobs.
 """
 
 from __future__ import annotations
@@ -29,17 +30,19 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import FEATURE_COLUMNS, KEY, LABEL
 from txnrisk.functions.quantiles import exact_quantiles
+from txnrisk.operators.cells import Block, merged
 from txnrisk.operators.small_models import Model, packed, probabilities, unpacked
 from txnrisk.session import checkpoint_root, run_folder
 
 BLOCK_ROWS = 1_000_000
+# Up to so many rows, sums of whole units below 2 ** 30 are exact in doubles.
+EXACT_ROWS = 1 << 23
 # Rows that are counted at once; what is worked out for them stays small.
 SLICE_ROWS = 65_536
 BINS = 32
 SEED = 42
 CHECKPOINT_ROUNDS = 25
 LEAST_GAIN = 1e-9
-Block = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -81,16 +84,26 @@ def fit(df: DataFrame, preset: Preset, weight: str = "classWeight", key: str = K
         # A few large blocks would leave most of a cluster idle.
         blocks = max(blocks, min(12, 4 * blocks))
     rows, bounds = binned_blocks(df, inputs, weight, key, blocks)
-    if blocks > 1:
+    if blocks > 1 and (size["n"] > EXACT_ROWS or _cells(rows) > 2 * block_rows):
         return _ensemble(_fit_spread(rows, preset, unit, len(inputs)), bounds)
 
     def fit_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [merged([unpacked(block.as_py())]) for batch in batches for block in batch.column("block")]
+        if found:
+            trees = _fit_block(merged(found), preset, unit, len(inputs))
+            yield pa.RecordBatch.from_pydict({"model": [packed(_ensemble(trees, bounds))]})
+
+    return unpacked(bytes(rows.coalesce(1).mapInArrow(fit_whole, "model binary").first()["model"]))
+
+
+def _cells(rows: DataFrame) -> int:
+    """The cells of all blocks, those of several blocks counted in each."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in batch.column("block"):
-                trees = _fit_block(unpacked(block.as_py()), preset, unit, len(inputs))
-                yield pa.RecordBatch.from_pydict({"model": [packed(_ensemble(trees, bounds))]})
+            yield pa.RecordBatch.from_pydict(
+                {"n": [len(merged([unpacked(block.as_py())])["rows"]) for block in batch.column("block")]})
 
-    return unpacked(bytes(rows.mapInArrow(fit_whole, "model binary").first()["model"]))
+    return rows.mapInArrow(count, "n long").agg(F.sum("n")).first()[0]
 
 
 def scores(model: Model, test: DataFrame, name: str, threshold: float,
@@ -197,23 +210,24 @@ Sums = Callable[[int, Tree, list[int]], np.ndarray]
 def histograms(block: Block, number: int, tree: Tree, fresh: list[int], preset: Preset,
                unit: float) -> np.ndarray:
     """Per new leaf, input and bin: gradients and curvatures in whole units, and rows."""
-    return sum(_slice_histograms({name: part[start:start + SLICE_ROWS] for name, part in block.items()},
-                                 number, tree, fresh, preset, unit)
+    if "seen" not in block:
+        block = _sampled(block, number, preset)
+    parts = {name: block[name] for name in ("bins", "label", "weight", "score", "seen")}
+    return sum(_slice_histograms({name: part[start:start + SLICE_ROWS] for name, part in parts.items()},
+                                 tree, fresh, unit)
                for start in range(0, len(block["label"]), SLICE_ROWS))
 
 
-def _slice_histograms(block: Block, number: int, tree: Tree, fresh: list[int], preset: Preset,
-                      unit: float) -> np.ndarray:
+def _slice_histograms(block: Block, tree: Tree, fresh: list[int], unit: float) -> np.ndarray:
     place = np.full(len(tree.feature), -1)
     place[fresh] = range(len(fresh))
-    drawn = (np.arange(len(block["label"])) if preset.rows == 1
-             else np.flatnonzero(_drawn(block["key"], number, preset.rows)))
-    used, leaf = tree.reaching(block["bins"], drawn, fresh)
-    own, bins = place[leaf] * BINS, block["bins"][used]
+    used, leaf = tree.reaching(block["bins"], np.flatnonzero(block["seen"]), fresh)
+    own, bins, seen = place[leaf] * BINS, block["bins"][used], block["seen"][used]
     p = 1 / (1 + np.exp(-block["score"][used]))
     weight = block["weight"][used]
     # Sums of whole numbers in doubles are exact for a block of this size.
-    parts = (np.rint(weight * (block["label"][used] - p) * unit), np.rint(weight * p * (1 - p) * unit), None)
+    parts = (np.rint(weight * (block["label"][used] - p) * unit) * seen,
+             np.rint(weight * p * (1 - p) * unit) * seen, seen)
     found = np.empty((len(fresh), bins.shape[1], BINS, 3), np.int64)
     for k in range(bins.shape[1]):
         cell = own + bins[:, k]
@@ -222,6 +236,16 @@ def _slice_histograms(block: Block, number: int, tree: Tree, fresh: list[int], p
     return found
 
 
+def _sampled(block: Block, number: int, preset: Preset) -> Block:
+    """The block with the number of rows that a tree sees of each cell."""
+    rows = block.get("rows", np.ones(len(block["label"]), np.int64))
+    if preset.rows == 1:
+        return block | {"seen": rows}
+    drawn = np.concatenate([_drawn(block["key"][start:start + SLICE_ROWS], number, preset.rows)
+                            for start in range(0, len(block["key"]), SLICE_ROWS)])
+    return block | {"seen": np.add.reduceat(drawn, np.cumsum(rows) - rows, dtype=np.int64)}
+
+
 def _drawn(key: np.ndarray, number: int, share: float) -> np.ndarray:
     """The rows that a tree sees, by a hash of the row's key and the tree's number."""
     return mixed_keys(key, number) / 2.0 ** 64 < share
@@ -286,6 +310,7 @@ def _moved(block: Block, tree: Tree) -> Block:
 def _fit_block(block: Block, preset: Preset, unit: float, width: int) -> list[Tree]:
     trees = []
     for number in range(preset.rounds):
+        block = _sampled(block, number, preset)
         trees.append(grow(number, lambda n, tree, fresh: histograms(block, n, tree, fresh, preset, unit),
                           preset, unit, width))
         block = _moved(block, trees[-1])
@@ -296,26 +321,35 @@ def _fit_spread(rows: DataFrame, preset: Preset, unit: float, width: int) -> lis
     """Fit on many blocks. They keep their scores from tree to tree, which a
     table can't do without being written anew, so they are held as an RDD."""
     checkpoint_root(rows.sparkSession)
-    state = rows.rdd.map(lambda r: unpacked(bytes(r["block"]))).persist(StorageLevel.MEMORY_AND_DISK)
+    state = rows.rdd.map(lambda r: _sampled(_kept(merged([unpacked(bytes(r["block"]))]), preset), 0, preset)
+                         ).persist(StorageLevel.MEMORY_AND_DISK)
     trees: list[Tree] = []
+    before = None
     for number in range(preset.rounds):
         def sums(number: int, tree: Tree, fresh: list[int], state=state) -> np.ndarray:
             found = state.map(lambda b: histograms(b, number, tree, fresh, preset, unit))
             # The sums of few blocks go straight to the driver; a second stage would take longer.
             return found.treeReduce(np.add, depth=1 if state.getNumPartitions() <= 32 else 2)
 
+        # The first sums of a tree also move the scores by the tree before.
         tree = grow(number, sums, preset, unit, width)
-        moved = state.map(lambda b, tree=tree: _moved(b, tree)).persist(StorageLevel.MEMORY_AND_DISK)
+        if before is not None:
+            before.unpersist()
+        before, state = state, state.map(
+            lambda b, tree=tree, number=number: _sampled(_moved(b, tree), number + 1, preset)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         if number % CHECKPOINT_ROUNDS == CHECKPOINT_ROUNDS - 1:
-            moved.checkpoint()
-        moved.count()
-        state.unpersist()
-        state = moved
+            state.checkpoint()
         trees.append(tree)
-    state.unpersist()
+    before.unpersist()
     return trees
 
 
+def _kept(block: Block, preset: Preset) -> Block:
+    """The block without the rows' keys, unless trees draw rows by them."""
+    return block if preset.rows < 1 else {name: part for name, part in block.items() if name != "key"}
+
+
 def _ensemble(trees: list[Tree], bounds: list[np.ndarray]) -> Model:
     """All trees in one set of arrays, with thresholds in place of bins."""
     roots = np.cumsum([0] + [len(t.feature) for t in trees[:-1]])
