@@ -1,9 +1,10 @@
 """Random forests grown level by level from counts of the two labels.
 
-The training rows lie in blocks, with the bin of each input in one byte. For a level
-of many trees at once, the blocks count labels per new node, input and bin; the counts
-of each tree are added up and its best splits are chosen where they meet. A forest thus
-takes about one job per level, whatever its number of trees. How often a tree sees a
+The training rows lie in blocks, with the bin of each input in one byte. Rows with the
+same bins and label are put together first, with the number of times that each tree sees
+them. For a level of many trees at once, the blocks count labels per new node, input and
+bin; the counts of each tree are added up and its best splits are chosen where they meet.
+A forest thus takes about one job per level, whatever its number of trees. How often a tree sees a
 row follows from the row's key, and counts have the same sum in any order, so a fit is
 the same for any number of blocks and on every run. The fitted model is MLlib's own.
 """
@@ -23,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import KEY, LABEL
-from txnrisk.operators.boosting import BINS, SEED, SLICE_ROWS, Block, binned_blocks, mixed_keys
+from txnrisk.operators.boosting import BINS, SEED, SLICE_ROWS, binned_blocks, mixed_keys
+from txnrisk.operators.cells import Block, cell_order
 from txnrisk.operators.small_models import unpacked
 
 # Nodes counted in one job. Each takes two kilobytes when four inputs are tried.
@@ -90,11 +92,15 @@ class BalancedForest(Estimator):
         # A small table is dealt out too, as each of its rows is counted for every tree.
         blocks = max(math.ceil(size / self.block_rows), min(24, math.ceil(size / 20_000)))
         table, bounds = binned_blocks(rows, names, "weight", KEY, blocks)
-        return _mllib_model(dataset, self._grown(table, weights, width), bounds, width)
-
-    def _grown(self, table: DataFrame, weights: np.ndarray, width: int) -> list[Tree]:
-        state = table.rdd.flatMap(lambda r: _slices(unpacked(bytes(r["block"])))).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        # Each part passes on counts for all new nodes, so there are few parts.
+        parts = max(min(blocks, 24), math.ceil(size / 4_000_000))
+        return _mllib_model(dataset, self._grown(table, weights, width, parts), bounds, width)
+
+    def _grown(self, table: DataFrame, weights: np.ndarray, width: int, parts: int) -> list[Tree]:
+        number = self.trees
+        state = (table.rdd.flatMap(lambda r: _dealt(_cells(unpacked(bytes(r["block"])), number), parts))
+                 .partitionBy(parts, int).mapPartitions(lambda dealt: _slices([cells for _, cells in dealt]))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
         trees, least = [Tree() for _ in range(self.trees)], self.least_rows
         for depth in range(self.depth):
             growing = [_growth(k, depth, tree, width) for k, tree in enumerate(trees) if tree.fresh]
@@ -109,11 +115,44 @@ class BalancedForest(Estimator):
         return trees
 
 
-def _slices(block: Block) -> Iterator[Block]:
-    for start in range(0, len(block["key"]), SLICE_ROWS):
-        part = slice(start, start + SLICE_ROWS)
-        yield {"key": block["key"][part], "label": block["label"][part].astype(np.uint8),
-               "bins": np.ascontiguousarray(block["bins"][part].T)}
+def _cells(block: Block, trees: int) -> Block:
+    """The block's cells, and how many times each tree sees rows of them."""
+    label = block["label"].astype(np.uint8)
+    order, first = cell_order([*block["bins"].T, label])
+    key, times = block["key"][order], []
+    for group in range(math.ceil(trees / 4)):
+        # One mixed key gives the draws of four trees.
+        drawn = _TIMES[mixed_keys(key, group).view(np.uint16)].reshape(-1, 4)
+        times += [_small(np.add.reduceat(drawn[:, k], first, dtype=np.int64)) for k in range(4)]
+    return {"bins": block["bins"][order[first]], "label": label[order[first]], "times": np.column_stack(times[:trees])}
+
+
+def _small(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
+def _dealt(cells: Block, parts: int) -> Iterator[tuple[int, Block]]:
+    """Deal cells out by their bins, so that equal ones of all blocks meet."""
+    mixed = np.zeros(len(cells["label"]), np.uint64)
+    for column in cells["bins"].T:
+        mixed = mixed * np.uint64(BINS + 1) + column
+    part = mixed_keys(mixed, 0) % np.uint64(parts)
+    for k in range(parts):
+        own = np.flatnonzero(part == k)
+        if len(own):
+            yield k, {name: values[own] for name, values in cells.items()}
+
+
+def _slices(dealt: list[Block]) -> Iterator[Block]:
+    """Put equal cells together and cut them into slices, with inputs and trees as rows."""
+    if dealt:
+        joined = {name: np.concatenate([cells[name] for cells in dealt]) for name in dealt[0]}
+        order, first = cell_order([*joined["bins"].T, joined["label"]])
+        times = [_small(np.add.reduceat(own[order], first, dtype=np.int64)) for own in joined["times"].T]
+        for start in range(0, len(first), SLICE_ROWS):
+            own = order[first[start:start + SLICE_ROWS]]
+            yield {"label": joined["label"][own], "bins": np.ascontiguousarray(joined["bins"][own].T),
+                   "times": np.stack([tree[start:start + SLICE_ROWS] for tree in times])}
 
 
 def _growth(number: int, depth: int, tree: Tree, width: int) -> Growth:
@@ -137,13 +176,8 @@ def _jobs(growing: list[Growth]) -> Iterator[list[Growth]]:
 def _counted(slices: Iterable[Block], job: list[Growth]) -> Iterator[tuple[int, np.ndarray]]:
     totals: dict[int, np.ndarray] = {}
     for rows in slices:
-        group = -1
         for growth in job:
-            if growth.number // 4 != group:
-                # One mixed key gives the draws of four trees.
-                group = growth.number // 4
-                drawn = _TIMES[mixed_keys(rows["key"], group).view(np.uint16)].reshape(-1, 4)
-            counts = label_counts(rows, growth, drawn[:, growth.number % 4])
+            counts = label_counts(rows, growth, rows["times"][growth.number])
             if growth.number in totals:
                 totals[growth.number] += counts
             else:
@@ -153,7 +187,7 @@ def _counted(slices: Iterable[Block], job: list[Growth]) -> Iterator[tuple[int,
 
 def label_counts(rows: Block, growth: Growth, times: np.ndarray) -> np.ndarray:
     """Per new node, label, tried input and bin: the rows, each as often as the tree sees it."""
-    bins, size = rows["bins"].ravel(), len(rows["key"])
+    bins, size = rows["bins"].ravel(), len(rows["label"])
     new = np.full(len(growth.feature), -1)
     new[growth.fresh] = range(len(growth.fresh))
     going = (growth.feature >= 0) | (new >= 0)
