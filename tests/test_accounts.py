@@ -64,3 +64,14 @@ def test_early_and_short_chains_may_differ(spark, sf001, tmp_path):
         payments(spark, sf001).schema)
     assert traced(accounts.trace(raw, str(tmp_path / "run"))) == {
         ("B", 1, 1, 5.0), ("C", 2, 2, 0.0), ("D", 3, 3, 0.0), ("E", 4, 2, 0.0), ("F", 10, 3, 0.0)}
+
+
+def test_only_hours_with_payments_are_joined(spark):
+    """An account's other hours, when a sender only ceases to be recent, stay behind."""
+    log = spark.createDataFrame([(1, "C1", "M1", 5.0), (300, "C1", "M1", 7.0)],
+                                "step int, nameOrig string, nameDest string, money double")
+    received, changes = accounts._received(log), accounts._sender_changes(log, 168)
+    found = accounts._summed(received, changes)
+    assert found.columns == ["account", "step", "received", "received_amount", "sender_change"]
+    assert {(r.step, r.received, r.sender_change) for r in found.collect()} == {
+        (1, 1, 0), (2, 0, 1), (170, 0, -1), (300, 1, 0), (301, 0, 1), (469, 0, -1)}

@@ -7,6 +7,8 @@ over these few rows. The very busy accounts of agents cost no more than others.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,51 +27,62 @@ def account_history(spark: SparkSession, tables_dir: str, hours: int = HOURS) ->
                 .select(KEY, "step", "nameOrig", "nameDest", money.alias("money")), "account_history", "log")
     before = Window.partitionBy("account").orderBy("step").rangeBetween(-hours, -1)
     until = Window.partitionBy("account").orderBy("step").rangeBetween(Window.unboundedPreceding, 0)
-    past = _dealings(log, hours).select("account", "step", *[
-        F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c)
-        for c in ("sent", "sent_amount", "received", "received_amount")],
-        F.sum("sender_change").over(until).alias("senders"))
+
+    def past(column: str) -> Column:
+        return F.coalesce(F.sum(column).over(before), F.lit(0))
+
+    # Each account only needs its past in the hours when it pays or is paid.
+    sender = _summed(_sent(log), _received(log)).select(
+        F.col("account").alias("nameOrig"), "step", (F.col("sent") > 0).alias("pays"), past("sent").alias("sent"),
+        past("sent_amount").alias("sent_amount"), past("received").alias("gained"),
+        past("received_amount").alias("gained_amount")).where("pays").drop("pays")
+    recipient = _summed(_received(log), _sender_changes(log, hours)).select(
+        F.col("account").alias("nameDest"), "step", (F.col("received") > 0).alias("paid"),
+        past("received").alias("received"), past("received_amount").alias("received_amount"),
+        F.sum("sender_change").over(until).alias("senders")).where("paid").drop("paid")
     pairs = log.groupBy("nameOrig", "nameDest", "step").agg(F.count("*").alias("n"))
     same_pair = Window.partitionBy("nameOrig", "nameDest").orderBy("step").rangeBetween(-hours, -1)
     pairs = pairs.where("nameDest IS NOT NULL").select(
         "nameOrig", "nameDest", "step", F.coalesce(F.sum("n").over(same_pair), F.lit(0)).alias("pair_payments"))
-    sender = past.select(F.col("account").alias("nameOrig"), "step", "sent", "sent_amount",
-                         F.col("received").alias("gained"), F.col("received_amount").alias("gained_amount"))
-    recipient = past.select(F.col("account").alias("nameDest"), "step", "received", "received_amount", "senders")
     return (log.join(sender, ["nameOrig", "step"]).join(recipient, ["nameDest", "step"], "left")
             .join(pairs, ["nameOrig", "nameDest", "step"], "left")
             .select(KEY, "sent", "sent_amount", "gained", "gained_amount", "received", "received_amount",
                     "senders", "pair_payments"))
 
 
-def _dealings(log: DataFrame, hours: int) -> DataFrame:
-    """Per account and hour: payments and money sent and received, and by how much
-    the number of its recent senders changes.
+def _summed(*parts: DataFrame) -> DataFrame:
+    """Dealings of one or more kinds added up per account and hour."""
+    kinds = list(dict.fromkeys(c for part in parts for c in part.columns if c not in ("account", "step")))
+    filled = [part.select("account", "step", *[
+        (F.col(c) if c in part.columns else F.lit(0)).cast("double" if c.endswith("amount") else "long").alias(c)
+        for c in kinds]) for part in parts]
+    return reduce(DataFrame.union, filled).groupBy("account", "step").agg(*[F.sum(c).alias(c) for c in kinds])
+
+
+def _sent(log: DataFrame) -> DataFrame:
+    return log.select(F.col("nameOrig").alias("account"), "step", F.lit(1).alias("sent"),
+                      F.col("money").alias("sent_amount"))
+
+
+def _received(log: DataFrame) -> DataFrame:
+    return log.where("nameDest IS NOT NULL").select(
+        F.col("nameDest").alias("account"), "step", F.lit(1).alias("received"), F.col("money").alias("received_amount"))
+
+
+def _sender_changes(log: DataFrame, hours: int) -> DataFrame:
+    """By how much the number of an account's recent senders changes, and when.
 
     A sender is recent from the hour after a payment until ``hours`` later, or
     until its next payment takes over. So each payment adds one and takes it back,
     and no list of senders is needed.
     """
-    def part(account: str, **columns: Column) -> DataFrame:
-        names = ["sent", "sent_amount", "received", "received_amount", "sender_change"]
-        return log.select(F.col(account).alias("account"), "step",
-                          *[columns.get(n, F.lit(0)).cast("double" if n.endswith("amount") else "long").alias(n)
-                            for n in names])
-
-    one, money = F.lit(1), F.col("money")
-    known = log.where("nameDest IS NOT NULL")
     following = F.lead("step").over(Window.partitionBy("nameDest", "nameOrig").orderBy("step"))
-    spans = (known.select("nameDest", "nameOrig", "step").distinct()
+    spans = (log.where("nameDest IS NOT NULL").select("nameDest", "nameOrig", "step").distinct()
              .withColumn("last", F.least(F.col("step") + hours, F.coalesce(following, F.lit(1 << 30)))))
     changes = spans.select(F.col("nameDest").alias("account"), F.explode(F.array(
-        F.struct((F.col("step") + 1).alias("step"), F.lit(1).alias("change")),
-        F.struct((F.col("last") + 1).alias("step"), F.lit(-1).alias("change")))).alias("at"))
-    changes = changes.select("account", "at.step", F.lit(0), F.lit(0.0), F.lit(0), F.lit(0.0), "at.change")
-    return (part("nameOrig", sent=one, sent_amount=money)
-            .union(part("nameDest", received=one, received_amount=money).where("account IS NOT NULL"))
-            .union(changes).groupBy("account", "step")
-            .agg(*[F.sum(c).alias(c) for c in ("sent", "sent_amount", "received", "received_amount",
-                                               "sender_change")]))
+        F.struct((F.col("step") + 1).alias("step"), F.lit(1).alias("sender_change")),
+        F.struct((F.col("last") + 1).alias("step"), F.lit(-1).alias("sender_change")))).alias("at"))
+    return changes.select("account", "at.step", "at.sender_change")
 
 
 ACCOUNT_HISTORY_SQL = """
