@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from txnrisk.operators import metrics, models
+from txnrisk.operators import logistic, metrics, models
 from txnrisk.operators.logistic import NewtonLogisticRegression
 from txnrisk.plans import catalog, training
 
@@ -60,3 +62,26 @@ def test_jobs_refit_to_the_same_rows(spark, sf01, job):
     first, second = job(spark, sf01), job(spark, sf01)
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
     assert metrics.roc_auc(first.withColumn("model_name", F.lit("m"))).first()["auc"] >= 0.8
+
+
+def test_packed_rows_come_back_unchanged():
+    x, label, weight = np.arange(12.0).reshape(4, 3), np.array([0.0, 1.0, 1.0, 0.0]), np.full(4, 2.5)
+    batch = pa.RecordBatch.from_arrays([pa.array(x.tolist()), pa.array(label), pa.array(weight)], ["x", "y", "w"])
+    (packed,) = logistic._packed([batch, batch[:0]])
+    found = logistic._unpacked(Row(**packed.to_pylist()[0]))
+    assert all((a == b).all() for a, b in zip(found, (x, label, weight)))
+
+
+def test_a_fit_reads_its_input_once(spark, rows, tmp_path):
+    """Steps work on packed rows, so they go on when the input is gone."""
+    path = tmp_path / "rows"
+    rows.select("features", "isFraud", "classWeight").write.parquet(str(path))
+    data = spark.read.parquet(str(path))
+
+    class Watched(NewtonLogisticRegression):
+        def _minimum(self, packed, mean, scale):
+            for file in path.glob("*.parquet"):
+                file.write_bytes(b"")
+            return super()._minimum(packed, mean, scale)
+
+    assert np.isfinite(Watched().fit(data).coefficients.toArray()).all()
