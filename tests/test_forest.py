@@ -9,7 +9,9 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from txnrisk.operators import forest, models
+from txnrisk.functions.columns import MONEY_COLUMNS
+from txnrisk.operators import boosting, forest, models
+from txnrisk.plans import catalog
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +74,15 @@ def test_samples_are_as_large_as_the_table():
     drawn = forest._TIMES[forest.mixed_keys(np.arange(100_000), 5).view(np.uint16)].reshape(-1, 4)
     assert np.abs(drawn.mean(axis=0) - 1).max() < 0.02 and np.abs((drawn == 0).mean(axis=0) - np.exp(-1)).max() < 0.01
     assert np.abs(np.corrcoef(drawn.T) - np.eye(4)).max() < 0.02
+
+
+def test_catalog_trees_share_their_bins(spark, rows, tmp_path, monkeypatch):
+    taken = []
+    own = boosting.exact_quantiles
+    monkeypatch.setattr(boosting, "exact_quantiles", lambda *args: taken.append(1) or own(*args))
+    monkeypatch.setattr(models, "forest_balanced", lambda bins: forest.BalancedForest(3, 3, 2, bins=bins))
+    monkeypatch.setattr(boosting, "boosted_default", lambda: boosting.Preset(rounds=3, depth=3, leaves=8))
+    table = rows.select("txn_id", "isFraud", F.lit("TRANSFER").alias("type"), F.abs("x0").alias("amount"), *(
+        F.col(f"x{k}").alias(c) for k, c in enumerate(MONEY_COLUMNS[1:], 1)))
+    run = catalog.fit_rows(spark, table, str(tmp_path / "run"), ("Random Forest", "Gradient Boosting"))
+    assert len(taken) == 1 and set(run.units) == {"Random Forest", "Gradient Boosting"}

@@ -45,6 +45,17 @@ CHECKPOINT_ROUNDS = 25
 LEAST_GAIN = 1e-9
 
 
+@dataclass(frozen=True)
+class Binned:
+    """Training rows in written blocks, with the bin of every input, and the upper bounds of the bins.
+
+    ``sizes`` has the rows of each label. Several learners can use the same blocks."""
+
+    blocks: DataFrame
+    bounds: list[np.ndarray]
+    sizes: dict[int, int]
+
+
 @dataclass(frozen=True)
 class Preset:
     """``rows`` and ``inputs`` are the shares that each tree is grown on."""
@@ -84,13 +95,20 @@ def fit(df: DataFrame, preset: Preset, weight: str = "classWeight", key: str = K
         # A few large blocks would leave most of a cluster idle.
         blocks = max(blocks, min(12, 4 * blocks))
     rows, bounds = binned_blocks(df, inputs, weight, key, blocks)
-    if blocks > 1 and (size["n"] > EXACT_ROWS or _cells(rows) > 2 * block_rows):
-        return _ensemble(_fit_spread(rows, preset, unit, len(inputs)), bounds)
+    few = blocks == 1 or (size["n"] <= EXACT_ROWS and _cells(rows) <= 2 * block_rows)
+    return _fitted(rows, bounds, preset, unit, few)
+
+
+def _fitted(rows: DataFrame, bounds: list[np.ndarray], preset: Preset, unit: float, few: bool) -> Model:
+    """Fit on written blocks, in a single task if they have ``few`` cells."""
+    width = len(bounds)
+    if not few:
+        return _ensemble(_fit_spread(rows, preset, unit, width), bounds)
 
     def fit_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [merged([unpacked(block.as_py())]) for batch in batches for block in batch.column("block")]
         if found:
-            trees = _fit_block(merged(found), preset, unit, len(inputs))
+            trees = _fit_block(merged(found), preset, unit, width)
             yield pa.RecordBatch.from_pydict({"model": [packed(_ensemble(trees, bounds))]})
 
     return unpacked(bytes(rows.coalesce(1).mapInArrow(fit_whole, "model binary").first()["model"]))
@@ -136,6 +154,24 @@ def binned_blocks(df: DataFrame, inputs: Sequence[str], weight: str, key: str, b
     return df.sparkSession.read.parquet(folder), bounds
 
 
+def binned_features(dataset: DataFrame, label: str = LABEL, key: str = KEY, block_rows: int = 500_000) -> Binned:
+    """The rows of a table with a ``features`` vector, in blocks; all weigh the same.
+
+    A small table is dealt out too, as some learners count each row many times."""
+    width = len(dataset.select("features").first()[0])
+    names = [f"f{k}" for k in range(width)]
+    # Written as plain columns, since each pass for the quantiles would take all vectors apart again.
+    folder = f"{run_folder(dataset.sparkSession, 'inputs')}/rows"
+    arrays = dataset.select(F.col(key).alias(KEY), F.col(label).alias(LABEL), vector_to_array("features").alias("x"))
+    arrays.select(KEY, LABEL, F.lit(1.0).alias("weight"), *(F.col("x")[k].alias(n) for k, n in enumerate(names))
+                  ).write.parquet(folder)
+    rows = dataset.sparkSession.read.parquet(folder)
+    sizes = {int(r[LABEL]): r["count"] for r in rows.groupBy(LABEL).count().collect()}
+    size = sum(sizes.values())
+    blocks = max(math.ceil(size / block_rows), min(24, math.ceil(size / 20_000)))
+    return Binned(*binned_blocks(rows, names, "weight", KEY, blocks), sizes)
+
+
 def _blocks(bounds: list[np.ndarray]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Put each partition into one block, with the bin of every input."""
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -365,19 +401,21 @@ class BoostedTrees(Estimator):
     All rows weigh the same. The trees of a fit on many blocks equal those of a fit on one.
     """
 
-    def __init__(self, preset: Preset, labelCol: str = LABEL, keyCol: str = KEY):
+    def __init__(self, preset: Preset, labelCol: str = LABEL, keyCol: str = KEY,
+                 bins: Callable[[], Binned] | None = None):
+        """``bins`` gives the rows' bins if other learners share them."""
         super().__init__()
         self.preset = preset
         self.labelCol = labelCol
         self.keyCol = keyCol
+        self.bins = bins
 
     def _fit(self, dataset: DataFrame) -> GBTClassificationModel:
-        width = len(dataset.select("features").first()[0])
-        values = vector_to_array("features")
-        names = [f"f{k}" for k in range(width)]
-        rows = dataset.select(F.col(self.keyCol).alias(KEY), F.col(self.labelCol).alias(LABEL),
-                              F.lit(1.0).alias("classWeight"), *(values[k].alias(n) for k, n in enumerate(names)))
-        return _mllib_model(dataset, fit(rows, self.preset, inputs=names), width)
+        binned = self.bins() if self.bins else binned_features(dataset, self.labelCol, self.keyCol)
+        size = sum(binned.sizes.values())
+        few = size <= BLOCK_ROWS or (size <= EXACT_ROWS and _cells(binned.blocks) <= 2 * BLOCK_ROWS)
+        model = _fitted(binned.blocks, binned.bounds, self.preset, min(2.0 ** 30, 2.0 ** 62 / size), few)
+        return _mllib_model(dataset, model, len(binned.bounds))
 
 
 def _mllib_model(dataset: DataFrame, model: Model, width: int) -> GBTClassificationModel:

@@ -12,21 +12,22 @@ the same for any number of blocks and on every run. The fitted model is MLlib's
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.columns import KEY, LABEL
-from txnrisk.operators.boosting import BINS, SEED, SLICE_ROWS, binned_blocks, mixed_keys
+from txnrisk.operators.boosting import BINS, SEED, SLICE_ROWS, Binned, binned_features, mixed_keys
 from txnrisk.operators.cells import Block, cell_order
 from txnrisk.operators.small_models import unpacked
+from txnrisk.session import run_folder
 
 # Nodes counted in one job. Each takes two kilobytes when four inputs are tried.
 JOB_NODES = 16_384
@@ -71,7 +72,8 @@ class BalancedForest(Estimator):
     """
 
     def __init__(self, trees: int, depth: int, least_rows: int, labelCol: str = LABEL, keyCol: str = KEY,
-                 block_rows: int = 500_000):
+                 block_rows: int = 500_000, bins: Callable[[], Binned] | None = None):
+        """``bins`` gives the rows' bins if other learners share them."""
         super().__init__()
         self.trees = trees
         self.depth = depth
@@ -79,22 +81,15 @@ class BalancedForest(Estimator):
         self.labelCol = labelCol
         self.keyCol = keyCol
         self.block_rows = block_rows
+        self.bins = bins
 
     def _fit(self, dataset: DataFrame) -> RandomForestClassificationModel:
-        width = len(dataset.select("features").first()[0])
-        values = vector_to_array("features")
-        names = [f"f{k}" for k in range(width)]
-        rows = dataset.select(F.col(self.keyCol).alias(KEY), F.col(self.labelCol).alias(LABEL),
-                              F.lit(1.0).alias("weight"), *(values[k].alias(n) for k, n in enumerate(names)))
-        sizes = {int(r[LABEL]): r["count"] for r in rows.groupBy(LABEL).count().collect()}
-        size = sum(sizes.values())
-        weights = np.array([size / (2 * sizes[label]) if label in sizes else 0.0 for label in (0, 1)])
-        # A small table is dealt out too, as each of its rows is counted for every tree.
-        blocks = max(math.ceil(size / self.block_rows), min(24, math.ceil(size / 20_000)))
-        table, bounds = binned_blocks(rows, names, "weight", KEY, blocks)
+        binned = self.bins() if self.bins else binned_features(dataset, self.labelCol, self.keyCol, self.block_rows)
+        size, width = sum(binned.sizes.values()), len(binned.bounds)
+        weights = np.array([size / (2 * binned.sizes[label]) if label in binned.sizes else 0.0 for label in (0, 1)])
         # Each part passes on counts for all new nodes, so there are few parts.
-        parts = max(min(blocks, 24), math.ceil(size / 4_000_000))
-        return _mllib_model(dataset, self._grown(table, weights, width, parts), bounds, width)
+        parts = max(min(24, binned.blocks.rdd.getNumPartitions()), math.ceil(size / 4_000_000))
+        return _mllib_model(dataset, self._grown(binned.blocks, weights, width, parts), binned.bounds, width)
 
     def _grown(self, table: DataFrame, weights: np.ndarray, width: int, parts: int) -> list[Tree]:
         number = self.trees
@@ -251,41 +246,39 @@ def _split(tree: Tree, splits: np.ndarray, further: bool) -> None:
 
 def _mllib_model(dataset: DataFrame, trees: list[Tree], bounds: list[np.ndarray], width: int
                  ) -> RandomForestClassificationModel:
-    """The trees as an MLlib model, which can be saved and put into a pipeline."""
-    context = dataset.sparkSession.sparkContext
+    """The trees as an MLlib model, which can be saved and put into a pipeline.
+
+    A forest has up to a million nodes, too many to make one by one from Python. So a
+    forest of bare roots is saved, its nodes are written as a table, and MLlib reads it."""
+    spark = dataset.sparkSession
+    context = spark.sparkContext
     ml, number = context._jvm.org.apache.spark.ml, context._jvm.double
-    # Each look-up of a class asks the JVM.
-    leaf_node, inner_node, split_at = ml.tree.LeafNode, ml.tree.InternalNode, ml.tree.ContinuousSplit
-    gini = context._jvm.org.apache.spark.mllib.tree.impurity.GiniCalculator
     single_tree = ml.classification.DecisionTreeClassificationModel
-    leaves, splits = {}, {}
-
-    def stats(share: float):
-        shares = context._gateway.new_array(number, 2)
-        shares[0], shares[1] = 1 - share, share
-        return gini(shares, 1)
-
-    inner = stats(0.5)
-
-    def node(tree: Tree, at: int):
-        share, feature, part = tree.share[at], tree.feature[at], tree.part[at]
-        if feature < 0:
-            # Most leaves hold one label only, and equal leaves can be the same object.
-            if share not in leaves:
-                leaves[share] = leaf_node(float(share > 0.5), 2 * share * (1 - share), stats(share))
-            return leaves[share]
-        if (feature, part) not in splits:
-            splits[feature, part] = split_at(feature, float(bounds[feature][part]))
-        left = tree.left[at]
-        return inner_node(float(share > 0.5), 2 * share * (1 - share), tree.gain[at], node(tree, left),
-                          node(tree, left + 1), splits[feature, part], inner)
-
-    grown = context._gateway.new_array(single_tree, len(trees))
-    for k, tree in enumerate(trees):
-        grown[k] = single_tree(f"tree_{k}", node(tree, 0), width, 2)
-    fitted = ml.classification.RandomForestClassificationModel(grown, width, 2)
+    gini = context._jvm.org.apache.spark.mllib.tree.impurity.GiniCalculator
+    root = ml.tree.LeafNode(0.0, 0.0, gini(context._gateway.new_array(number, 2), 1))
+    roots = context._gateway.new_array(single_tree, len(trees))
+    for k in range(len(trees)):
+        roots[k] = single_tree(f"tree_{k}", root, width, 2)
+    bare = ml.classification.RandomForestClassificationModel(roots, width, 2)
     # A saved forest is read back only if it names its number of trees.
-    fitted.set(fitted.numTrees(), len(trees))
-    forest = RandomForestClassificationModel(fitted)
-    forest._resetUid(fitted.uid())
-    return forest
+    bare.set(bare.numTrees(), len(trees))
+    path = f"{run_folder(spark, 'forest')}/model"
+    RandomForestClassificationModel(bare).write().save(path)
+    nodes = spark.createDataFrame(pa.concat_tables(_node_table(k, tree, bounds) for k, tree in enumerate(trees)))
+    nodes.selectExpr(
+        "treeID", "struct(id, prediction, impurity, array(1 - share, share) AS impurityStats, 1L AS rawCount, gain,"
+        " leftChild, rightChild, struct(featureIndex, IF(featureIndex < 0, array(), array(threshold))"
+        " AS leftCategoriesOrThreshold, -1 AS numCategories) AS split) AS nodeData"
+    ).write.mode("overwrite").parquet(f"{path}/data")
+    return RandomForestClassificationModel.load(path)
+
+
+def _node_table(number: int, tree: Tree, bounds: list[np.ndarray]) -> pa.Table:
+    feature, share, left = np.array(tree.feature, np.int32), np.array(tree.share), np.array(tree.left, np.int32)
+    inner = feature >= 0
+    return pa.table({
+        "treeID": np.full(len(feature), number, np.int32), "id": np.arange(len(feature), dtype=np.int32),
+        "prediction": (share > 0.5).astype(float), "impurity": 2 * share * (1 - share), "share": share,
+        "gain": np.where(inner, tree.gain, -1.0), "leftChild": np.where(inner, left, -1).astype(np.int32),
+        "rightChild": np.where(inner, left + 1, -1).astype(np.int32), "featureIndex": feature,
+        "threshold": np.array([bounds[f][p] if f >= 0 else 0.0 for f, p in zip(tree.feature, tree.part)])})

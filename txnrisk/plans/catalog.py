@@ -13,7 +13,7 @@ the same alone as in any batch, and units are saved with MLlib's writer.
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -34,6 +34,8 @@ from txnrisk.sources.tables import payment_requests, payments, table_path
 KEY = "txn_id"
 REQUEST_KEY = "request_id"
 TEST_FRACTION = 0.2
+# The sums of the catalog's learners are exact however many tasks share the rows.
+PARTITION_ROWS = 125_000
 CATALOG = ("Logistic Regression", "Random Forest", "Gradient Boosting")
 
 
@@ -60,13 +62,13 @@ def refuse_incomplete(spark: SparkSession, tables_dir: str, table: str, *more: s
         raise ValueError(f"table {table} has no column {', '.join(sorted(lacking))}")
 
 
-def _estimator(name: str):
+def _estimator(name: str, bins: Callable[[], boosting.Binned]):
     if name == "Logistic Regression":
         return models.logistic_balanced()
     if name == "Random Forest":
-        return models.forest_balanced()
+        return models.forest_balanced(bins)
     if name == "Gradient Boosting":
-        return boosting.BoostedTrees(boosting.boosted_default())
+        return boosting.BoostedTrees(boosting.boosted_default(), bins=bins)
     raise ValueError(f"unknown catalog model: {name}")
 
 
@@ -105,8 +107,10 @@ def fit_rows(spark: SparkSession, rows: DataFrame, folder: str,
     test_v = prep.transform(test)
     units, scored = {}, None
     inputs = train_v.select(KEY, LABEL, "classWeight", "features")
-    with models.in_fixed_order(inputs, KEY, sum(counts.values())) as data:
-        fits = {name: _estimator(name).fit(data) for name in names}
+    with models.in_fixed_order(inputs, KEY, sum(counts.values()), PARTITION_ROWS) as data:
+        # Both kinds of trees are grown on the same bins.
+        bins = functools.cache(lambda: boosting.binned_features(data))
+        fits = {name: _estimator(name, bins).fit(data) for name in names}
     for name, fitted in fits.items():
         units[name] = PipelineModel(stages=list(prep.stages) + [fitted])
         s = models.scores(fitted, test_v, name, 0.5)
