@@ -66,5 +66,15 @@ def test_a_pass_neither_joins_nor_copies_rows(spark):
         assert step not in out.getvalue()
 
 
+def test_many_wide_ranges_share_the_parts_of_a_pass(spark):
+    df = spark.range(1, 100_001, 1, 3).select(F.col("id").cast("double").alias("v"), F.lit(1.0).alias("w"))
+    found = sorted(tuple(r) for r in range_counts(df, ["v", "w"]).where("column = 0").select("low", "high", "n").collect())
+    ends = np.linspace(found[0][0], found[-1][1], 32).astype(np.int64).tolist()
+    wide = [(low, high - 1, 0) for low, high in zip(ends, ends[1:-1] + [ends[-1] + 1])]
+    finer = range_counts(df, ["v", "w"], wide={(0, 0): wide}).toPandas()
+    assert finer["n"].sum() == 100_000 and set(finer["column"]) == {0}
+    assert len(finer) <= 31 * 256
+
+
 def test_empty_table(spark):
     assert exact_quantiles(spark.createDataFrame([], "v double"), ["v"], [0.5]) == {}
