@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators import metrics
+from txnrisk.operators import metrics, models
 from txnrisk.plans import catalog, training
 from txnrisk.sources.tables import payment_requests
 
@@ -107,3 +107,9 @@ def test_preparation_writes_raw_profiles(spark, sf01):
         profile.class_distribution(raw).collect(), key=str)
     assert sorted(by_type.collect(), key=str) == sorted(profile.fraud_by_type(raw).collect(),
                                                          key=str)
+
+
+def test_results_and_failures_of_fits_come_back_in_order(spark):
+    assert models.together(spark, (lambda k=k: k for k in range(5))) == [0, 1, 2, 3, 4]
+    with pytest.raises(ZeroDivisionError):
+        models.together(spark, [lambda: 1, lambda: 1 // 0])

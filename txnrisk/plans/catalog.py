@@ -13,6 +13,7 @@ the same alone as in any batch, and units are saved with MLlib's writer.
 from __future__ import annotations
 
 import functools
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -108,9 +109,16 @@ def fit_rows(spark: SparkSession, rows: DataFrame, folder: str,
     units, scored = {}, None
     inputs = train_v.select(KEY, LABEL, "classWeight", "features")
     with models.in_fixed_order(inputs, KEY, sum(counts.values()), PARTITION_ROWS) as data:
-        # Both kinds of trees are grown on the same bins.
-        bins = functools.cache(lambda: boosting.binned_features(data))
-        fits = {name: _estimator(name, bins).fit(data) for name in names}
+        # Both kinds of trees are grown on the same bins; the first to ask has them made.
+        bins, making = functools.cache(lambda: boosting.binned_features(data)), threading.Lock()
+
+        def shared_bins() -> boosting.Binned:
+            with making:
+                return bins()
+
+        learners = [_estimator(name, shared_bins) for name in names]
+        fits = dict(zip(names, models.together(
+            rows.sparkSession, (functools.partial(e.fit, data) for e in learners))))
     for name, fitted in fits.items():
         units[name] = PipelineModel(stages=list(prep.stages) + [fitted])
         s = models.scores(fitted, test_v, name, 0.5)
@@ -132,8 +140,8 @@ def _unit_folder(run_folder: str, name: str) -> str:
 def train_catalog(spark: SparkSession, tables_dir: str) -> CatalogRun:
     """Fit the catalog anew and save it where scoring jobs find it."""
     run = fit_catalog(spark, tables_dir)
-    for name, unit in run.units.items():
-        unit.write().save(_unit_folder(run.folder, name))
+    models.together(spark, (functools.partial(unit.write().save, _unit_folder(run.folder, name))
+                            for name, unit in run.units.items()))
     registry.record(spark, CATALOG_VERSION, table_path(tables_dir, "payments"), run.folder)
     return run
 
