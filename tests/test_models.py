@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import metrics, models
 from txnrisk.plans import catalog, training
+from txnrisk.session import compile_wide_rows
 from txnrisk.sources.tables import payment_requests
 
 
@@ -113,3 +114,12 @@ def test_results_and_failures_of_fits_come_back_in_order(spark):
     assert models.together(spark, (lambda k=k: k for k in range(5))) == [0, 1, 2, 3, 4]
     with pytest.raises(ZeroDivisionError):
         models.together(spark, [lambda: 1, lambda: 1 // 0])
+
+
+def test_wide_rows_are_compiled_unless_the_session_says_otherwise(spark):
+    session = spark.newSession()
+    compile_wide_rows(session)
+    assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+    session.conf.set("spark.sql.codegen.hugeMethodLimit", "20000")
+    compile_wide_rows(session)
+    assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == "20000"

@@ -28,7 +28,7 @@ from txnrisk.functions.columns import (FEATURE_COLUMNS, LABEL, MONEY_COLUMNS, RE
 from txnrisk.operators import boosting, cleaning, features, metrics, models, profile, sampling
 from txnrisk.plans import registry
 from txnrisk.plans.staging import stage
-from txnrisk.session import run_folder
+from txnrisk.session import compile_wide_rows, run_folder
 from txnrisk.sources import csv_sink
 from txnrisk.sources.tables import payment_requests, payments, table_path
 
@@ -95,6 +95,7 @@ def fit_catalog(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = C
 def fit_rows(spark: SparkSession, rows: DataFrame, folder: str,
              names: tuple[str, ...] = CATALOG) -> CatalogRun:
     """As :func:`fit_catalog` for written rows with an id, a label and the model inputs."""
+    compile_wide_rows(rows.sparkSession)
     sampling.stratified_split(rows, TEST_FRACTION, key_cols=[KEY]).write.parquet(
         f"{folder}/split")
     tagged = spark.read.parquet(f"{folder}/split")
