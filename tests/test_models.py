@@ -4,6 +4,8 @@ scoring keeps every request unchanged."""
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +112,19 @@ def test_preparation_writes_raw_profiles(spark, sf01):
                                                          key=str)
 
 
+def test_models_are_fitted_at_the_same_time(spark, sf01, monkeypatch):
+    """Each fit waits for the other two to begin, so one after the other they'd never end."""
+    all_begun = threading.Barrier(3, timeout=60)
+    for name, (make, threshold) in training.WEIGHTED_PRESETS.items():
+        def waiting(make=make):
+            learner = make()
+            fit = learner.fit
+            learner.fit = lambda data: all_begun.wait() >= 0 and fit(data)
+            return learner
+        monkeypatch.setitem(training.WEIGHTED_PRESETS, name, (waiting, threshold))
+    assert training.score_holdout(spark, sf01).select("model").distinct().count() == 3
+
+
 def test_results_and_failures_of_fits_come_back_in_order(spark):
     assert models.together(spark, (lambda k=k: k for k in range(5))) == [0, 1, 2, 3, 4]
     with pytest.raises(ZeroDivisionError):

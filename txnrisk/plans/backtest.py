@@ -8,7 +8,7 @@ exact, and later weeks take no part in them.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from txnrisk.functions.columns import KEY, LABEL, MONEY_COLUMNS
 from txnrisk.operators import cleaning, features, models, sampling
 from txnrisk.plans.preparation import with_number_features
 from txnrisk.plans.training import WEIGHTED_PRESETS, held_out_metrics
-from txnrisk.session import run_folder
+from txnrisk.session import compile_wide_rows, run_folder
 from txnrisk.sources.tables import payments
 
 HOURS = 168
@@ -36,6 +36,7 @@ def backtest(raw: DataFrame, folder: str) -> DataFrame:
     (``scores``), both by week.
     """
     spark = raw.sparkSession
+    compile_wide_rows(spark)
     week = F.floor((F.col("step") - 1) / HOURS + 1).cast("int")
     clean = cleaning.clean_payments(raw, ["step", LABEL, *MONEY_COLUMNS]).where(F.col(LABEL).isin(0, 1))
     (clean.select(KEY, LABEL, *MONEY_COLUMNS, week.alias("week"))
@@ -70,8 +71,10 @@ def _test_week(rows: DataFrame, week: int, before: dict, folder: str) -> None:
     train = sampling.ratio_weights(inputs.where(F.col("week") < week), before["normal"] / before["fraud"])
     test = inputs.where(F.col("week") == week)
     with models.in_fixed_order(train.select(KEY, LABEL, "classWeight", "features"), KEY, size) as data:
-        scored = [models.scores(make().fit(data), test, name, threshold)
-                  for name, (make, threshold) in WEIGHTED_PRESETS.items()]
+        fitted = models.together(rows.sparkSession, (partial(make().fit, data)
+                                                     for make, _ in WEIGHTED_PRESETS.values()))
+        scored = [models.scores(model, test, name, threshold)
+                  for model, (name, (_, threshold)) in zip(fitted, WEIGHTED_PRESETS.items())]
         reduce(DataFrame.union, scored).write.parquet(folder)
 
 
